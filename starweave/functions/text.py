@@ -64,7 +64,7 @@ def category_title(c, null_text: str | None = NULL_TEXT) -> Column:
 
 def strip_blanks(c) -> Column:
     """Remove leading and trailing white space (blanks, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
 
 
 def normalize_email(c) -> Column:

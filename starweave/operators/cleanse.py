@@ -66,11 +66,11 @@ def prepare_products(batch: DataFrame) -> DataFrame:
 
 
 def prepare_orders(batch: DataFrame, customer_keys: DataFrame | None,
-                   product_keys: DataFrame | None) -> DataFrame:
+                   product_keys: DataFrame | None, carry: tuple = ()) -> DataFrame:
     """Cleanse orders and check both foreign keys against the given dimension keys.
 
     A NULL key passes; a key absent from its dimension is rejected. The dimensions are read for
-    their key column only.
+    their key column only. ``carry`` columns of the batch are kept alongside.
     """
     spec = FACT_ORDERS_SPEC
     out = cleanse_orders(batch)
@@ -86,7 +86,7 @@ def prepare_orders(batch: DataFrame, customer_keys: DataFrame | None,
         out = out.join(known, "product_id", "left")
         checks.append(F.when(F.col("product_id").isNotNull() & F.col("_known_p").isNull(),
                              F.lit("unknown_product")))
-    return out.select(*spec.batch_columns, _reasons(*checks).alias(REASONS))
+    return out.select(*spec.batch_columns, *carry, _reasons(*checks).alias(REASONS))
 
 
 def accepted(prepared: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def conform_to_target(batch: DataFrame, spec: TargetSpec, run_ts=None) -> DataFr
     """Put a batch in the target's column order and types.
 
     Timestamps are rounded to whole seconds, as the warehouse stores them. With ``run_ts`` the
-    load stamp is added too. Lengths and ranges must have been checked before: casting to a
+    load stamp is set to it; otherwise a stamp column already in the batch is kept. Lengths and ranges must have been checked before: casting to a
     shorter text type checks nothing, and an overflowing decimal cast fails the job.
     """
     cols = []
@@ -116,6 +116,8 @@ def conform_to_target(batch: DataFrame, spec: TargetSpec, run_ts=None) -> DataFr
         if f.name == spec.stamp:
             if run_ts is not None:
                 cols.append(ntz_literal(run_ts).alias(f.name))
+            elif f.name in batch.columns:
+                cols.append(F.col(f.name).cast(f.dataType))
             continue
         c = F.col(f.name)
         if f.name in ("created_at", "updated_at"):
