@@ -47,8 +47,10 @@ def state_upper(spark: SparkSession, base_dir: str) -> DataFrame:
     return c.select("customer_id", text.state_upper("state").alias("state_clean"))
 
 
+# DuckDB upper-cases by the simple mapping; spell out the full mapping of sharp s.
 STATE_UPPER_SQL = """
-SELECT customer_id, upper(coalesce(state, 'None')) AS state_clean FROM src_customers
+SELECT customer_id, upper(replace(coalesce(state, 'None'), 'ß', 'SS')) AS state_clean
+FROM src_customers
 """
 
 
@@ -74,8 +76,10 @@ def status_lower(spark: SparkSession, base_dir: str) -> DataFrame:
     return o.select("order_id", text.status_lower("status").alias("status_clean"))
 
 
+# DuckDB lower-cases by the simple mapping; spell out the full mapping of dotted capital I.
 STATUS_LOWER_SQL = """
-SELECT order_id, lower(coalesce(status, 'None')) AS status_clean FROM src_orders
+SELECT order_id, lower(replace(coalesce(status, 'None'), 'İ', 'i' || chr(775))) AS status_clean
+FROM src_orders
 """
 
 
