@@ -179,3 +179,134 @@ def type_bounds_check(spark: SparkSession, base_dir: str) -> DataFrame:
                         read_table(spark, base_dir, "src_products"),
                         read_table(spark, base_dir, "src_suppliers"),
                         read_table(spark, base_dir, "src_orders"))
+
+
+# DuckDB text of the rules the loads apply, used by the reference SQL below.
+_PHONE_SQL = r"""CASE WHEN length(regexp_replace(coalesce(phone, 'None'), '[^\p{Nd}]', '', 'g')) = 10
+  THEN '(' || substr(regexp_replace(phone, '[^\p{Nd}]', '', 'g'), 1, 3) || ') '
+       || substr(regexp_replace(phone, '[^\p{Nd}]', '', 'g'), 4, 3) || '-'
+       || substr(regexp_replace(phone, '[^\p{Nd}]', '', 'g'), 7, 4)
+  ELSE coalesce(phone, 'None') END"""
+_STATE_SQL = "upper(replace(coalesce(state, 'None'), 'ß', 'SS'))"
+_STATUS_SQL = "lower(replace(coalesce(status, 'None'), 'İ', 'i' || chr(775)))"
+_CATEGORY_SQL = r"""array_to_string(list_transform(
+  regexp_extract_all(coalesce(category, 'None'), '[\p{Lu}\p{Ll}\p{Lt}]*[^\p{Lu}\p{Ll}\p{Lt}]?'),
+  lambda w: concat(upper(w[1]), lower(w[2:]))), '')"""
+_MARGIN_SQL = """CASE WHEN price IS NULL OR cost IS NULL THEN NULL WHEN price <= 0 THEN 0.0
+  ELSE printf('%.2f', ((price::DOUBLE - cost::DOUBLE) / price::DOUBLE) * 100)::DOUBLE END"""
+_WINDOW_SQL = "updated_at >= TIMESTAMP '2024-01-29 00:00:00'"
+_RUN_TS_SQL = "TIMESTAMP '2024-01-30 18:00:00'"
+
+
+def _round_sql(c: str) -> str:
+    return f"date_trunc('second', {c} + INTERVAL 500 MILLISECOND)"
+
+
+def _fits(limits: dict) -> str:
+    return " AND ".join(f"coalesce(length({c}), 0) <= {n}" for c, n in limits.items())
+
+
+def _upsert_sql(target: str, key: str, columns: list[str]) -> str:
+    """Stored rows outside the accepted batch ``a`` plus the batch with stored creation times."""
+    values = []
+    for c in columns:
+        if c == "created_at":
+            values.append(f"CASE WHEN t.{key} IS NOT NULL THEN t.created_at "
+                          f"ELSE {_round_sql('a.created_at')} END AS created_at")
+        elif c == "updated_at":
+            values.append(f"{_round_sql('a.updated_at')} AS updated_at")
+        elif c == "etl_timestamp":
+            values.append(f"{_RUN_TS_SQL} AS etl_timestamp")
+        else:
+            values.append(f"a.{c}")
+    return (f"SELECT * FROM {target} s WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.{key} = s.{key})\n"
+            f"UNION ALL\nSELECT {', '.join(values)}\n"
+            f"FROM a LEFT JOIN {target} t ON a.{key} = t.{key}")
+
+
+CUSTOMERS_LOAD_SQL = f"""
+WITH b AS (
+  SELECT customer_id, first_name, last_name, email, {_PHONE_SQL} AS phone, address, city,
+         {_STATE_SQL} AS state, zip_code, created_at, updated_at
+  FROM src_customers WHERE {_WINDOW_SQL}),
+a AS (SELECT * FROM b WHERE {_fits(DIM_CUSTOMERS_SPEC.max_lengths)})
+{_upsert_sql("wh_dim_customers", "customer_id", DIM_CUSTOMERS_SPEC.columns)}
+"""
+
+PRODUCTS_LOAD_SQL = f"""
+WITH b AS (
+  SELECT p.product_id, p.product_name, p.supplier_id, s.supplier_name,
+         {_CATEGORY_SQL} AS category, p.price, p.cost, {_MARGIN_SQL} AS margin,
+         p.stock_quantity, p.created_at, p.updated_at
+  FROM src_products p LEFT JOIN src_suppliers s ON p.supplier_id = s.supplier_id
+  WHERE p.{_WINDOW_SQL}),
+a AS (SELECT product_id, product_name, supplier_id, supplier_name, category, price, cost,
+             margin::DECIMAL(5,2) AS profit_margin, stock_quantity, created_at, updated_at
+      FROM b WHERE price IS NOT NULL AND cost IS NOT NULL AND abs(margin) <= 999.99
+        AND {_fits(DIM_PRODUCTS_SPEC.max_lengths)})
+{_upsert_sql("wh_dim_products", "product_id", DIM_PRODUCTS_SPEC.columns)}
+"""
+
+ORDERS_LOAD_SQL = f"""
+WITH b AS (
+  SELECT order_id, customer_id, product_id, quantity, unit_price,
+         CASE WHEN total_amount < 0 THEN 0.00::DECIMAL(10,2) ELSE total_amount END
+           AS total_amount,
+         order_date, {_STATUS_SQL} AS status, created_at, updated_at
+  FROM src_orders WHERE {_WINDOW_SQL}),
+a AS (SELECT * FROM b
+      WHERE total_amount IS NOT NULL AND {_fits(FACT_ORDERS_SPEC.max_lengths)}
+        AND (customer_id IS NULL
+             OR customer_id IN (SELECT customer_id FROM wh_dim_customers))
+        AND (product_id IS NULL OR product_id IN (SELECT product_id FROM wh_dim_products)))
+{_upsert_sql("wh_fact_orders", "order_id", FACT_ORDERS_SPEC.columns)}
+"""
+
+UPSERT_DIM_CUSTOMERS_SQL = f"""
+WITH a AS (SELECT * FROM src_customers WHERE {_WINDOW_SQL})
+SELECT * FROM wh_dim_customers s
+WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.customer_id = s.customer_id)
+UNION ALL
+SELECT a.* EXCLUDE (created_at, updated_at),
+       CASE WHEN t.customer_id IS NOT NULL THEN t.created_at ELSE a.created_at END,
+       a.updated_at, {_RUN_TS_SQL}
+FROM a LEFT JOIN wh_dim_customers t ON a.customer_id = t.customer_id
+"""
+
+UPSERT_FACT_ORDERS_SQL = f"""
+WITH a AS (SELECT * FROM src_orders WHERE {_WINDOW_SQL})
+SELECT * FROM wh_fact_orders s WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.order_id = s.order_id)
+UNION ALL
+SELECT a.* EXCLUDE (created_at, updated_at),
+       CASE WHEN t.order_id IS NOT NULL THEN t.created_at ELSE a.created_at END,
+       a.updated_at, {_RUN_TS_SQL}
+FROM a LEFT JOIN wh_fact_orders t ON a.order_id = t.order_id
+"""
+
+QUARANTINE_REPORT_SQL = f"""
+WITH c AS (
+  SELECT customer_id AS key, first_name, last_name, email, {_PHONE_SQL} AS phone, address,
+         city, {_STATE_SQL} AS state, zip_code
+  FROM src_customers WHERE {_WINDOW_SQL}),
+p AS (
+  SELECT p.product_id AS key, p.product_name, s.supplier_name, {_CATEGORY_SQL} AS category,
+         p.price, p.cost, {_MARGIN_SQL} AS margin
+  FROM src_products p LEFT JOIN src_suppliers s ON p.supplier_id = s.supplier_id
+  WHERE p.{_WINDOW_SQL}),
+o AS (
+  SELECT order_id AS key, customer_id, product_id, total_amount, {_STATUS_SQL} AS status
+  FROM src_orders WHERE {_WINDOW_SQL})
+""" + " UNION ALL ".join(
+    [f"SELECT 'customers' AS entity, key, 'too_long:{c}' AS reason FROM c WHERE length({c}) > {n}"
+     for c, n in DIM_CUSTOMERS_SPEC.max_lengths.items()]
+    + ["SELECT 'products', key, 'null_price' FROM p WHERE price IS NULL",
+       "SELECT 'products', key, 'null_cost' FROM p WHERE cost IS NULL",
+       "SELECT 'products', key, 'margin_out_of_range' FROM p WHERE abs(margin) > 999.99"]
+    + [f"SELECT 'products', key, 'too_long:{c}' FROM p WHERE length({c}) > {n}"
+       for c, n in DIM_PRODUCTS_SPEC.max_lengths.items()]
+    + ["SELECT 'orders', key, 'null_total_amount' FROM o WHERE total_amount IS NULL",
+       "SELECT 'orders', key, 'too_long:status' FROM o WHERE length(status) > 20",
+       "SELECT 'orders', key, 'unknown_customer' FROM o WHERE customer_id IS NOT NULL AND "
+       "customer_id NOT IN (SELECT customer_id FROM wh_dim_customers)",
+       "SELECT 'orders', key, 'unknown_product' FROM o WHERE product_id IS NOT NULL AND "
+       "product_id NOT IN (SELECT product_id FROM wh_dim_products)"])
