@@ -10,6 +10,7 @@ anything is written, the rule of the original job; ``'quarantine'`` loads the ac
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -79,7 +80,7 @@ def order_batch(ws: Workspace, as_of, customer_keys: DataFrame, product_keys: Da
 def stage_batch(spark: SparkSession, prepared: DataFrame, spec: TargetSpec,
                 folder: str) -> StagedBatch:
     """Write the judged batch once and count it while writing."""
-    path = f"{folder}/{spec.name}_batch"
+    path = f"{folder}/{spec.name}_batch-{uuid.uuid4().hex[:12]}"
     obs = Observation()
     (prepared.observe(obs, F.count(F.lit(1)).alias("extracted"),
                       F.count_if(F.size(REASONS) > 0).alias("rejected"))
@@ -92,7 +93,7 @@ def write_quarantine(spark: SparkSession, staged: StagedBatch, folder: str) -> s
     """Keep the rejected rows, with their reasons, in the run folder."""
     if staged.rejected == 0:
         return None
-    path = f"{folder}/{staged.spec.name}_quarantine"
+    path = staged.path.replace("_batch-", "_quarantine-")
     rows = spark.read.parquet(staged.path).where(F.size(REASONS) > 0)
     rows.write.mode("errorifexists").parquet(path)
     log.warning("%s: %d of %d changed rows quarantined at %s", staged.spec.name,
