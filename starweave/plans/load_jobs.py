@@ -88,20 +88,21 @@ def full_refresh(spark: SparkSession, base_dir: str, run_ts=STANDARD_RUN_TS) ->
     ws = Workspace.open(spark, base_dir, tables=("dim_products",))
     staged = stage_batch(spark, product_batch(ws, None, None), DIM_PRODUCTS_SPEC, ws.folder)
     write_quarantine(spark, staged, ws.folder)
-    result = build_version(ws, staged, run_ts, replace_all=True)
-    if result.version_path is None:
-        ws.warehouse.replace("dim_products", spark.createDataFrame([], DIM_PRODUCTS_SPEC.schema))
-    else:
-        switch(ws, result)
+    switch(ws, build_version(ws, staged, run_ts, replace_all=True))
     return ws.table("dim_products")
 
 
 def _window_upsert(spark, base_dir, spec, batch: DataFrame, run_ts) -> DataFrame:
+    """Upsert ``batch`` as given into a copy of the stored table, rewriting touched ranges."""
     ws = Workspace.open(spark, base_dir, tables=(spec.name,))
-    target = ws.table(spec.name)
-    plan = upsert(target, batch.select(*spec.batch_columns), spec.key, run_ts,
+    wh = ws.warehouse
+    batch = batch.select(*spec.batch_columns)
+    ranges = sorted(r[0] for r in batch.select(wh.key_range(spec).alias("r")).distinct()
+                    .collect())
+    plan = upsert(wh.read_ranges(spec, ranges), batch, spec.key, run_ts,
                   keep_on_update=spec.keep_on_update, stamp=spec.stamp)
-    ws.warehouse.replace(spec.name, plan.table, spec.schema)
+    path, written, _ = wh.write_ranges(spec, plan.table, ranges)
+    wh.switch_ranges(spec, path, written)
     return ws.table(spec.name)
 
 

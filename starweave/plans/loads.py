@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -53,11 +53,13 @@ class LoadResult:
     rows_after: int
     version_path: str | None = None
     quarantine_path: str | None = None
+    written_ranges: list = field(default_factory=list)
+    replace_all: bool = False
 
     def as_row(self) -> dict:
         d = asdict(self)
-        d.pop("version_path")
-        d.pop("quarantine_path")
+        for extra in ("version_path", "quarantine_path", "written_ranges", "replace_all"):
+            d.pop(extra)
         return d
 
 
@@ -103,41 +105,50 @@ def write_quarantine(spark: SparkSession, staged: StagedBatch, folder: str) -> s
 
 def build_version(ws: Workspace, staged: StagedBatch, run_ts,
                   replace_all: bool = False) -> LoadResult:
-    """Write the upserted table as a new version without switching the table to it yet.
+    """Write the upserted key ranges as a new version without switching the table to it yet.
 
-    With ``replace_all`` the stored content is discarded and the batch alone is the new table.
+    Only the key ranges that the accepted batch touches are read and rewritten; with
+    ``replace_all`` the stored content is discarded and the batch alone is the new table.
     """
     spec, wh, spark = staged.spec, ws.warehouse, ws.spark
-    if staged.accepted_rows == 0:
+    exists = wh.exists(spec.name)
+    if staged.accepted_rows == 0 and not replace_all:
         log.warning("%s: the batch is empty; the table is left untouched", spec.name)
-        rows = wh.read(spec.name).count() if wh.exists(spec.name) else 0
+        rows = wh.row_count(spec.name) if exists else 0
         return LoadResult(spec.name, staged.extracted, staged.rejected, 0, 0, 0, rows)
     batch = conform_to_target(accepted(spark.read.parquet(staged.path)), spec)
-    target = (wh.read(spec.name) if wh.exists(spec.name) and not replace_all
-              else spark.createDataFrame([], spec.schema))
+    # One value per storage partition the batch touches: bounded by the table's partitions.
+    ranges = sorted(r[0] for r in batch.select(wh.key_range(spec).alias("r")).distinct()
+                    .collect())
+    before = 0
+    if exists and not replace_all:
+        obs = Observation()
+        target = wh.read_ranges(spec, ranges).observe(obs, F.count(F.lit(1)).alias("rows"))
+        before = wh.row_count(spec.name)
+    else:
+        obs = None
+        target = spark.createDataFrame([], spec.schema)
     plan = upsert(target, batch, spec.key, run_ts, keep_on_update=spec.keep_on_update,
                   stamp=spec.stamp, batch_rows=staged.accepted_rows)
-    obs = Observation()
-    path = wh.new_version_path(spec.name)
-    (plan.table.observe(obs, F.count(F.lit(1)).alias("rows"))
-     .write.mode("errorifexists").parquet(path))
+    path, written, rows = wh.write_ranges(spec, plan.table, ranges)
     counts = plan.counts()
-    return LoadResult(spec.name, staged.extracted, staged.rejected, counts["inserted"],
-                      counts["updated"], counts["affected"], int(obs.get.get("rows") or 0), path)
+    touched_before = int(obs.get.get("rows") or 0) if obs is not None else 0
+    result = LoadResult(spec.name, staged.extracted, staged.rejected, counts["inserted"],
+                        counts["updated"], counts["affected"], before - touched_before + rows,
+                        path)
+    result.written_ranges = written
+    result.replace_all = replace_all
+    return result
 
 
 def switch(ws: Workspace, result: LoadResult) -> None:
-    """Point the table at its new version; a result without a version leaves it as it is."""
+    """Point the table's touched key ranges at the new version; no version, no change."""
     if result.version_path is None:
         return
     spec = {s.name: s for s in (DIM_CUSTOMERS_SPEC, DIM_PRODUCTS_SPEC, FACT_ORDERS_SPEC)}
-    wh = ws.warehouse
-    if wh.exists(result.table_name):
-        ws.spark.sql(f"ALTER TABLE {wh.qualified(result.table_name)} "
-                     f"SET LOCATION '{result.version_path}'")
-        ws.spark.catalog.refreshTable(wh.qualified(result.table_name))
-    else:
-        wh.register(result.table_name, result.version_path, spec[result.table_name].schema)
+    ws.warehouse.switch_ranges(spec[result.table_name], result.version_path,
+                               result.written_ranges, drop_others=result.replace_all)
+    ws.warehouse.set_row_count(result.table_name, result.rows_after)
 
 
 def _check(staged: StagedBatch, on_error: str) -> None:
@@ -203,16 +214,15 @@ def refresh_warehouse(ws: Workspace, as_of, run_ts, on_error: str = "quarantine"
     res_c = build_version(ws, staged_c, run_ts)
     res_p = build_version(ws, staged_p, run_ts)
 
-    def current(res: LoadResult) -> DataFrame:
-        if res.version_path is not None:
-            return spark.read.parquet(res.version_path)
-        return ws.table(res.table_name) if ws.warehouse.exists(res.table_name) else None
+    # The refreshed dimensions hold their stored keys plus the accepted batch keys; upserts
+    # never remove a key, so the fact is checked against exactly those.
+    def keys(staged: StagedBatch) -> DataFrame:
+        new = accepted(spark.read.parquet(staged.path)).select(staged.spec.key)
+        if ws.warehouse.exists(staged.spec.name):
+            return ws.table(staged.spec.name).select(staged.spec.key).unionByName(new)
+        return new
 
-    dim_c, dim_p = current(res_c), current(res_p)
-    if dim_c is None:
-        dim_c = spark.createDataFrame([], DIM_CUSTOMERS_SPEC.schema)
-    if dim_p is None:
-        dim_p = spark.createDataFrame([], DIM_PRODUCTS_SPEC.schema)
+    dim_c, dim_p = keys(staged_c), keys(staged_p)
     staged_o = stage_batch(spark, order_batch(ws, as_of, dim_c, dim_p, lookback_days),
                            FACT_ORDERS_SPEC, ws.folder)
     _check(staged_o, on_error)

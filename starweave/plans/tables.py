@@ -1,10 +1,16 @@
-"""Warehouse tables in the Spark catalog, replaced by writing a new folder and repointing.
+"""Warehouse tables in the Spark catalog, changed by writing new folders and repointing.
 
 Parquet tables have no MERGE, and overwriting a folder that the same plan reads destroys it.
-So a load writes the whole new table version to a fresh folder and only then moves the catalog
-table to it with ``ALTER TABLE ... SET LOCATION``. Until that single catalog update, readers see
-the old version; after it, the new one; a failed write leaves the old one in place. One writer per
-table is assumed, as with any scheduled load.
+So new content is always written to a fresh folder first and only then does the catalog point at
+it (``ALTER TABLE ... SET LOCATION``). Until that catalog update readers see the old content,
+after it the new one, and a failed write leaves the old one in place. One writer per table is
+assumed, as with any scheduled load.
+
+Dimension and fact tables are partitioned by ``key_range = key div range_width``. A load reads
+and rewrites only the key ranges its batch touches and repoints just those partitions, so the
+cost of a six-hourly load follows the size of the change, not the size of the table. Each
+partition switches atomically; during a multi-partition switch a reader may see some ranges
+already new, but never a missing or half-written range.
 """
 
 from __future__ import annotations
@@ -13,28 +19,40 @@ import logging
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..schemas import TargetSpec
 from ..session import new_run_folder
 
 log = logging.getLogger(__name__)
 
+RANGE = "key_range"
+ROW_COUNT = "starweave.rows"
+
+
+def _ddl(schema: T.StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
 
 class Warehouse:
     """A catalog database of external Parquet tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, database: str, root: str):
+    def __init__(self, spark: SparkSession, database: str, root: str,
+                 range_widths: dict | None = None):
         self.spark = spark
         self.database = database
         self.root = root.rstrip("/")
+        self.range_widths = dict(range_widths or {})
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
     @classmethod
-    def create(cls, spark: SparkSession, label: str = "warehouse") -> "Warehouse":
+    def create(cls, spark: SparkSession, label: str = "warehouse",
+               range_widths: dict | None = None) -> "Warehouse":
         """A new, empty warehouse in a fresh folder of the work root."""
         root = new_run_folder(spark, label)
-        return cls(spark, f"{label}_{uuid.uuid4().hex[:12]}", root)
+        return cls(spark, f"{label}_{uuid.uuid4().hex[:12]}", root, range_widths)
 
     def qualified(self, name: str) -> str:
         return f"{self.database}.{name}"
@@ -43,29 +61,23 @@ class Warehouse:
         return self.spark.catalog.tableExists(self.qualified(name))
 
     def register(self, name: str, path: str, schema: T.StructType) -> None:
-        """Make an existing Parquet folder or file the table ``name``."""
+        """Make an existing, unpartitioned Parquet folder or file the table ``name``."""
         self.spark.catalog.createTable(self.qualified(name), path=path, source="parquet",
                                        schema=schema)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.table(self.qualified(name))
-
-    def location(self, name: str) -> str:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
-        for r in rows:
-            if r.col_name == "Location":
-                return r.data_type
-        raise KeyError(name)
+        table = self.spark.table(self.qualified(name))
+        return table.drop(RANGE) if RANGE in table.columns else table
 
     def new_version_path(self, name: str) -> str:
         return f"{self.root}/{name}/v{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
 
-    def replace(self, name: str, df: DataFrame, schema: T.StructType | None = None,
-                sort_within: list[str] | None = None) -> str:
-        """Write ``df`` as the new content of ``name`` and switch the table to it."""
+    # -- unpartitioned tables ------------------------------------------------------------------
+
+    def replace(self, name: str, df: DataFrame, schema: T.StructType | None = None) -> str:
+        """Write ``df`` as the new content of the unpartitioned table ``name`` and switch."""
         path = self.new_version_path(name)
-        out = df.sortWithinPartitions(*sort_within) if sort_within else df
-        out.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         if self.exists(name):
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
             self.spark.catalog.refreshTable(self.qualified(name))
@@ -79,3 +91,88 @@ class Warehouse:
         table = self.read(name)
         df.select(*table.columns).write.insertInto(self.qualified(name))
         self.spark.catalog.refreshTable(self.qualified(name))
+
+    # -- key-range partitioned tables ----------------------------------------------------------
+
+    def width(self, spec: TargetSpec) -> int:
+        return int(self.range_widths.get(spec.name, spec.range_width))
+
+    def key_range(self, spec: TargetSpec, key=None):
+        key = F.col(spec.key) if key is None else key
+        return F.floor(key / F.lit(self.width(spec))).cast("bigint")
+
+    def write_ranges(self, spec: TargetSpec, df: DataFrame,
+                     ranges: list[int] | None = None) -> tuple[str, list[int], int]:
+        """Write ``df`` partitioned by key range to a new folder.
+
+        Returns the folder, the ranges written and the row count (observed while writing).
+        ``ranges`` are the ranges the rows are known to fall in; without them the written
+        folder's partition values are listed after the write.
+        """
+        path = self.new_version_path(spec.name)
+        obs = Observation()
+        (df.select(*spec.columns).withColumn(RANGE, self.key_range(spec))
+         .repartition(RANGE)
+         .observe(obs, F.count(F.lit(1)).alias("rows"))
+         .write.mode("errorifexists").partitionBy(RANGE).parquet(path))
+        rows = int(obs.get.get("rows") or 0)
+        if ranges is None:
+            ranges = ([r[0] for r in self.spark.read.parquet(path).select(RANGE).distinct()
+                       .collect()] if rows else [])
+        return path, sorted(int(r) for r in ranges), rows
+
+    def ranges(self, name: str) -> list[int]:
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()
+        return sorted(int(r[0].split("=", 1)[1]) for r in rows)
+
+    def switch_ranges(self, spec: TargetSpec, path: str, written: list[int],
+                      drop_others: bool = False) -> None:
+        """Point the table's partitions ``written`` at their new folders under ``path``.
+
+        Creates the table at ``path`` if it does not exist yet. With ``drop_others`` every
+        partition not written is dropped afterwards (a full replacement).
+        """
+        q = self.qualified(spec.name)
+        if not self.exists(spec.name):
+            schema = T.StructType(spec.schema.fields + [T.StructField(RANGE, T.LongType())])
+            self.spark.sql(f"CREATE TABLE {q} ({_ddl(schema)}) USING parquet "
+                           f"PARTITIONED BY ({RANGE}) LOCATION '{path}'")
+            self.spark.sql(f"ALTER TABLE {q} RECOVER PARTITIONS")
+            return
+        stored = set(self.ranges(spec.name))
+        for r in written:
+            where = f"{path}/{RANGE}={r}"
+            if r in stored:
+                self.spark.sql(f"ALTER TABLE {q} PARTITION ({RANGE}={r}) SET LOCATION '{where}'")
+            else:
+                self.spark.sql(f"ALTER TABLE {q} ADD PARTITION ({RANGE}={r}) LOCATION '{where}'")
+        if drop_others:
+            for r in sorted(stored - set(written)):
+                self.spark.sql(f"ALTER TABLE {q} DROP PARTITION ({RANGE}={r})")
+        self.spark.catalog.refreshTable(q)
+        log.info("table %s: %d key ranges now under %s", q, len(written), path)
+
+    def read_ranges(self, spec: TargetSpec, ranges: list[int]) -> DataFrame:
+        """The stored rows of the given key ranges only (partition pruning)."""
+        table = self.spark.table(self.qualified(spec.name))
+        return table.where(F.col(RANGE).isin(list(ranges))).drop(RANGE)
+
+    def load_ranged(self, spec: TargetSpec, df: DataFrame) -> int:
+        """Replace the whole content of ``spec``'s table by ``df``; returns the rows written."""
+        path, written, rows = self.write_ranges(spec, df)
+        self.switch_ranges(spec, path, written, drop_others=True)
+        self.set_row_count(spec.name, rows)
+        return rows
+
+    def row_count(self, name: str) -> int:
+        """Rows of a table, kept as a table property by every write (counted if missing)."""
+        for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect():
+            if r.key == ROW_COUNT:
+                return int(r.value)
+        rows = self.read(name).count()
+        self.set_row_count(name, rows)
+        return rows
+
+    def set_row_count(self, name: str, rows: int) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} "
+                       f"SET TBLPROPERTIES ('{ROW_COUNT}' = '{rows}')")

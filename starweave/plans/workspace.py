@@ -4,24 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS
+from ..schemas import DIM_CUSTOMERS_SPEC, DIM_PRODUCTS_SPEC, FACT_ORDERS_SPEC
 from ..session import new_run_folder
-from ..sources.files import read_table, table_path
+from ..sources.files import read_table
 from .tables import Warehouse
 
-# Warehouse table name -> name of the stored table it starts from in a folder of tables.
+# Warehouse table name -> (stored table it starts from in a folder of tables, its load spec).
 STORED_TABLES = {
-    "dim_customers": ("wh_dim_customers", DIM_CUSTOMERS),
-    "dim_products": ("wh_dim_products", DIM_PRODUCTS),
-    "fact_orders": ("wh_fact_orders", FACT_ORDERS),
+    "dim_customers": ("wh_dim_customers", DIM_CUSTOMERS_SPEC),
+    "dim_products": ("wh_dim_products", DIM_PRODUCTS_SPEC),
+    "fact_orders": ("wh_fact_orders", FACT_ORDERS_SPEC),
 }
 
 
 class Workspace:
     """Source tables read from ``base_dir`` plus a warehouse in the shared work folder.
 
-    With ``start_empty=False`` the warehouse tables start as the stored ``wh_*`` tables of
-    ``base_dir``; loads never write into ``base_dir`` but into new versions of their own.
+    With ``start_empty=False`` the warehouse tables start as copies of the stored ``wh_*``
+    tables of ``base_dir``, laid out in key-range partitions; loads never write into
+    ``base_dir``.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, warehouse: Warehouse, folder: str):
@@ -32,12 +33,12 @@ class Workspace:
 
     @classmethod
     def open(cls, spark: SparkSession, base_dir: str, start_empty: bool = False,
-             tables=tuple(STORED_TABLES)) -> "Workspace":
-        warehouse = Warehouse.create(spark, "warehouse")
+             tables=tuple(STORED_TABLES), range_widths: dict | None = None) -> "Workspace":
+        warehouse = Warehouse.create(spark, "warehouse", range_widths)
         if not start_empty:
             for name in tables:
-                stored, schema = STORED_TABLES[name]
-                warehouse.register(name, table_path(base_dir, stored), schema)
+                stored, spec = STORED_TABLES[name]
+                warehouse.load_ranged(spec, read_table(spark, base_dir, stored))
         return cls(spark, base_dir, warehouse, new_run_folder(spark, "run"))
 
     def source(self, name: str) -> DataFrame:

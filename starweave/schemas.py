@@ -70,6 +70,8 @@ class TargetSpec:
     required: tuple = ()
     keep_on_update: tuple = ("created_at",)
     stamp: str = "etl_timestamp"
+    # Keys per storage partition: a load rewrites only the key ranges its batch touches.
+    range_width: int = 1 << 20
 
     @property
     def columns(self) -> list[str]:

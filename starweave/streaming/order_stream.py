@@ -88,8 +88,13 @@ class OrderStreamApplier:
         if self.counts and self.last_batch_id(self.counts) < batch_id:
             self.warehouse.replace(self.counts, self._counts_after(target, final))
             self._mark(self.counts, batch_id)
-        plan = upsert(target, final, "order_id", None, stamp="etl_timestamp", batch_rows=rows)
-        self.warehouse.replace(self.fact, plan.table, FACT_ORDERS_SPEC.schema)
+        wh, spec = self.warehouse, FACT_ORDERS_SPEC
+        ranges = sorted(r[0] for r in final.select(wh.key_range(spec).alias("r")).distinct()
+                        .collect())
+        plan = upsert(wh.read_ranges(spec, ranges), final, "order_id", None,
+                      stamp="etl_timestamp", batch_rows=rows)
+        path, written, _ = wh.write_ranges(spec, plan.table, ranges)
+        wh.switch_ranges(spec, path, written)
         self._mark(self.fact, batch_id)
         self.applied.append((batch_id, rows))
 

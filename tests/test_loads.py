@@ -8,7 +8,7 @@ import pytest
 from starweave.plans import load_jobs
 from starweave.plans.loads import BatchRejected, load_customers, refresh_warehouse
 from starweave.plans.workspace import Workspace
-from starweave.schemas import SOURCE_SCHEMAS
+from starweave.schemas import DIM_CUSTOMERS, DIM_CUSTOMERS_SPEC, SOURCE_SCHEMAS
 
 W = dt.datetime(2024, 1, 29, 6)
 OLD = dt.datetime(2024, 1, 10)
@@ -70,7 +70,9 @@ def test_failed_batch_leaves_target(spark, folder):
 
 
 def test_rerun_changes_nothing(spark, folder):
-    ws = Workspace.open(spark, folder)
+    # One key per storage partition: each load rewrites only the ranges its batch touches.
+    ws = Workspace.open(spark, folder, range_widths={"dim_customers": 1, "dim_products": 1,
+                                                     "fact_orders": 1})
     first = refresh_warehouse(ws, "2024-01-30", "2024-01-30 18:00:00")
     tables = {t: sorted(ws.table(t).collect()) for t in ("dim_customers", "dim_products",
                                                          "fact_orders")}
@@ -105,3 +107,23 @@ def test_quarantine_reasons(spark, folder):
                    ("orders", 3, "null_total_amount"), ("orders", 3, "unknown_customer"),
                    ("orders", 3, "unknown_product"),
                    ("products", 2, "margin_out_of_range"), ("products", 3, "null_price")]
+
+
+def test_load_rewrites_only_touched_ranges(spark, folder):
+    ws = Workspace.open(spark, folder, tables=("dim_customers",),
+                        range_widths={"dim_customers": 2})
+    ws.warehouse.load_ranged(DIM_CUSTOMERS_SPEC, spark.createDataFrame(
+        DIM_C + [(9,) + DIM_C[0][1:]], DIM_CUSTOMERS))
+    q = ws.warehouse.qualified("dim_customers")
+
+    def locations():
+        rows = spark.sql(f"SHOW TABLE EXTENDED IN {ws.warehouse.database} "
+                         f"LIKE 'dim_customers' PARTITION (key_range=4)").collect()
+        return rows[0]["information"]
+
+    untouched = locations()
+    result = load_customers(ws, "2024-01-30", "2024-01-30 18:00:00")
+    assert locations() == untouched  # keys 1 and 4 changed; key 9's range was not rewritten
+    assert sorted(ws.warehouse.ranges("dim_customers")) == [0, 2, 4]
+    assert result.rows_after == ws.table("dim_customers").count() == 3
+    assert spark.table(q).where("key_range = 4").count() == 1

@@ -6,7 +6,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from starweave.plans.tables import Warehouse
-from starweave.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS, ORDER_CHANGES
+from starweave.schemas import (DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS, FACT_ORDERS_SPEC,
+                               ORDER_CHANGES)
 from starweave.streaming.order_stream import OrderStreamApplier, run_order_stream
 
 X1, X2, X3 = (dt.datetime(2024, 1, 23, h) for h in (0, 6, 12))
@@ -33,8 +34,10 @@ FACT = [(1, 1, 1, 1, Decimal("5.00"), Decimal("5.00"), dt.date(2024, 1, 20), "no
 
 
 def _setup(spark, scratch):
-    wh = Warehouse(spark, f"stream_{abs(hash(scratch)) % 10**8}", f"{scratch}/wh")
-    wh.replace("fact_orders", spark.createDataFrame(FACT, FACT_ORDERS), FACT_ORDERS)
+    # Two keys per storage partition, so micro-batches rewrite some ranges and keep others.
+    wh = Warehouse(spark, f"stream_{abs(hash(scratch)) % 10**8}", f"{scratch}/wh",
+                   {"fact_orders": 2})
+    wh.load_ranged(FACT_ORDERS_SPEC, spark.createDataFrame(FACT, FACT_ORDERS))
     customers = spark.createDataFrame([(1,) + (None,) * 11], DIM_CUSTOMERS)
     products = spark.createDataFrame([(1,) + (None,) * 11], DIM_PRODUCTS)
     return wh, customers, products
