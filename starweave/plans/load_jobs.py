@@ -86,7 +86,8 @@ def full_refresh(spark: SparkSession, base_dir: str, run_ts=STANDARD_RUN_TS) ->
     the old or the new table, never an empty one.
     """
     ws = Workspace.open(spark, base_dir, tables=("dim_products",))
-    staged = stage_batch(spark, product_batch(ws, None, None), DIM_PRODUCTS_SPEC, ws.folder)
+    staged = stage_batch(spark, product_batch(ws, None, None), DIM_PRODUCTS_SPEC, ws.folder,
+                         ws.warehouse.key_range(DIM_PRODUCTS_SPEC))
     write_quarantine(spark, staged, ws.folder)
     switch(ws, build_version(ws, staged, run_ts, replace_all=True))
     return ws.table("dim_products")

@@ -36,6 +36,7 @@ class StagedBatch:
     path: str
     extracted: int
     rejected: int
+    ranges: list | None = None
 
     @property
     def accepted_rows(self) -> int:
@@ -80,15 +81,20 @@ def order_batch(ws: Workspace, as_of, customer_keys: DataFrame, product_keys: Da
 
 
 def stage_batch(spark: SparkSession, prepared: DataFrame, spec: TargetSpec,
-                folder: str) -> StagedBatch:
-    """Write the judged batch once and count it while writing."""
+                folder: str, key_range=None) -> StagedBatch:
+    """Write the judged batch once; count it, and collect the key ranges its accepted rows
+    fall in (at most one value per storage partition), while writing."""
     path = f"{folder}/{spec.name}_batch-{uuid.uuid4().hex[:12]}"
     obs = Observation()
-    (prepared.observe(obs, F.count(F.lit(1)).alias("extracted"),
-                      F.count_if(F.size(REASONS) > 0).alias("rejected"))
-     .write.mode("errorifexists").parquet(path))
+    metrics = [F.count(F.lit(1)).alias("extracted"),
+               F.count_if(F.size(REASONS) > 0).alias("rejected")]
+    if key_range is not None:
+        metrics.append(F.collect_set(F.when(F.size(REASONS) == 0, key_range)).alias("ranges"))
+    prepared.observe(obs, *metrics).write.mode("errorifexists").parquet(path)
     m = obs.get
-    return StagedBatch(spec, path, int(m.get("extracted") or 0), int(m.get("rejected") or 0))
+    ranges = sorted(int(r) for r in m["ranges"]) if key_range is not None else None
+    return StagedBatch(spec, path, int(m.get("extracted") or 0), int(m.get("rejected") or 0),
+                       ranges)
 
 
 def write_quarantine(spark: SparkSession, staged: StagedBatch, folder: str) -> str | None:
@@ -118,8 +124,10 @@ def build_version(ws: Workspace, staged: StagedBatch, run_ts,
         return LoadResult(spec.name, staged.extracted, staged.rejected, 0, 0, 0, rows)
     batch = conform_to_target(accepted(spark.read.parquet(staged.path)), spec)
     # One value per storage partition the batch touches: bounded by the table's partitions.
-    ranges = sorted(r[0] for r in batch.select(wh.key_range(spec).alias("r")).distinct()
-                    .collect())
+    ranges = staged.ranges
+    if ranges is None:
+        ranges = sorted(r[0] for r in batch.select(wh.key_range(spec).alias("r")).distinct()
+                        .collect())
     before = 0
     if exists and not replace_all:
         obs = Observation()
@@ -162,7 +170,7 @@ def _check(staged: StagedBatch, on_error: str) -> None:
 def run_load(ws: Workspace, prepared: DataFrame, spec: TargetSpec, run_ts,
              on_error: str = "quarantine") -> LoadResult:
     """Stage, judge and upsert one batch, then switch the table to its new version."""
-    staged = stage_batch(ws.spark, prepared, spec, ws.folder)
+    staged = stage_batch(ws.spark, prepared, spec, ws.folder, ws.warehouse.key_range(spec))
     _check(staged, on_error)
     quarantine = write_quarantine(ws.spark, staged, ws.folder)
     result = build_version(ws, staged, run_ts)
@@ -205,10 +213,11 @@ def refresh_warehouse(ws: Workspace, as_of, run_ts, on_error: str = "quarantine"
     leaves every table readable and unchanged.
     """
     spark = ws.spark
+    wh = ws.warehouse
     staged_c = stage_batch(spark, customer_batch(ws, as_of, lookback_days), DIM_CUSTOMERS_SPEC,
-                           ws.folder)
+                           ws.folder, wh.key_range(DIM_CUSTOMERS_SPEC))
     staged_p = stage_batch(spark, product_batch(ws, as_of, lookback_days), DIM_PRODUCTS_SPEC,
-                           ws.folder)
+                           ws.folder, wh.key_range(DIM_PRODUCTS_SPEC))
     _check(staged_c, on_error)
     _check(staged_p, on_error)
     res_c = build_version(ws, staged_c, run_ts)
@@ -224,7 +233,7 @@ def refresh_warehouse(ws: Workspace, as_of, run_ts, on_error: str = "quarantine"
 
     dim_c, dim_p = keys(staged_c), keys(staged_p)
     staged_o = stage_batch(spark, order_batch(ws, as_of, dim_c, dim_p, lookback_days),
-                           FACT_ORDERS_SPEC, ws.folder)
+                           FACT_ORDERS_SPEC, ws.folder, wh.key_range(FACT_ORDERS_SPEC))
     _check(staged_o, on_error)
     res_o = build_version(ws, staged_o, run_ts)
     results = [res_c, res_p, res_o]
