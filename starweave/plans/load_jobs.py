@@ -312,3 +312,99 @@ o AS (
        "customer_id NOT IN (SELECT customer_id FROM wh_dim_customers)",
        "SELECT 'orders', key, 'unknown_product' FROM o WHERE product_id IS NOT NULL AND "
        "product_id NOT IN (SELECT product_id FROM wh_dim_products)"])
+
+CONFORM_CUSTOMERS_SQL = f"""
+WITH b AS (
+  SELECT customer_id, first_name, last_name, email, {_PHONE_SQL} AS phone, address, city,
+         {_STATE_SQL} AS state, zip_code, created_at, updated_at
+  FROM src_customers WHERE {_WINDOW_SQL})
+SELECT customer_id, first_name, last_name, email, phone, address, city, state, zip_code,
+       {_round_sql("created_at")} AS created_at, {_round_sql("updated_at")} AS updated_at,
+       {_RUN_TS_SQL} AS etl_timestamp
+FROM b WHERE {_fits(DIM_CUSTOMERS_SPEC.max_lengths)}
+"""
+
+UPSERT_DIM_PRODUCTS_SQL = f"""
+WITH a AS (
+  SELECT p.product_id, p.product_name, p.supplier_id, s.supplier_name, p.category, p.price,
+         p.cost, CASE WHEN abs(m) <= 999.99 THEN m::DECIMAL(5,2) END AS profit_margin,
+         p.stock_quantity, p.created_at, p.updated_at
+  FROM (SELECT *, {_MARGIN_SQL} AS m FROM src_products) p
+  LEFT JOIN src_suppliers s ON p.supplier_id = s.supplier_id
+  WHERE p.{_WINDOW_SQL})
+SELECT * FROM wh_dim_products s WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.product_id = s.product_id)
+UNION ALL
+SELECT a.* EXCLUDE (created_at, updated_at),
+       CASE WHEN t.product_id IS NOT NULL THEN t.created_at ELSE a.created_at END,
+       a.updated_at, {_RUN_TS_SQL}
+FROM a LEFT JOIN wh_dim_products t ON a.product_id = t.product_id
+"""
+
+FULL_REFRESH_SQL = f"""
+WITH b AS (
+  SELECT p.product_id, p.product_name, p.supplier_id, s.supplier_name,
+         {_CATEGORY_SQL} AS category, p.price, p.cost, {_MARGIN_SQL} AS margin,
+         p.stock_quantity, p.created_at, p.updated_at
+  FROM src_products p LEFT JOIN src_suppliers s ON p.supplier_id = s.supplier_id)
+SELECT product_id, product_name, supplier_id, supplier_name, category, price, cost,
+       margin::DECIMAL(5,2) AS profit_margin, stock_quantity,
+       {_round_sql("created_at")} AS created_at, {_round_sql("updated_at")} AS updated_at,
+       {_RUN_TS_SQL} AS etl_timestamp
+FROM b WHERE price IS NOT NULL AND cost IS NOT NULL AND abs(margin) <= 999.99
+  AND {_fits(DIM_PRODUCTS_SPEC.max_lengths)}
+"""
+
+LOAD_BATCH_GATE_SQL = f"""
+WITH q AS ({QUARANTINE_REPORT_SQL}),
+bad AS (SELECT entity, count(DISTINCT key) AS bad_rows FROM q GROUP BY entity),
+n AS (SELECT 'customers' AS entity, count(*) AS batch_rows FROM src_customers WHERE {_WINDOW_SQL}
+      UNION ALL SELECT 'products', count(*) FROM src_products WHERE {_WINDOW_SQL}
+      UNION ALL SELECT 'orders', count(*) FROM src_orders WHERE {_WINDOW_SQL})
+SELECT n.entity, n.batch_rows, coalesce(bad.bad_rows, 0) AS bad_rows,
+       coalesce(bad.bad_rows, 0) = 0 AS accepted
+FROM n LEFT JOIN bad USING (entity)
+"""
+
+TYPE_BOUNDS_CHECK_SQL = f"""
+WITH c AS (
+  SELECT customer_id AS key, first_name, last_name, email, {_PHONE_SQL} AS phone, address,
+         city, {_STATE_SQL} AS state, zip_code FROM src_customers),
+p AS (
+  SELECT p.product_id AS key, p.product_name, s.supplier_name, {_CATEGORY_SQL} AS category,
+         p.price, p.cost, {_MARGIN_SQL} AS margin
+  FROM src_products p LEFT JOIN src_suppliers s ON p.supplier_id = s.supplier_id),
+o AS (SELECT order_id AS key, total_amount, {_STATUS_SQL} AS status FROM src_orders)
+""" + " UNION ALL ".join(
+    [f"SELECT 'customers' AS entity, key, '{c}' AS column_name, 'too_long' AS problem "
+     f"FROM c WHERE length({c}) > {n}" for c, n in DIM_CUSTOMERS_SPEC.max_lengths.items()]
+    + [f"SELECT 'products', key, '{c}', 'too_long' FROM p WHERE length({c}) > {n}"
+       for c, n in DIM_PRODUCTS_SPEC.max_lengths.items()]
+    + ["SELECT 'products', key, 'price', 'required_null' FROM p WHERE price IS NULL",
+       "SELECT 'products', key, 'cost', 'required_null' FROM p WHERE cost IS NULL",
+       "SELECT 'products', key, 'profit_margin', 'out_of_range' FROM p WHERE abs(margin) > 999.99",
+       "SELECT 'orders', key, 'status', 'too_long' FROM o WHERE length(status) > 20",
+       "SELECT 'orders', key, 'total_amount', 'required_null' FROM o WHERE total_amount IS NULL"])
+
+WAREHOUSE_INITIAL_LOAD_SQL = f"""
+WITH c AS (
+  SELECT customer_id, first_name, last_name, email, {_PHONE_SQL} AS phone, address, city,
+         {_STATE_SQL} AS state, zip_code FROM src_customers),
+ca AS (SELECT customer_id FROM c WHERE {_fits(DIM_CUSTOMERS_SPEC.max_lengths)}),
+p AS (
+  SELECT p.product_id, p.product_name, s.supplier_name, {_CATEGORY_SQL} AS category,
+         p.price, p.cost, {_MARGIN_SQL} AS margin
+  FROM src_products p LEFT JOIN src_suppliers s ON p.supplier_id = s.supplier_id),
+pa AS (SELECT product_id FROM p WHERE price IS NOT NULL AND cost IS NOT NULL
+         AND abs(margin) <= 999.99 AND {_fits(DIM_PRODUCTS_SPEC.max_lengths)}),
+o AS (SELECT order_id, customer_id, product_id, total_amount, {_STATUS_SQL} AS status
+      FROM src_orders),
+oa AS (SELECT order_id FROM o WHERE total_amount IS NOT NULL AND length(status) <= 20
+         AND (customer_id IS NULL OR customer_id IN (SELECT customer_id FROM ca))
+         AND (product_id IS NULL OR product_id IN (SELECT product_id FROM pa)))
+SELECT 'dim_customers' AS table_name, (SELECT count(*) FROM ca) AS loaded,
+       (SELECT count(*) FROM c) - (SELECT count(*) FROM ca) AS rejected
+UNION ALL SELECT 'dim_products', (SELECT count(*) FROM pa),
+       (SELECT count(*) FROM p) - (SELECT count(*) FROM pa)
+UNION ALL SELECT 'fact_orders', (SELECT count(*) FROM oa),
+       (SELECT count(*) FROM o) - (SELECT count(*) FROM oa)
+"""
