@@ -408,3 +408,42 @@ UNION ALL SELECT 'dim_products', (SELECT count(*) FROM pa),
 UNION ALL SELECT 'fact_orders', (SELECT count(*) FROM oa),
        (SELECT count(*) FROM o) - (SELECT count(*) FROM oa)
 """
+
+WAREHOUSE_REFRESH_SQL = f"""
+WITH cb AS (
+  SELECT customer_id, first_name, last_name, email, {_PHONE_SQL} AS phone, address, city,
+         {_STATE_SQL} AS state, zip_code FROM src_customers WHERE {_WINDOW_SQL}),
+ca AS (SELECT customer_id AS k FROM cb WHERE {_fits(DIM_CUSTOMERS_SPEC.max_lengths)}),
+pb AS (
+  SELECT p.product_id, p.product_name, s.supplier_name, {_CATEGORY_SQL} AS category,
+         p.price, p.cost, {_MARGIN_SQL} AS margin
+  FROM src_products p LEFT JOIN src_suppliers s ON p.supplier_id = s.supplier_id
+  WHERE p.{_WINDOW_SQL}),
+pa AS (SELECT product_id AS k FROM pb WHERE price IS NOT NULL AND cost IS NOT NULL
+         AND abs(margin) <= 999.99 AND {_fits(DIM_PRODUCTS_SPEC.max_lengths)}),
+ob AS (SELECT order_id, customer_id, product_id, total_amount, {_STATUS_SQL} AS status
+       FROM src_orders WHERE {_WINDOW_SQL}),
+oa AS (SELECT order_id AS k FROM ob WHERE total_amount IS NOT NULL AND length(status) <= 20
+         AND (customer_id IS NULL OR customer_id IN (SELECT customer_id FROM wh_dim_customers)
+              OR customer_id IN (SELECT k FROM ca))
+         AND (product_id IS NULL OR product_id IN (SELECT product_id FROM wh_dim_products)
+              OR product_id IN (SELECT k FROM pa))),
+r AS (
+  SELECT 'dim_customers' AS table_name, (SELECT count(*) FROM cb) AS extracted,
+         (SELECT count(*) FROM ca) AS accepted,
+         (SELECT count(*) FROM ca WHERE k IN (SELECT customer_id FROM wh_dim_customers))
+           AS updated,
+         (SELECT count(*) FROM wh_dim_customers) AS stored
+  UNION ALL
+  SELECT 'dim_products', (SELECT count(*) FROM pb), (SELECT count(*) FROM pa),
+         (SELECT count(*) FROM pa WHERE k IN (SELECT product_id FROM wh_dim_products)),
+         (SELECT count(*) FROM wh_dim_products)
+  UNION ALL
+  SELECT 'fact_orders', (SELECT count(*) FROM ob), (SELECT count(*) FROM oa),
+         (SELECT count(*) FROM oa WHERE k IN (SELECT order_id FROM wh_fact_orders)),
+         (SELECT count(*) FROM wh_fact_orders))
+SELECT table_name, extracted, extracted - accepted AS rejected, accepted - updated AS inserted,
+       updated, accepted - updated + 2 * updated AS affected,
+       stored + accepted - updated AS rows_after
+FROM r
+"""
