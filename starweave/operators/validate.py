@@ -1,4 +1,4 @@
-"""Key, reference and type checks. Each returns its offenders as a DataFrame."""
+"""Key, foreign-key and type checks. Each returns its offenders as a DataFrame."""
 
 from __future__ import annotations
 

@@ -4,7 +4,7 @@ Each load writes its cleansed batch once to the run folder (with the reasons a r
 which cuts the lineage to the source: validation, counting and the upsert then read that stable
 copy, even if the source changes meanwhile or executors are lost. Rejected rows are kept in a
 quarantine table of the run. With ``on_error='fail'`` one rejected row fails its whole batch before
-anything is written, the rule of the original job; ``'quarantine'`` loads the accepted rows.
+anything is written (the strict rule); ``'quarantine'`` loads the accepted rows.
 """
 
 from __future__ import annotations
