@@ -132,3 +132,22 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("customers"))
             .select(month_text(F.col("cohort")).alias("cohort_month"),
                     F.col("months_since").cast("int"), "customers"))
+
+
+def load_latency_by_day(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """How long changes wait before the warehouse holds them, per load day.
+
+    For each day of ``etl_timestamp``: rows stamped that day and the approximate median and 95th
+    percentile of the hours between a row's ``updated_at`` and its load stamp. Rows without a
+    change time, or changed after their stamp (clock skew), are left out of the percentiles but
+    counted in ``skewed_rows``.
+    """
+    hours = F.timestamp_diff("SECOND", F.col("updated_at"), F.col("etl_timestamp")) / 3600.0
+    lag = F.when(hours >= 0, hours)
+    per_day = fact.groupBy(F.to_date("etl_timestamp").alias("load_day")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("updated_at").isNotNull() & (hours < 0)).alias("skewed_rows"),
+        F.percentile_approx(lag, F.array(F.lit(0.5), F.lit(0.95)), accuracy).alias("p"))
+    return per_day.select("load_day", "rows", "skewed_rows",
+                          F.col("p")[0].alias("median_lag_hours"),
+                          F.col("p")[1].alias("p95_lag_hours"))

@@ -143,3 +143,8 @@ SELECT printf('%04d-%02d', c.cohort // 12, c.cohort % 12 + 1) AS cohort_month,
        CAST(a.m - c.cohort AS INTEGER) AS months_since, count(*) AS customers
 FROM a JOIN c USING (customer_id) GROUP BY 1, 2
 """
+
+
+def load_latency_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per load day, how many hours stored orders waited between change and load."""
+    return reports.load_latency_by_day(_fact(spark, base_dir))

@@ -176,3 +176,22 @@ def test_generated_orders_repeatable(spark, data_root):
         assert 1 <= r["quantity"] <= 5 and r["unit_price"] == prices[r["product_id"]]
         assert r["total_amount"] == r["unit_price"] * r["quantity"]
         assert dt.date(2024, 1, 23) <= r["order_date"] <= dt.date(2024, 1, 30)
+
+
+def test_load_latency_by_day(spark, folder):
+    from starweave.plans import report_jobs
+    fact = _pdf(spark, folder, "wh_fact_orders").dropna(subset=["etl_timestamp"])
+    fact["day"] = pd.to_datetime(fact["etl_timestamp"]).dt.date
+    fact["lag"] = (fact["etl_timestamp"] - fact["updated_at"]).dt.total_seconds() / 3600
+    got = {r["load_day"]: r for r in report_jobs.load_latency_by_day(spark, folder).collect()}
+    assert set(got) == set(fact["day"])
+    for day, g in fact.groupby("day"):
+        r = got[day]
+        assert r["rows"] == len(g) and r["skewed_rows"] == int((g["lag"] < 0).sum())
+        lags = sorted(v for v in g["lag"].dropna() if v >= 0)
+        if not lags:
+            assert r["median_lag_hours"] is None
+            continue
+        for q, v in ((0.5, r["median_lag_hours"]), (0.95, r["p95_lag_hours"])):
+            rank = sum(x <= v + 1e-9 for x in lags)
+            assert abs(rank - q * len(lags)) <= 0.01 * len(lags) + 1
