@@ -106,19 +106,26 @@ class Warehouse:
         """Write ``df`` partitioned by key range to a new folder.
 
         Returns the folder, the ranges written and the row count (observed while writing).
-        ``ranges`` are the ranges the rows are known to fall in; without them the written
-        folder's partition values are listed after the write.
+        ``ranges`` are the ranges the rows are known to fall in; without them they are
+        collected during the write.
         """
         path = self.new_version_path(spec.name)
         obs = Observation()
-        (df.select(*spec.columns).withColumn(RANGE, self.key_range(spec))
-         .repartition(RANGE)
-         .observe(obs, F.count(F.lit(1)).alias("rows"))
-         .write.mode("errorifexists").partitionBy(RANGE).parquet(path))
-        rows = int(obs.get.get("rows") or 0)
+        ranged = df.select(*spec.columns).withColumn(RANGE, self.key_range(spec))
         if ranges is None:
-            ranges = ([r[0] for r in self.spark.read.parquet(path).select(RANGE).distinct()
-                       .collect()] if rows else [])
+            # A whole table: each task writes its rows range by range, and the ranges seen are
+            # collected while writing (at most one value per storage partition).
+            (ranged.observe(obs, F.count(F.lit(1)).alias("rows"),
+                            F.collect_set(RANGE).alias("ranges"))
+             .sortWithinPartitions(RANGE)
+             .write.mode("errorifexists").partitionBy(RANGE).parquet(path))
+            ranges = obs.get.get("ranges") or []
+        else:
+            # A few touched ranges: one writer per range keeps their files few and large.
+            (ranged.repartition(RANGE)
+             .observe(obs, F.count(F.lit(1)).alias("rows"))
+             .write.mode("errorifexists").partitionBy(RANGE).parquet(path))
+        rows = int(obs.get.get("rows") or 0)
         return path, sorted(int(r) for r in ranges), rows
 
     def ranges(self, name: str) -> list[int]:
