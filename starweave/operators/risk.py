@@ -8,6 +8,7 @@ so neither the training rows nor the scored rows pass through the driver.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 from ..functions.text import normalize_status
 
+log = logging.getLogger(__name__)
+
 OPEN_STATUSES = ("pending", "processing", "shipped")
 NUMERIC = ("quantity", "unit_price_d", "total_d", "weekday", "discount", "customer_orders",
            "price_d", "margin_d")
@@ -91,12 +94,16 @@ class RiskModel:
 def train_risk_model(features: DataFrame, holdout: float = 0.2, seed: int = 11) -> RiskModel:
     """Fit on a random split of the labelled orders and report the area under the ROC curve on
     the held-out part; the returned model is refitted on all labelled orders."""
-    data = labelled(features)
+    data = labelled(features).cache()
     train, test = data.randomSplit([1 - holdout, holdout], seed)
     auc = None
-    if test.limit(1).count() and train.limit(1).count():
+    # The area under the curve needs both outcomes among the held-out orders.
+    classes = test.agg(F.count_distinct("label").alias("n")).first()["n"]
+    if classes == 2 and train.limit(1).count():
         fitted = risk_pipeline().fit(train)
         auc = BinaryClassificationEvaluator(labelCol="label").evaluate(fitted.transform(test))
+    else:
+        log.warning("held-out orders lack one of the two outcomes; no AUC reported")
     return RiskModel(risk_pipeline().fit(data), auc)
 
 
