@@ -4,6 +4,10 @@ Features come from the order (quantity, amounts, weekday, discount against the p
 the customer (state, order count) and the product (category, price, margin). A logistic
 regression is fitted with Spark ML, which trains by distributed aggregation over the partitions,
 so neither the training rows nor the scored rows pass through the driver.
+
+On Spark 4.1 the ML transformers cannot be shipped to executors from a session that has used
+DataFrame observations; give these functions DataFrames of a session that has not (for example
+``spark.newSession()``), as the model job does.
 """
 
 from __future__ import annotations
@@ -13,7 +17,6 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -91,6 +94,30 @@ class RiskModel:
                              vector_to_array("probability")[1].alias("cancel_risk"))
 
 
+def binned_auc(scored: DataFrame, bins: int = 1000) -> float | None:
+    """Area under the ROC curve from a histogram of scores per outcome.
+
+    Scores are counted in ``bins`` equal-width bins per label by one aggregation; the curve is
+    then integrated over at most ``bins`` rows. Ties within a bin count half, so the error is at
+    most the share of pairs falling in a common bin.
+    """
+    p = vector_to_array("probability")[1]
+    b = F.least(F.floor(p * bins), F.lit(bins - 1)).cast("int")
+    hist = (scored.groupBy(b.alias("b"))
+            .agg(F.count_if(F.col("label") == 1.0).alias("pos"),
+                 F.count_if(F.col("label") == 0.0).alias("neg"))
+            .orderBy(F.col("b").desc()).collect())
+    total_pos = sum(r["pos"] for r in hist)
+    total_neg = sum(r["neg"] for r in hist)
+    if not total_pos or not total_neg:
+        return None
+    area, neg_above = 0.0, 0
+    for r in hist:
+        area += r["pos"] * (neg_above + 0.5 * r["neg"])
+        neg_above += r["neg"]
+    return 1.0 - area / (total_pos * total_neg)
+
+
 def train_risk_model(features: DataFrame, holdout: float = 0.2, seed: int = 11) -> RiskModel:
     """Fit on a random split of the labelled orders and report the area under the ROC curve on
     the held-out part; the returned model is refitted on all labelled orders."""
@@ -101,7 +128,7 @@ def train_risk_model(features: DataFrame, holdout: float = 0.2, seed: int = 11)
     classes = test.agg(F.count_distinct("label").alias("n")).first()["n"]
     if classes == 2 and train.limit(1).count():
         fitted = risk_pipeline().fit(train)
-        auc = BinaryClassificationEvaluator(labelCol="label").evaluate(fitted.transform(test))
+        auc = binned_auc(fitted.transform(test))
     else:
         log.warning("held-out orders lack one of the two outcomes; no AUC reported")
     return RiskModel(risk_pipeline().fit(data), auc)

@@ -47,3 +47,14 @@ def append_with_serial_ids(warehouse: Warehouse, table: str, rows: DataFrame, ke
     stamped = numbered.withColumns({c: ntz_literal(run_ts) for c in audit_columns})
     warehouse.append(table, stamped.select(*stored.columns))
     return warehouse.read(table)
+
+
+ASSIGN_SERIAL_IDS_SQL = """
+WITH n AS (SELECT customer_id, created_at FROM src_customers s
+           WHERE NOT EXISTS (SELECT 1 FROM wh_dim_customers d
+                             WHERE d.customer_id = s.customer_id))
+SELECT customer_id,
+       (SELECT coalesce(max(customer_id), 0) FROM wh_dim_customers)
+         + row_number() OVER (ORDER BY created_at NULLS LAST, customer_id) AS new_id
+FROM n
+"""

@@ -447,3 +447,7 @@ SELECT table_name, extracted, extracted - accepted AS rejected, accepted - updat
        stored + accepted - updated AS rows_after
 FROM r
 """
+
+SKIP_EMPTY_BATCH_SQL = (CUSTOMERS_LOAD_SQL
+                        .replace("2024-01-29 00:00:00", "2029-12-31 00:00:00")
+                        .replace("2024-01-30 18:00:00", "2030-01-01 06:00:00"))

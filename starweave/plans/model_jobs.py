@@ -9,7 +9,13 @@ from ..sources.files import read_table
 
 
 def cancellation_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cancellation risk of open orders, learned from delivered and cancelled ones."""
-    return score_open_orders(read_table(spark, base_dir, "wh_fact_orders"),
-                             read_table(spark, base_dir, "wh_dim_customers"),
-                             read_table(spark, base_dir, "wh_dim_products"))
+    """Cancellation risk of open orders, learned from delivered and cancelled ones.
+
+    The model runs in a session of its own over the same Spark context: on Spark 4.1 the ML
+    transformers cannot be shipped to executors from a session that has already used DataFrame
+    observations (as the loads do), and a fresh session has none.
+    """
+    ml = spark.newSession()
+    return score_open_orders(read_table(ml, base_dir, "wh_fact_orders"),
+                             read_table(ml, base_dir, "wh_dim_customers"),
+                             read_table(ml, base_dir, "wh_dim_products"))

@@ -183,3 +183,18 @@ class Warehouse:
     def set_row_count(self, name: str, rows: int) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} "
                        f"SET TBLPROPERTIES ('{ROW_COUNT}' = '{rows}')")
+
+
+def create_tables(warehouse: Warehouse, specs, sources: dict | None = None) -> list[str]:
+    """Create the warehouse tables of ``specs`` (key-range partitioned) and the unpartitioned
+    ``sources`` tables (name -> schema) that do not exist yet; returns the names created."""
+    created = []
+    for spec in specs:
+        if not warehouse.exists(spec.name):
+            warehouse.load_ranged(spec, warehouse.spark.createDataFrame([], spec.schema))
+            created.append(spec.name)
+    for name, schema in (sources or {}).items():
+        if not warehouse.exists(name):
+            warehouse.replace(name, warehouse.spark.createDataFrame([], schema), schema)
+            created.append(name)
+    return created

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from hypothesis import given, settings, strategies as st
+
 from starweave.operators.upsert import affected_rows, upsert
 
 T1, T2, T3 = (dt.datetime(2024, 1, d) for d in (1, 2, 3))
@@ -54,3 +56,39 @@ def test_empty_target_and_batch(spark):
     target = spark.createDataFrame(TARGET_ROWS, SCHEMA)
     _, same = _run(spark, target, spark.createDataFrame([], BATCH))
     assert same == {r[0]: tuple(r[1:]) for r in TARGET_ROWS}
+
+
+def test_create_tables_once(spark, scratch):
+    from starweave.plans.tables import Warehouse, create_tables
+    from starweave.schemas import (DIM_CUSTOMERS_SPEC, DIM_PRODUCTS_SPEC, FACT_ORDERS_SPEC,
+                                   SRC_ORDERS)
+    wh = Warehouse(spark, f"create_{abs(hash(scratch)) % 10**8}", f"{scratch}/wh")
+    specs = (DIM_CUSTOMERS_SPEC, DIM_PRODUCTS_SPEC, FACT_ORDERS_SPEC)
+    assert create_tables(wh, specs, {"src_orders": SRC_ORDERS}) == [
+        "dim_customers", "dim_products", "fact_orders", "src_orders"]
+    assert create_tables(wh, specs, {"src_orders": SRC_ORDERS}) == []
+    assert wh.read("fact_orders").columns == FACT_ORDERS_SPEC.columns
+    assert wh.read("fact_orders").count() == 0 and wh.row_count("fact_orders") == 0
+
+
+# Made-up small tables: keys 0..7, a text value that may be NULL, and creation times.
+_ROWS = st.lists(st.tuples(st.integers(0, 7), st.sampled_from(["a", "b", None]),
+                           st.sampled_from([T1, T2, None])),
+                 max_size=8, unique_by=lambda r: r[0])
+
+
+@settings(max_examples=15, deadline=None)
+@given(_ROWS, _ROWS)
+def test_upsert_matches_dict_model(spark, stored, incoming):
+    target = spark.createDataFrame([(k, c, t, T1, T1) for k, c, t in stored], SCHEMA)
+    batch = spark.createDataFrame([(k, c, t, T3) for k, c, t in incoming], BATCH)
+    expected = {k: (c, t, T1, T1) for k, c, t in stored}
+    for k, c, t in incoming:
+        kept = expected[k][1] if k in expected else t
+        expected[k] = (c, kept, T3, R)
+    plan = upsert(target, batch, "k", R)
+    rows = plan.table.collect()
+    assert len(rows) == len({r["k"] for r in rows})
+    assert {r["k"]: tuple(r)[1:] for r in rows} == expected
+    again = upsert(plan.table, batch, "k", R).table.collect()
+    assert sorted(again) == sorted(rows)
