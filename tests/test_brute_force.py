@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starweave.operators.generate import assign_serial_ids, generate_orders
-from starweave.operators.quality import connected_groups, duplicate_groups
+from starweave.operators.quality import connected_groups
 from starweave.plans import feed_jobs, generation_jobs, quality_jobs, sketch_jobs
 
 
