@@ -137,3 +137,17 @@ def test_timestamp_rounding_and_iso_text(spark):
     assert [r["iso"] for r in rows] == ["2024-01-01T23:59:59.500000",
                                         "2024-01-29T06:15:02.000500", "2024-01-29T00:00:00",
                                         "2024-01-29T00:00:00.499999", None]
+
+
+def test_iso_format_and_audit_stamps(spark):
+    import datetime as dt
+
+    from starweave.functions import audit_timestamps, iso_format
+    df = spark.createDataFrame(
+        [(1, dt.date(2024, 1, 29), dt.datetime(2024, 1, 29, 6, 15, 2, 500), None)],
+        "id int, d date, t timestamp_ntz, u timestamp_ntz")
+    row = iso_format(df).first()
+    assert tuple(row) == (1, "2024-01-29", "2024-01-29T06:15:02.000500", None)
+    stamped = audit_timestamps(df, ["t", "u"], "2024-01-30 18:00:00").first()
+    assert stamped["t"] == stamped["u"] == dt.datetime(2024, 1, 30, 18)
+    assert stamped["d"] == dt.date(2024, 1, 29)
