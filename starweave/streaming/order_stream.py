@@ -9,7 +9,8 @@ loses nor doubles an effect.
 
 Within a micro-batch, which may hold several extracts:
 
-1. each extract keeps, per order, its row with the latest ``updated_at`` (exact repeats once);
+1. each extract keeps, per order, its row with the latest ``updated_at`` (exact repeats once;
+   differing rows that tie are resolved by the largest row, so a replay picks the same one);
 2. that row is cleansed and judged as the batch load judges it; rejected rows are quarantined
    and leave the key as stored;
 3. across extracts the latest extract wins, exactly as applying them one at a time would:
@@ -68,7 +69,8 @@ class OrderStreamApplier:
             return
         latest = (batch.select(*FEED_COLUMNS)
                   .groupBy("extracted_at", "order_id")
-                  .agg(F.max_by(F.struct(*FEED_COLUMNS), "updated_at").alias("r"))
+                  .agg(F.max_by(F.struct(*FEED_COLUMNS),
+                                F.struct("updated_at", F.struct(*FEED_COLUMNS))).alias("r"))
                   .select("r.*"))
         prepared = prepare_orders(latest, self.customers, self.products,
                                   carry=("extracted_at",)).persist()
