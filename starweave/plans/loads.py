@@ -74,10 +74,32 @@ def product_batch(ws: Workspace, as_of, lookback_days: int | None = 1) -> DataFr
     return prepare_products(changed)
 
 
+ORIGINAL_TOTAL = "original_total_amount"
+
+
 def order_batch(ws: Workspace, as_of, customer_keys: DataFrame, product_keys: DataFrame,
                 lookback_days: int | None = 1) -> DataFrame:
+    """Changed orders, cleansed and judged; the total before clamping rides along."""
     changed = extract_orders(ws.source("src_orders"), as_of, lookback_days)
-    return prepare_orders(changed, customer_keys, product_keys)
+    changed = changed.withColumn(ORIGINAL_TOTAL, F.col("total_amount"))
+    return prepare_orders(changed, customer_keys, product_keys, carry=(ORIGINAL_TOTAL,))
+
+
+def write_clamped(spark: SparkSession, staged: StagedBatch) -> str | None:
+    """List the orders whose negative total is clamped to zero, with the original amount."""
+    if staged.spec.name != FACT_ORDERS_SPEC.name:
+        return None
+    path = staged.path.replace("_batch-", "_clamped-")
+    obs = Observation()
+    (spark.read.parquet(staged.path).where(F.col(ORIGINAL_TOTAL) < 0)
+     .select("order_id", F.col(ORIGINAL_TOTAL).alias("total_amount"))
+     .observe(obs, F.count(F.lit(1)).alias("rows"))
+     .write.mode("errorifexists").parquet(path))
+    clamped = int(obs.get.get("rows") or 0)
+    if clamped:
+        log.warning("%s: %d negative totals clamped to 0.00; originals listed at %s",
+                    staged.spec.name, clamped, path)
+    return path
 
 
 def stage_batch(spark: SparkSession, prepared: DataFrame, spec: TargetSpec,
@@ -173,12 +195,20 @@ def run_load(ws: Workspace, prepared: DataFrame, spec: TargetSpec, run_ts,
     staged = stage_batch(ws.spark, prepared, spec, ws.folder, ws.warehouse.key_range(spec))
     _check(staged, on_error)
     quarantine = write_quarantine(ws.spark, staged, ws.folder)
+    write_clamped(ws.spark, staged)
     result = build_version(ws, staged, run_ts)
     result.quarantine_path = quarantine
     switch(ws, result)
+    _report(result)
     return result
 
 
+def _report(result: LoadResult) -> None:
+    log.info("%s: extracted %d, rejected %d, inserted %d, updated %d, affected %d, rows %d",
+             result.table_name, result.extracted, result.rejected, result.inserted,
+             result.updated, result.affected, result.rows_after)
+
+
 def load_customers(ws: Workspace, as_of, run_ts, on_error: str = "quarantine",
                    lookback_days: int | None = 1) -> LoadResult:
     """Changed customers into ``dim_customers``: phone and state cleansed, lengths checked."""
@@ -239,6 +269,8 @@ def refresh_warehouse(ws: Workspace, as_of, run_ts, on_error: str = "quarantine"
     results = [res_c, res_p, res_o]
     for staged, res in zip((staged_c, staged_p, staged_o), results):
         res.quarantine_path = write_quarantine(spark, staged, ws.folder)
+    write_clamped(spark, staged_o)
     for res in results:
         switch(ws, res)
+        _report(res)
     return results
