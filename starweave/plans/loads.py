@@ -56,10 +56,12 @@ class LoadResult:
     quarantine_path: str | None = None
     written_ranges: list = field(default_factory=list)
     replace_all: bool = False
+    clamped_path: str | None = None
 
     def as_row(self) -> dict:
         d = asdict(self)
-        for extra in ("version_path", "quarantine_path", "written_ranges", "replace_all"):
+        for extra in ("version_path", "quarantine_path", "written_ranges", "replace_all",
+                      "clamped_path"):
             d.pop(extra)
         return d
 
@@ -195,9 +197,10 @@ def run_load(ws: Workspace, prepared: DataFrame, spec: TargetSpec, run_ts,
     staged = stage_batch(ws.spark, prepared, spec, ws.folder, ws.warehouse.key_range(spec))
     _check(staged, on_error)
     quarantine = write_quarantine(ws.spark, staged, ws.folder)
-    write_clamped(ws.spark, staged)
+    clamped = write_clamped(ws.spark, staged)
     result = build_version(ws, staged, run_ts)
     result.quarantine_path = quarantine
+    result.clamped_path = clamped
     switch(ws, result)
     _report(result)
     return result
@@ -269,7 +272,7 @@ def refresh_warehouse(ws: Workspace, as_of, run_ts, on_error: str = "quarantine"
     results = [res_c, res_p, res_o]
     for staged, res in zip((staged_c, staged_p, staged_o), results):
         res.quarantine_path = write_quarantine(spark, staged, ws.folder)
-    write_clamped(spark, staged_o)
+    res_o.clamped_path = write_clamped(spark, staged_o)
     for res in results:
         switch(ws, res)
         _report(res)

@@ -127,3 +127,11 @@ def test_load_rewrites_only_touched_ranges(spark, folder):
     assert sorted(ws.warehouse.ranges("dim_customers")) == [0, 2, 4]
     assert result.rows_after == ws.table("dim_customers").count() == 3
     assert spark.table(q).where("key_range = 4").count() == 1
+
+
+def test_orders_load_lists_clamped_totals(spark, folder):
+    from starweave.plans.loads import load_orders
+    ws = Workspace.open(spark, folder)
+    result = load_orders(ws, "2024-01-30", "2024-01-30 18:00:00")
+    clamped = [tuple(r) for r in spark.read.parquet(result.clamped_path).collect()]
+    assert clamped == [(1, Decimal("-20.00"))]
