@@ -42,3 +42,12 @@ def test_small_batch_is_broadcast(spark, data_root):
     small = _plan(upsert(target, batch, "customer_id", "2024-01-30 18:00:00",
                          batch_rows=10).table)
     assert "BroadcastHashJoin" in small and "LeftAnti" in small
+
+
+def test_load_reads_only_touched_ranges(spark, data_root):
+    from starweave.schemas import FACT_ORDERS_SPEC
+    ws = Workspace.open(spark, f"{data_root}/sf0.001", tables=("fact_orders",),
+                        range_widths={"fact_orders": 100})
+    plan = _plan(ws.warehouse.read_ranges(FACT_ORDERS_SPEC, [3, 5]))
+    assert "PartitionFilters: [key_range" in plan and "IN (3,5)]" in plan
+    assert "key_range=3" in plan  # the catalog hands the scan only the two partitions
