@@ -151,3 +151,22 @@ def test_iso_format_and_audit_stamps(spark):
     stamped = audit_timestamps(df, ["t", "u"], "2024-01-30 18:00:00").first()
     assert stamped["t"] == stamped["u"] == dt.datetime(2024, 1, 30, 18)
     assert stamped["d"] == dt.date(2024, 1, 29)
+
+
+def _python_phone(value):
+    text = "None" if value is None else value
+    digits = "".join(ch for ch in text if re.match(r"\d", ch))
+    if len(digits) == 10:
+        return f"({digits[:3]}) {digits[3:6]}-{digits[6:]}"
+    return text
+
+
+# Phone-like text: ASCII, Arabic-Indic and full-width digits, separators and letters.
+_PHONE_CHARS = st.sampled_from(list("0123456789٠١٢٣٤٥٦٧٨٩０１２３４５６７８９ -.()+xet"))
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(_PHONE_CHARS, max_size=16)), min_size=1,
+                max_size=40))
+def test_phone_format_equals_python(spark, values):
+    assert _many(spark, phone_format(F.col("s")), values) == [_python_phone(v) for v in values]
