@@ -170,3 +170,16 @@ _PHONE_CHARS = st.sampled_from(list("0123456789٠١٢٣٤٥٦٧٨٩０１２３
                 max_size=40))
 def test_phone_format_equals_python(spark, values):
     assert _many(spark, phone_format(F.col("s")), values) == [_python_phone(v) for v in values]
+
+
+# Letters with special case mappings (sharp s, dotted and dotless i, accented letters).
+_CASE_CHARS = st.sampled_from(list("abcXYZ ßİıiIéÉüÜñÑçÇøØ -'"))
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(_CASE_CHARS, max_size=12)), min_size=1,
+                max_size=40))
+def test_case_rules_equal_python(spark, values):
+    text = ["None" if v is None else v for v in values]
+    assert _many(spark, state_upper(F.col("s")), values) == [t.upper() for t in text]
+    assert _many(spark, status_lower(F.col("s")), values) == [t.lower() for t in text]
