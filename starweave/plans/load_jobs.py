@@ -46,9 +46,13 @@ def products_load(spark: SparkSession, base_dir: str, as_of=STANDARD_AS_OF,
 
 def orders_load(spark: SparkSession, base_dir: str, as_of=STANDARD_AS_OF,
                 run_ts=STANDARD_RUN_TS) -> DataFrame:
-    """Incremental order load against the stored dimensions; returns ``fact_orders``."""
-    ws = Workspace.open(spark, base_dir)
-    load_orders(ws, as_of, run_ts)
+    """Incremental order load against the stored dimensions; returns ``fact_orders``.
+
+    The dimensions are only read for their keys, straight from the folder.
+    """
+    ws = Workspace.open(spark, base_dir, tables=("fact_orders",))
+    load_orders(ws, as_of, run_ts, customers=read_table(spark, base_dir, "wh_dim_customers"),
+                products=read_table(spark, base_dir, "wh_dim_products"))
     return ws.table("fact_orders")
 
 
