@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session clock (timestamps are zone-less wall times), adaptive
 # execution for runtime join and partition decisions, and skew splitting for hot keys.
@@ -58,3 +58,14 @@ def work_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A folder name for one run of a job, unique within the work root."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet in a fresh folder of the work root and return the written table.
+
+    Cuts the lineage, so a lost executor costs no recomputation of what came before, and gives
+    later joins a plain scan whose true size Spark knows and whose skewed keys it can split.
+    """
+    folder = new_run_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
