@@ -80,11 +80,24 @@ MORE_RULES = (
 RULES = BASE_RULES + MORE_RULES
 
 
-def with_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` as one struct ``row`` beside its ``text`` (NULL: empty) and ``words``."""
+def split_words(text: Column) -> Column:
+    """The words of a text, split at ASCII white space."""
+    return F.array_remove(F.split(text, r"[ \t-\r]+"), "")
+
+
+def first_rejection(rules: tuple[Rule, ...], measure: Measure) -> Column:
+    """The name of the first of ``rules`` that rejects, else NULL; later rules are not run."""
+    verdict = F.when(F.lit(False), F.lit(""))
+    for rule in rules:
+        verdict = verdict.when(rule.rejects(measure), F.lit(rule.name))
+    return verdict
+
+
+def verdict(text_col: str, rules: tuple[Rule, ...]) -> Column:
+    """:func:`first_rejection` for a text column, measuring only what the rules come to ask."""
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    return docs.select(F.struct("*").alias("row"), text.alias("text"),
-                       F.array_remove(F.split(text, r"[ \t-\r]+"), "").alias("words"))
+    return _let(split_words(text),
+                lambda words: first_rejection(rules, measures(text, words).__getitem__))
 
 
 def order_rules(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES,
@@ -96,31 +109,20 @@ def order_rules(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...]
     """
     texts = docs.select(F.col(f"`{text_col}`").alias("text"))
     rows = texts.sample(0.1, seed=1).take(sample_rows) or texts.take(sample_rows)
-    sample = with_words(docs.sparkSession.createDataFrame(rows, texts.schema))
-    measure = measures(F.col("text"), F.col("words"))
+    sample = docs.sparkSession.createDataFrame(rows, texts.schema)
     gain = {}
     for rule in rules:
-        job = sample.agg(F.count_if(rule.rejects(measure.__getitem__)))
+        job = sample.agg(F.count(verdict("text", (rule,))))
         job.first()
         began = time.perf_counter()
         gain[rule.name] = job.first()[0] / (time.perf_counter() - began)
     return tuple(sorted(rules, key=lambda r: -gain[r.name]))
 
 
-def first_rejection(rules: tuple[Rule, ...], measure: Measure) -> Column:
-    """The name of the first of ``rules`` that rejects, else NULL; later rules are not run."""
-    verdict = F.when(F.lit(False), F.lit(""))
-    for rule in rules:
-        verdict = verdict.when(rule.rejects(measure), F.lit(rule.name))
-    return verdict
-
-
 def keep_good(docs: DataFrame, text_col: str = "text",
               rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``docs`` that no rule rejects, unchanged. NULL is an empty text."""
-    measure = measures(F.col("text"), F.col("words"))
-    verdict = first_rejection(order_rules(docs, text_col, rules), measure.__getitem__)
-    return with_words(docs, text_col).where(verdict.isNull()).select("row.*")
+    return docs.where(verdict(text_col, order_rules(docs, text_col, rules)).isNull())
 
 
 def judge(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -129,7 +131,10 @@ def judge(docs: DataFrame, text_col: str = "text") -> DataFrame:
     ``base_failed`` is the verdict of the base rules; only texts that pass them go through the
     other rules in sampled order, and ``rejected_by`` names the first of all rules that rejects.
     """
-    measured = with_words(docs, text_col).select(
+    text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
+    split = docs.select(F.struct("*").alias("row"), text.alias("text"),
+                        split_words(text).alias("words"))
+    measured = split.select(
         "row", *[c.alias(n) for n, c in measures(F.col("text"), F.col("words")).items()])
     base = first_rejection(BASE_RULES, F.col)
     more = first_rejection(order_rules(docs, text_col, MORE_RULES), F.col)
