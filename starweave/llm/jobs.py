@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import cascade, packing, phrase_index, repeats, simhash
+from . import cascade, host_paths, packing, phrase_index, repeats, simhash, warc
 from .columns import row_key
 from .tokens import share_tokenizer
 
@@ -23,6 +23,18 @@ def word_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def page_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per web page, its article as plain text and how long that is."""
+    pages = _read(spark, base_dir, "pages").select("page_id", "url", "html")
+    return host_paths.extract_text(pages).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per web page, what its record says once the page has been archived and read back."""
+    return warc.archive_round_trip(_read(spark, base_dir, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document, how many of its words repeat ten-word passages of benchmark items, and
     which items (as a digest of their sorted ids)."""
