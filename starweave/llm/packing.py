@@ -43,8 +43,8 @@ def token_pieces(docs: DataFrame, tokenizer: Broadcast, id_col: str = "doc_id",
             for low in range(0, batch.num_rows, 1000):
                 part = batch.slice(low, 1000)
                 source, start, ids = [], [], []
-                for i, text in enumerate(part.column(1)):
-                    tokens = encode(text.as_py()) + end
+                for i, tokens in enumerate(encode(part.column(1).to_pylist())):
+                    tokens += end
                     for at in range(0, len(tokens), 4 * capacity):
                         source.append(i)
                         start.append(at // 4)

@@ -6,13 +6,14 @@ import os
 import re
 from functools import lru_cache
 
+import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 # Between a letter and a symbol every word-splitting tokenizer starts a new piece, so a space may
 # stand there; apostrophes may open a contraction and are left alone.
 _SEAM = re.compile(rb"(?<=[a-z])(?=[!-&(-/:-@\[-`{-~])")
-_MOST_WORDS = 500_000
+_MOST_WORDS = 1_000_000
 
 
 class WordEncoder:
@@ -20,7 +21,7 @@ class WordEncoder:
 
     A corpus repeats its words, so the ids of each word are kept (as little-endian unsigned
     32-bit integers) and only new words go through the tokenizer, many per call. The memory is
-    emptied when it holds ``_MOST_WORDS`` words.
+    emptied when it would exceed ``_MOST_WORDS`` words.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -28,11 +29,27 @@ class WordEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.known: dict[bytes, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def _learn(self, words: list[bytes]) -> None:
-        if len(self.known) > _MOST_WORDS:
-            self.known.clear()
+        """Add words: those of letters alone as one text, as each is one piece of it, and the
+        others one by one."""
+        text = [w.decode() for w in words]
+        plain = [i for i, w in enumerate(text) if w.isalpha() and w.lower().isalpha()]
+        ids = np.array(self.tokenizer.encode_batch_fast(
+            [" ".join([text[i] for i in plain])], add_special_tokens=False)[0].ids, "<u4")
+        end = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
+        if len(end) == len(plain):
+            raw = ids.tobytes()
+            self.known.update(zip([words[i] for i in plain],
+                                  [raw[a:b] for a, b in zip([0, *end], end)]))
+            words = [w for w in words if w not in self.known]
         for i in range(0, len(words), 1000):
             part = words[i:i + 1000]
             found = self.tokenizer.encode([w.decode() for w in part], is_pretokenized=True,
@@ -42,15 +59,21 @@ class WordEncoder:
                 ids[word] += token.to_bytes(4, "little")
             self.known.update(zip(part, ids))
 
-    def encode(self, text: bytes) -> bytes:
-        """All token ids of a UTF-8 text, four bytes each."""
-        words = _SEAM.sub(b" ", text.lower()).split()
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            self._learn(list(dict.fromkeys(words)) if len(self.known) > _MOST_WORDS else
-                        [w for w in dict.fromkeys(words) if w not in self.known])
-        return b"".join(map(self.known.__getitem__, words))
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """All token ids of each UTF-8 text, four bytes each."""
+        split = [text.lower().split() for text in texts]
+        asked = set().union(*split)
+        new = asked.difference(self.known)
+        if len(self.known) + len(new) > _MOST_WORDS:
+            self.known.clear()
+            new = asked
+        parts = {word: _SEAM.sub(b" ", word).split() for word in new}
+        if new:
+            self._learn(list(set().union(*parts.values()).difference(self.known)))
+        for word, pieces in parts.items():
+            if len(pieces) > 1:
+                self.known[word] = b"".join(map(self.known.__getitem__, pieces))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=2)
