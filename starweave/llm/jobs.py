@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import cascade, host_paths, packing, phrase_index, repeats, simhash, warc
+from . import cascade, host_paths, packing, phrase_index, repeats, segments, simhash, warc
 from .columns import row_key
 from .tokens import share_tokenizer
 
@@ -48,6 +48,19 @@ def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"))
 
 
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, the probability that it is toxic. A fifth of the documents, by a checksum of
+    their ids, is held out: their labels are never learnt from."""
+    docs, labels = _read(spark, base_dir, "documents"), _read(spark, base_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = segments.fit(docs, labels.where(~held_out))
+    return segments.find_toxic(docs, model, F.col("doc_id")).select(
+        F.col("key").alias("doc_id"),
+        F.coalesce(F.crc32(F.col("key").cast("string").cast("binary")) % 5 == 0,
+                   F.lit(False)).alias("held_out"),
+        "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
+
+
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document, the measures its quality is judged by, and whether it is kept."""
     return cascade.judge(_read(spark, base_dir, "documents")).select(
