@@ -175,8 +175,8 @@ def _shards(fps: DataFrame, radius: int, shard_rows: int) -> DataFrame:
         F.ceil(F.count(F.lit(1)) * 2 / shard_rows).alias("parts")), "rings")
     placed = ringed.join(rings, ["home", "ring"]).select(
         "home", "fp", "ring", F.pmod(F.xxhash64("fp"), "parts").alias("part"))
-    parts = rings.select("home", "ring", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-                         .cast("bigint").alias("part"))
+    parts = rings.select("home", "ring", F.explode(
+        F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"))
     other = parts.select("home", F.col("ring").alias("ring2"), F.col("part").alias("part2"))
     near = parts.join(other, "home").where(
         (F.struct("ring", "part") <= F.struct("ring2", "part2"))
