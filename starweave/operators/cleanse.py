@@ -15,6 +15,7 @@ from ..functions.temporal import ntz_literal, round_to_second
 from ..functions.text import category_title, phone_format, state_upper, status_lower
 from ..schemas import (DIM_CUSTOMERS_SPEC, DIM_PRODUCTS_SPEC, FACT_ORDERS_SPEC, MARGIN_LIMIT,
                        TargetSpec)
+from ..session import store
 
 REASONS = "_reasons"
 
@@ -70,19 +71,20 @@ def prepare_orders(batch: DataFrame, customer_keys: DataFrame | None,
     """Cleanse orders and check both foreign keys against the given dimension keys.
 
     A NULL key passes; a key absent from its dimension is rejected. The dimensions are read for
-    their key column only. ``carry`` columns of the batch are kept alongside.
+    their key column only, and the distinct keys are written out before the join: an aggregation
+    right below it would keep the orders of a frequent customer in one task. ``carry`` columns of the batch are kept alongside.
     """
     spec = FACT_ORDERS_SPEC
     out = cleanse_orders(batch)
     checks = [F.when(F.col("total_amount").isNull(), F.lit("null_total_amount")),
               *too_long_checks(spec)]
     if customer_keys is not None:
-        known = customer_keys.select("customer_id").distinct().withColumn("_known_c", F.lit(True))
+        known = store(customer_keys.select("customer_id").distinct(), "customer-keys").withColumn("_known_c", F.lit(True))
         out = out.join(known, "customer_id", "left")
         checks.append(F.when(F.col("customer_id").isNotNull() & F.col("_known_c").isNull(),
                              F.lit("unknown_customer")))
     if product_keys is not None:
-        known = product_keys.select("product_id").distinct().withColumn("_known_p", F.lit(True))
+        known = store(product_keys.select("product_id").distinct(), "product-keys").withColumn("_known_p", F.lit(True))
         out = out.join(known, "product_id", "left")
         checks.append(F.when(F.col("product_id").isNotNull() & F.col("_known_p").isNull(),
                              F.lit("unknown_product")))

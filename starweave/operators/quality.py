@@ -3,7 +3,6 @@ duplicate customers."""
 
 from __future__ import annotations
 
-import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,10 +10,10 @@ from pyspark.sql import functions as F
 
 from ..functions.temporal import change_window_start, ntz_literal, round_to_second
 from ..functions.text import normalize_email, phone_digits, phone_format, state_upper, strip_blanks
+from ..session import store
+from .components import connected_components
 from .extract import incremental_filter
 
-log = logging.getLogger(__name__)
-
 
 def stale_supplier_names(products: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Stored products whose supplier name differs from the supplier's current name."""
@@ -100,40 +99,22 @@ def customer_links(customers: DataFrame) -> DataFrame:
     return by_email.unionByName(by_phone).distinct()
 
 
-def connected_groups(nodes: DataFrame, links: DataFrame, node: str = "customer_id",
-                     max_iterations: int = 64) -> DataFrame:
+def connected_groups(nodes: DataFrame, links: DataFrame, node: str = "customer_id") -> DataFrame:
     """Connected components of nodes sharing a hub, labelled by their smallest node id.
 
-    Each round sends the smallest label of every hub to its nodes (two aggregations with
-    map-side minimum, so a hub shared by a third of all nodes is combined before its shuffle),
-    then lets each node jump to its label's label. Rounds repeat until no label changes; each
-    round's labels are checkpointed to the shared checkpoint folder to keep the plan short.
+    Every node is linked to the smallest node of each of its hubs. These smallest nodes are written
+    out before they are joined, so a hub shared by a third of all nodes can be split between tasks.
     """
-    labels = nodes.select(node, F.col(node).alias("group_id")).distinct()
-    for i in range(max_iterations):
-        hub_min = (links.join(labels, node)
-                   .groupBy("hub").agg(F.min("group_id").alias("hub_label")))
-        best = (links.join(hub_min, "hub")
-                .groupBy(node).agg(F.min("hub_label").alias("cand")))
-        stepped = labels.join(best, node, "left").select(
-            node, F.least("group_id", F.coalesce("cand", "group_id")).alias("group_id"),
-            F.col("group_id").alias("old"))
-        parents = stepped.select(F.col(node).alias("_p"), F.col("group_id").alias("_pg"))
-        jumped = stepped.join(parents, F.col("group_id") == F.col("_p"), "left").select(
-            node, F.least("group_id", F.coalesce("_pg", "group_id")).alias("group_id"), "old")
-        jumped = jumped.checkpoint(eager=True)
-        changed = jumped.where(F.col("group_id") != F.col("old")).count()
-        labels = jumped.select(node, "group_id")
-        log.info("grouping round %d: %d labels changed", i + 1, changed)
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"grouping did not converge in {max_iterations} rounds")
-
-
-def duplicate_groups(customers: DataFrame, max_iterations: int = 64) -> DataFrame:
+    firsts = store(links.groupBy("hub").agg(F.min(node).alias("first")), "hub-firsts")
+    groups = connected_components(links.join(firsts, "hub"), node, "first")
+    return nodes.select(node).distinct().join(
+        groups.withColumnRenamed("node", node), node, "left").select(
+        node, F.coalesce("component", node).alias("group_id"))
+
+
+def duplicate_groups(customers: DataFrame) -> DataFrame:
     """Customers linked transitively through a shared normalised e-mail or ten-digit phone."""
-    return connected_groups(customers.select("customer_id"), customer_links(customers),
-                            "customer_id", max_iterations)
+    return connected_groups(customers.select("customer_id"), customer_links(customers))
 
 
 COMPARED_COLUMNS = ("first_name", "last_name", "email", "phone", "address", "city", "state",

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import normalize_status
+from ..session import store
 
 log = logging.getLogger(__name__)
 
@@ -34,8 +35,9 @@ CATEGORICAL = ("state", "category")
 
 def order_features(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """One row per order with its model inputs and normalised status."""
-    per_customer = (fact.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
-                    .agg(F.count(F.lit(1)).alias("customer_orders")))
+    # Written out before the join, so that the orders of a frequent customer can be split.
+    per_customer = store(fact.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
+                         .agg(F.count(F.lit(1)).alias("customer_orders")), "customer-orders")
     cust = customers.select("customer_id", F.upper(F.trim("state")).alias("state"))
     prod = products.select("product_id", F.lower(F.trim("category")).alias("category"),
                            F.col("price").cast("double").alias("price_d"),

@@ -6,17 +6,20 @@ new table versions go to the shared work folder, never into the input folder.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numeric import margin_to_decimal, profit_margin
+from ..functions.temporal import ntz_literal
 from ..operators.cleanse import quarantine_rows, REASONS
 from ..operators.extract import extract_customers, extract_orders, extract_products
 from ..operators.upsert import affected_rows, upsert
 from ..operators.validate import type_bounds_check as bounds_check
 from ..schemas import DIM_CUSTOMERS_SPEC, DIM_PRODUCTS_SPEC, FACT_ORDERS_SPEC
+from ..session import store
 from ..sources.files import read_table
 from .loads import (LoadResult, build_version, customer_batch, load_customers, load_orders,
                     load_products, order_batch, product_batch, refresh_warehouse, stage_batch,
@@ -24,6 +27,8 @@ from .loads import (LoadResult, build_version, customer_batch, load_customers, l
 from .params import STANDARD_AS_OF, STANDARD_RUN_TS
 from .workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 REPORT_SCHEMA = ("table_name string, extracted bigint, rejected bigint, inserted bigint, "
                  "updated bigint, affected bigint, rows_after bigint")
 
@@ -97,6 +102,37 @@ def full_refresh(spark: SparkSession, base_dir: str, run_ts=STANDARD_RUN_TS) ->
     return ws.table("dim_products")
 
 
+def supplier_name_refresh(spark: SparkSession, base_dir: str,
+                          run_ts=STANDARD_RUN_TS) -> DataFrame:
+    """Give every stored product its supplier's current name, and return the dimension.
+
+    A supplier's change never selects its products for the product load, so their copies of its
+    name go stale. Only key ranges with a renamed supplier are written. Names too long for the
+    column are not taken over; their products are listed in the run folder.
+    """
+    ws = Workspace.open(spark, base_dir, tables=("dim_products",))
+    wh, spec = ws.warehouse, DIM_PRODUCTS_SPEC
+    names = ws.source("src_suppliers").select("supplier_id", F.col("supplier_name").alias("_name"),
+                                              F.lit(True).alias("_known"))
+    fits = F.coalesce(F.length("_name") <= spec.max_lengths["supplier_name"], F.lit(True))
+    stale = F.col("_known").isNotNull() & ~F.col("_name").eqNullSafe(F.col("supplier_name"))
+    joined = ws.table("dim_products").join(names, "supplier_id", "left")
+    too_long = store(joined.where(stale & ~fits).select("product_id", "supplier_id", "_name"),
+                     "supplier-name-quarantine")
+    if held := too_long.count():
+        log.warning("%d products keep their stored supplier name: the new one is too long", held)
+    touched = joined.where(stale & fits).select(wh.key_range(spec).alias("r")).distinct()
+    ranges = sorted(r[0] for r in touched.collect())
+    if ranges:
+        rows = wh.read_ranges(spec, ranges).join(names, "supplier_id", "left")
+        renewed = rows.withColumns({
+            "supplier_name": F.when(stale & fits, F.col("_name")).otherwise(F.col("supplier_name")),
+            spec.stamp: F.when(stale & fits, ntz_literal(run_ts)).otherwise(F.col(spec.stamp))})
+        path, written, _ = wh.write_ranges(spec, renewed, ranges)
+        wh.switch_ranges(spec, path, written)
+    return ws.table("dim_products")
+
+
 def _window_upsert(spark, base_dir, spec, batch: DataFrame, run_ts) -> DataFrame:
     """Upsert ``batch`` as given into a copy of the stored table, rewriting touched ranges."""
     ws = Workspace.open(spark, base_dir, tables=(spec.name,))
@@ -455,3 +491,15 @@ FROM r
 SKIP_EMPTY_BATCH_SQL = (CUSTOMERS_LOAD_SQL
                         .replace("2024-01-29 00:00:00", "2029-12-31 00:00:00")
                         .replace("2024-01-30 18:00:00", "2030-01-01 06:00:00"))
+
+
+SUPPLIER_NAME_REFRESH_SQL = """
+SELECT p.product_id, p.product_name, p.supplier_id,
+       CASE WHEN renamed THEN s.supplier_name ELSE p.supplier_name END AS supplier_name,
+       p.category, p.price, p.cost, p.profit_margin, p.stock_quantity, p.created_at, p.updated_at,
+       CASE WHEN renamed THEN TIMESTAMP '2024-01-30 18:00:00' ELSE p.etl_timestamp END
+         AS etl_timestamp
+FROM wh_dim_products p LEFT JOIN src_suppliers s ON p.supplier_id = s.supplier_id,
+LATERAL (SELECT s.supplier_id IS NOT NULL AND s.supplier_name IS DISTINCT FROM p.supplier_name
+                AND coalesce(length(s.supplier_name), 0) <= 100 AS renamed)
+"""

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import numeric, text
+from ..session import store
 from ..sources.files import read_table
 
+log = logging.getLogger(__name__)
+
 
 def phone_digits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every customer phone reduced to its Unicode decimal digits."""
@@ -132,11 +137,18 @@ SELECT order_id, line_total, line_total = total_amount AS total_matches FROM t
 
 
 def price_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Orders repriced from their product's current price (orders with a known product)."""
+    """Orders repriced from their product's current price (orders with a known product).
+
+    The others are listed with their error in the work root; the log names the folder.
+    """
     from ..operators.pricing import price_orders
-    orders = read_table(spark, base_dir, "src_orders")
-    products = read_table(spark, base_dir, "src_products")
-    return price_orders(orders, products).priced
+    result = price_orders(read_table(spark, base_dir, "src_orders"),
+                          read_table(spark, base_dir, "src_products"))
+    errors = store(result.errors, "unpriced-orders")
+    if unpriced := errors.count():
+        log.warning("%d orders have no product to price them; listed at %s", unpriced,
+                    errors.inputFiles()[0].rpartition("/")[0])
+    return result.priced
 
 
 PRICE_LOOKUP_SQL = """

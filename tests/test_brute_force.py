@@ -99,14 +99,16 @@ def test_duplicate_groups_match_union_find(spark, folder):
     assert got == expected
 
 
-def test_connected_groups_long_chain(spark):
-    n = 300
-    links = spark.createDataFrame([(i, f"h{i // 2}") for i in range(n)] +
-                                  [(i, f"g{(i - 1) // 2}") for i in range(1, n)],
-                                  "customer_id bigint, hub string")
-    nodes = spark.range(n).withColumnRenamed("id", "customer_id")
-    got = {r[0]: r[1] for r in connected_groups(nodes, links).collect()}
-    assert set(got.values()) == {0} and len(got) == n
+def test_connected_groups_long_chain_and_hub(spark):
+    n = 2000
+    order = list(range(1, n))[::-1]
+    chain = list(zip([0, *order], order))
+    links = [(c, f"h{i}") for i, pair in enumerate(chain) for c in pair]
+    links += [(c, "hub") for c in range(n, 3 * n // 2)]
+    nodes = spark.range(3 * n // 2 + 1).withColumnRenamed("id", "customer_id")
+    got = {r[0]: r[1] for r in connected_groups(
+        nodes, spark.createDataFrame(links, "customer_id bigint, hub string")).collect()}
+    assert got == {i: 0 if i < n else n if i < 3 * n // 2 else i for i in range(3 * n // 2 + 1)}
 
 
 def _norm_status(s):
