@@ -6,9 +6,9 @@ stored value, even NULL, when the key was already stored; the load stamp is the
 every batch key, changed or not. ``updated_at`` is not compared, so the last load wins.
 
 Plan shape: the stored table is scanned once in full for the anti-join and once for the key and
-the kept columns only. Neither scan is shuffled when the batch keys are broadcast, which happens
-only when the batch's measured row count is under ``broadcast_rows``; beyond that both sides are
-shuffled on the key and adaptive execution splits skewed partitions.
+the kept columns only. The batch is a written table, so Spark knows its size and broadcasts it only
+below its own byte limit; beyond that both sides are shuffled on the key and adaptive execution
+splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -20,10 +20,6 @@ from pyspark.sql import functions as F
 
 from ..functions.temporal import ntz_literal
 
-# Keys of up to this many batch rows are broadcast to the stored table's scan. At 8 bytes per
-# key plus hash-table overhead that stays well under 100 MB per executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 @dataclass
 class UpsertPlan:
@@ -37,27 +33,19 @@ class UpsertPlan:
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: str, run_ts=None,
-           keep_on_update=("created_at",), stamp: str | None = "etl_timestamp",
-           batch_rows: int | None = None,
-           broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> UpsertPlan:
+           keep_on_update=("created_at",), stamp: str | None = "etl_timestamp") -> UpsertPlan:
     """Plan the upsert of ``batch`` into ``target`` on ``key``.
 
-    ``batch`` holds the target's columns except ``stamp``; its keys must be unique. When
-    ``batch_rows`` (a measured count) is small enough, the batch side of every join is broadcast.
-    The returned observation yields ``inserted`` and ``updated`` once the table is written.
+    ``batch`` holds the target's columns except ``stamp``; its keys must be unique. The
+    returned observation yields ``inserted`` and ``updated`` once the table is written.
     """
-    small = batch_rows is not None and batch_rows <= broadcast_rows
-
-    def side(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
     columns = target.columns
     keys = batch.select(key)
-    kept = target.join(side(keys), key, "left_anti")
-    stored = (target.join(side(keys), key, "left_semi")
+    kept = target.join(keys, key, "left_anti")
+    stored = (target.join(keys, key, "left_semi")
               .select(key, *[F.col(c).alias(f"_stored_{c}") for c in keep_on_update],
                       F.lit(True).alias("_stored")))
-    incoming = batch.join(side(stored), key, "left")
+    incoming = batch.join(stored, key, "left")
     values = {}
     for c in columns:
         if c == stamp:

@@ -98,7 +98,7 @@ def full_refresh(spark: SparkSession, base_dir: str, run_ts=STANDARD_RUN_TS) ->
     staged = stage_batch(spark, product_batch(ws, None, None), DIM_PRODUCTS_SPEC, ws.folder,
                          ws.warehouse.key_range(DIM_PRODUCTS_SPEC))
     write_quarantine(spark, staged, ws.folder)
-    switch(ws, build_version(ws, staged, run_ts, replace_all=True))
+    switch(ws, [build_version(ws, staged, run_ts, replace_all=True)])
     return ws.table("dim_products")
 
 
@@ -134,7 +134,7 @@ def supplier_name_refresh(spark: SparkSession, base_dir: str,
 
 
 def _window_upsert(spark, base_dir, spec, batch: DataFrame, run_ts) -> DataFrame:
-    """Upsert ``batch`` as given into a copy of the stored table, rewriting touched ranges."""
+    """Upsert ``batch`` as given into the stored table, rewriting touched ranges."""
     ws = Workspace.open(spark, base_dir, tables=(spec.name,))
     wh = ws.warehouse
     batch = batch.select(*spec.batch_columns)

@@ -161,7 +161,7 @@ def build_version(ws: Workspace, staged: StagedBatch, run_ts,
         obs = None
         target = spark.createDataFrame([], spec.schema)
     plan = upsert(target, batch, spec.key, run_ts, keep_on_update=spec.keep_on_update,
-                  stamp=spec.stamp, batch_rows=staged.accepted_rows)
+                  stamp=spec.stamp)
     path, written, rows = wh.write_ranges(spec, plan.table, ranges)
     counts = plan.counts()
     touched_before = int(obs.get.get("rows") or 0) if obs is not None else 0
@@ -173,14 +173,24 @@ def build_version(ws: Workspace, staged: StagedBatch, run_ts,
     return result
 
 
-def switch(ws: Workspace, result: LoadResult) -> None:
-    """Point the table's touched key ranges at the new version; no version, no change."""
-    if result.version_path is None:
-        return
-    spec = {s.name: s for s in (DIM_CUSTOMERS_SPEC, DIM_PRODUCTS_SPEC, FACT_ORDERS_SPEC)}
-    ws.warehouse.switch_ranges(spec[result.table_name], result.version_path,
-                               result.written_ranges, drop_others=result.replace_all)
-    ws.warehouse.set_row_count(result.table_name, result.rows_after)
+def switch(ws: Workspace, results: list[LoadResult]) -> None:
+    """Point each table at its new version; no version, no change.
+
+    If one table cannot be switched, those before it go back to what they were.
+    """
+    specs = {s.name: s for s in (DIM_CUSTOMERS_SPEC, DIM_PRODUCTS_SPEC, FACT_ORDERS_SPEC)}
+    new = [r for r in results if r.version_path is not None]
+    undo = []
+    try:
+        for r in new:
+            undo.append(ws.warehouse.switch_ranges(specs[r.table_name], r.version_path,
+                                                   r.written_ranges, drop_others=r.replace_all))
+    except Exception:
+        for back in reversed(undo):
+            back()
+        raise
+    for r in new:
+        ws.warehouse.set_row_count(r.table_name, r.rows_after)
 
 
 def _check(staged: StagedBatch, on_error: str) -> None:
@@ -201,7 +211,7 @@ def run_load(ws: Workspace, prepared: DataFrame, spec: TargetSpec, run_ts,
     result = build_version(ws, staged, run_ts)
     result.quarantine_path = quarantine
     result.clamped_path = clamped
-    switch(ws, result)
+    switch(ws, [result])
     _report(result)
     return result
 
@@ -242,8 +252,8 @@ def refresh_warehouse(ws: Workspace, as_of, run_ts, on_error: str = "quarantine"
                       lookback_days: int | None = 1) -> list[LoadResult]:
     """One run of the whole star: both dimensions, then the fact against the new dimensions.
 
-    All three new versions are written before any table is switched, so a failure anywhere
-    leaves every table readable and unchanged.
+    All three new versions are written before any table is switched, and a failed switch is taken
+    back, so a failure anywhere leaves every table readable and unchanged.
     """
     spark = ws.spark
     wh = ws.warehouse
@@ -273,7 +283,7 @@ def refresh_warehouse(ws: Workspace, as_of, run_ts, on_error: str = "quarantine"
     for staged, res in zip((staged_c, staged_p, staged_o), results):
         res.quarantine_path = write_quarantine(spark, staged, ws.folder)
     res_o.clamped_path = write_clamped(spark, staged_o)
+    switch(ws, results)
     for res in results:
-        switch(ws, res)
         _report(res)
     return results

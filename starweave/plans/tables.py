@@ -1,16 +1,20 @@
 """Warehouse tables in the Spark catalog, changed by writing new folders and repointing.
 
 Parquet tables have no MERGE, and overwriting a folder that the same plan reads destroys it.
-So new content is always written to a fresh folder first and only then does the catalog point at
-it (``ALTER TABLE ... SET LOCATION``). Until that catalog update readers see the old content,
-after it the new one, and a failed write leaves the old one in place. One writer per table is
-assumed, as with any scheduled load.
-
-Dimension and fact tables are partitioned by ``key_range = key div range_width``. A load reads
-and rewrites only the key ranges its batch touches and repoints just those partitions, so the
-cost of a six-hourly load follows the size of the change, not the size of the table. Each
+So new content is always written to a fresh folder first, and only then does the catalog point at
+it. A failed write leaves the old content in place. One writer per table is assumed, as with any
+scheduled load.
+
+Each table name is a view over a stored table. Replacing a whole table registers the new folder as
+a new stored table and repoints the view in one catalog call, together with the table's properties,
+so readers see all of the old content or all of the new. A stored folder can be adopted as it is:
+nothing is copied until a load has rows to write.
+
+Dimension and fact tables written here are partitioned by ``key_range = key div range_width``. A
+load reads and rewrites only the key ranges its batch touches and repoints just those partitions,
+so the cost of a six-hourly load follows the size of the change, not the size of the table. Each
 partition switches atomically; during a multi-partition switch a reader may see some ranges
-already new, but never a missing or half-written range.
+already new, but never a missing or half-written range. A switch that fails is taken back.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from __future__ import annotations
 import logging
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +35,7 @@ log = logging.getLogger(__name__)
 
 RANGE = "key_range"
 ROW_COUNT = "starweave.rows"
+STORED = "starweave.stored"  # the stored tables that a view reads, comma-separated
 
 
 def _ddl(schema: T.StructType) -> str:
@@ -60,10 +66,46 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(name))
 
-    def register(self, name: str, path: str, schema: T.StructType) -> None:
-        """Make an existing, unpartitioned Parquet folder or file the table ``name``."""
-        self.spark.catalog.createTable(self.qualified(name), path=path, source="parquet",
+    def properties(self, name: str) -> dict[str, str]:
+        """What the table remembers about itself; empty if there is no such table."""
+        if not self.exists(name):
+            return {}
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()
+        return {r.key: r.value for r in rows if r.key.startswith(("starweave.", "stream."))}
+
+    def set_properties(self, name: str, values: dict) -> None:
+        pairs = ", ".join(f"'{k}' = '{v}'" for k, v in values.items())
+        self.spark.sql(f"ALTER VIEW {self.qualified(name)} SET TBLPROPERTIES ({pairs})")
+
+    def stored(self, name: str) -> list[str]:
+        """The qualified stored tables behind ``name``."""
+        return [self.qualified(t) for t in self.properties(name)[STORED].split(",")]
+
+    def _point(self, name: str, properties: dict) -> None:
+        """Make ``name`` read its stored tables, and set all its properties, in one call."""
+        pairs = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
+        rows = " UNION ALL ".join(f"SELECT * FROM {self.qualified(t)}"
+                                  for t in properties[STORED].split(","))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} "
+                       f"TBLPROPERTIES ({pairs}) AS {rows}")
+
+    def _repoint(self, name: str, properties: dict) -> Callable[[], None]:
+        """:meth:`_point`, returning how to take it back."""
+        before = self.properties(name)
+        self._point(name, properties)
+        if before:
+            return lambda: self._point(name, before)
+        return lambda: self.spark.sql(f"DROP VIEW {self.qualified(name)}")
+
+    def _new_table(self, name: str, path: str, schema: T.StructType) -> str:
+        table = f"{name}_{uuid.uuid4().hex[:12]}"
+        self.spark.catalog.createTable(self.qualified(table), path=path, source="parquet",
                                        schema=schema)
+        return table
+
+    def adopt(self, name: str, path: str, schema: T.StructType) -> None:
+        """Make an existing, unpartitioned Parquet folder or file the table ``name``, in place."""
+        self._point(name, {STORED: self._new_table(name, path, schema)})
 
     def read(self, name: str) -> DataFrame:
         table = self.spark.table(self.qualified(name))
@@ -74,23 +116,32 @@ class Warehouse:
 
     # -- unpartitioned tables ------------------------------------------------------------------
 
-    def replace(self, name: str, df: DataFrame, schema: T.StructType | None = None) -> str:
-        """Write ``df`` as the new content of the unpartitioned table ``name`` and switch."""
+    def replace(self, name: str, df: DataFrame, schema: T.StructType | None = None,
+                properties: dict | None = None) -> str:
+        """Write ``df`` as the new content of the unpartitioned table ``name`` and switch to it and
+        to ``properties`` in one step."""
         path = self.new_version_path(name)
         df.write.mode("errorifexists").parquet(path)
-        if self.exists(name):
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
-            self.spark.catalog.refreshTable(self.qualified(name))
-        else:
-            self.register(name, path, schema or df.schema)
+        table = self._new_table(name, path, schema or df.schema)
+        self._point(name, {**(properties or {}), STORED: table})
         log.info("table %s now at %s", self.qualified(name), path)
         return path
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Add rows to ``name`` without rewriting the stored files."""
-        table = self.read(name)
-        df.select(*table.columns).write.insertInto(self.qualified(name))
-        self.spark.catalog.refreshTable(self.qualified(name))
+        """Add rows to the unpartitioned table ``name``.
+
+        They go to a folder of their own beside the stored files, which are not written again.
+        """
+        columns = self.read(name).schema
+        first, *added = self.properties(name)[STORED].split(",")
+        rows = df.select(*columns.names)
+        if added:
+            rows.write.insertInto(self.qualified(added[0]))
+            self.spark.catalog.refreshTable(self.qualified(added[0]))
+            return
+        path = self.new_version_path(name)
+        rows.write.mode("errorifexists").parquet(path)
+        self._point(name, {STORED: f"{first},{self._new_table(name, path, columns)}"})
 
     # -- key-range partitioned tables ----------------------------------------------------------
 
@@ -101,14 +152,20 @@ class Warehouse:
         key = F.col(spec.key) if key is None else key
         return F.floor(key / F.lit(self.width(spec))).cast("bigint")
 
+    def is_ranged(self, name: str) -> bool:
+        """Whether the table is partitioned by key range yet; adopted ones are not."""
+        return self.exists(name) and RANGE in self.spark.table(self.qualified(name)).columns
+
     def write_ranges(self, spec: TargetSpec, df: DataFrame,
                      ranges: list[int] | None = None) -> tuple[str, list[int], int]:
         """Write ``df`` partitioned by key range to a new folder.
 
         Returns the folder, the ranges written and the row count (observed while writing).
         ``ranges`` are the ranges the rows are known to fall in; without them they are
-        collected during the write.
+        collected during the write, as they are for the first write of an adopted table.
         """
+        if self.exists(spec.name) and not self.is_ranged(spec.name):
+            ranges = None
         path = self.new_version_path(spec.name)
         obs = Observation()
         ranged = df.select(*spec.columns).withColumn(RANGE, self.key_range(spec))
@@ -129,38 +186,65 @@ class Warehouse:
         return path, sorted(int(r) for r in ranges), rows
 
     def ranges(self, name: str) -> list[int]:
-        rows = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.stored(name)[0]}").collect()
         return sorted(int(r[0].split("=", 1)[1]) for r in rows)
 
+    def range_location(self, name: str, key_range: int) -> str:
+        """The folder that holds one key range of the table."""
+        rows = self.spark.sql(f"DESCRIBE FORMATTED {self.stored(name)[0]} "
+                              f"PARTITION ({RANGE}={key_range})").collect()
+        return next(r.data_type for r in rows if r.col_name == "Location")
+
     def switch_ranges(self, spec: TargetSpec, path: str, written: list[int],
-                      drop_others: bool = False) -> None:
-        """Point the table's partitions ``written`` at their new folders under ``path``.
+                      drop_others: bool = False) -> Callable[[], None]:
+        """Point the table at the key ranges ``written`` under ``path``; returns how to undo that.
 
-        Creates the table at ``path`` if it does not exist yet. With ``drop_others`` every
-        partition not written is dropped afterwards (a full replacement).
+        With ``drop_others``, or if the table is new or not partitioned by key range yet, what was
+        written is the whole table from then on, in one step. Otherwise the other ranges stay. If
+        a catalog call fails, those before it are taken back.
         """
-        q = self.qualified(spec.name)
-        if not self.exists(spec.name):
+        if drop_others or not self.is_ranged(spec.name):
+            table = f"{spec.name}_{uuid.uuid4().hex[:12]}"
             schema = T.StructType(spec.schema.fields + [T.StructField(RANGE, T.LongType())])
-            self.spark.sql(f"CREATE TABLE {q} ({_ddl(schema)}) USING parquet "
+            self.spark.sql(f"CREATE TABLE {self.qualified(table)} ({_ddl(schema)}) USING parquet "
                            f"PARTITIONED BY ({RANGE}) LOCATION '{path}'")
-            self.spark.sql(f"ALTER TABLE {q} RECOVER PARTITIONS")
-            return
-        stored = set(self.ranges(spec.name))
-        for r in written:
-            where = f"{path}/{RANGE}={r}"
-            if r in stored:
-                self.spark.sql(f"ALTER TABLE {q} PARTITION ({RANGE}={r}) SET LOCATION '{where}'")
-            else:
-                self.spark.sql(f"ALTER TABLE {q} ADD PARTITION ({RANGE}={r}) LOCATION '{where}'")
-        if drop_others:
-            for r in sorted(stored - set(written)):
-                self.spark.sql(f"ALTER TABLE {q} DROP PARTITION ({RANGE}={r})")
-        self.spark.catalog.refreshTable(q)
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} RECOVER PARTITIONS")
+            return self._repoint(spec.name, {**self.properties(spec.name), STORED: table})
+        q = self.stored(spec.name)[0]
+        known = set(self.ranges(spec.name))
+        old = {r: self.range_location(spec.name, r) for r in written if r in known}
+        new = [r for r in written if r not in known]
+
+        def locate(key_range: int, where: str) -> None:
+            self.spark.sql(f"ALTER TABLE {q} PARTITION ({RANGE}={key_range}) "
+                           f"SET LOCATION '{where}'")
+
+        def undo() -> None:
+            for r, where in old.items():
+                locate(r, where)
+            if new:
+                self.spark.sql(f"ALTER TABLE {q} DROP IF EXISTS " + ", ".join(
+                    f"PARTITION ({RANGE}={r})" for r in new))
+            self.spark.catalog.refreshTable(q)
+
+        try:
+            if new:
+                self.spark.sql(f"ALTER TABLE {q} ADD " + " ".join(
+                    f"PARTITION ({RANGE}={r}) LOCATION '{path}/{RANGE}={r}'" for r in new))
+            for r in old:
+                locate(r, f"{path}/{RANGE}={r}")
+            self.spark.catalog.refreshTable(q)
+        except Exception:
+            undo()
+            raise
         log.info("table %s: %d key ranges now under %s", q, len(written), path)
+        return undo
 
     def read_ranges(self, spec: TargetSpec, ranges: list[int]) -> DataFrame:
-        """The stored rows of the given key ranges only (partition pruning)."""
+        """The stored rows that a write of the given key ranges replaces: those ranges only
+        (partition pruning), or all rows while the table is not partitioned by key range."""
+        if not self.is_ranged(spec.name):
+            return self.read(spec.name)
         table = self.spark.table(self.qualified(spec.name))
         return table.where(F.col(RANGE).isin(list(ranges))).drop(RANGE)
 
@@ -172,17 +256,16 @@ class Warehouse:
         return rows
 
     def row_count(self, name: str) -> int:
-        """Rows of a table, kept as a table property by every write (counted if missing)."""
-        for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect():
-            if r.key == ROW_COUNT:
-                return int(r.value)
+        """Rows of a table, kept as a table property by every load (counted if missing)."""
+        known = self.properties(name).get(ROW_COUNT)
+        if known is not None:
+            return int(known)
         rows = self.read(name).count()
         self.set_row_count(name, rows)
         return rows
 
     def set_row_count(self, name: str, rows: int) -> None:
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} "
-                       f"SET TBLPROPERTIES ('{ROW_COUNT}' = '{rows}')")
+        self.set_properties(name, {ROW_COUNT: rows})
 
 
 def create_tables(warehouse: Warehouse, specs, sources: dict | None = None) -> list[str]:

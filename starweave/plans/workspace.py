@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import DIM_CUSTOMERS_SPEC, DIM_PRODUCTS_SPEC, FACT_ORDERS_SPEC
 from ..session import new_run_folder
-from ..sources.files import read_table
+from ..sources.files import read_table, table_path
 from .tables import Warehouse
 
 # Warehouse table name -> (stored table it starts from in a folder of tables, its load spec).
@@ -20,9 +20,9 @@ STORED_TABLES = {
 class Workspace:
     """Source tables read from ``base_dir`` plus a warehouse in the shared work folder.
 
-    With ``start_empty=False`` the warehouse tables start as copies of the stored ``wh_*``
-    tables of ``base_dir``, laid out in key-range partitions; loads never write into
-    ``base_dir``.
+    Without a ``warehouse`` to load into, a new one is made. Tables it lacks start as the stored
+    ``wh_*`` tables of ``base_dir``, read in place, unless ``start_empty`` is set; loads never write
+    into ``base_dir``. A warehouse that is passed again keeps its tables from run to run.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, warehouse: Warehouse, folder: str):
@@ -33,12 +33,14 @@ class Workspace:
 
     @classmethod
     def open(cls, spark: SparkSession, base_dir: str, start_empty: bool = False,
-             tables=tuple(STORED_TABLES), range_widths: dict | None = None) -> "Workspace":
-        warehouse = Warehouse.create(spark, "warehouse", range_widths)
+             tables=tuple(STORED_TABLES), range_widths: dict | None = None,
+             warehouse: Warehouse | None = None) -> "Workspace":
+        warehouse = warehouse or Warehouse.create(spark, "warehouse", range_widths)
         if not start_empty:
             for name in tables:
                 stored, spec = STORED_TABLES[name]
-                warehouse.load_ranged(spec, read_table(spark, base_dir, stored))
+                if not warehouse.exists(name):
+                    warehouse.adopt(name, table_path(base_dir, stored), spec.schema)
         return cls(spark, base_dir, warehouse, new_run_folder(spark, "run"))
 
     def source(self, name: str) -> DataFrame:

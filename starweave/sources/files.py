@@ -25,14 +25,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
     return reader.parquet(table_path(base_dir, name))
 
 
-def scan_files(spark: SparkSession, path: str, schema: T.StructType,
-               max_partition_bytes: str | None = None) -> DataFrame:
+def scan_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet table in parallel file splits with a declared schema.
 
     Spark splits the files into byte ranges of at most ``spark.sql.files.maxPartitionBytes`` and
     reads each exactly once; a split boundary never duplicates or drops a row group.
     """
-    reader = spark.read.schema(schema)
-    if max_partition_bytes:
-        reader = reader.option("maxPartitionBytes", max_partition_bytes)
-    return reader.parquet(path)
+    return spark.read.schema(schema).parquet(path)

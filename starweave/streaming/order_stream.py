@@ -54,14 +54,7 @@ class OrderStreamApplier:
     def last_batch_id(self, table: str | None = None) -> int:
         """Id of the last micro-batch applied to ``table`` (the fact by default), or -1."""
         table = table or self.fact
-        if not self.warehouse.exists(table):
-            return -1
-        props = self.warehouse.spark.sql(
-            f"SHOW TBLPROPERTIES {self.warehouse.qualified(table)}").collect()
-        for r in props:
-            if r.key == LAST_BATCH:
-                return int(r.value)
-        return -1
+        return int(self.warehouse.properties(table).get(LAST_BATCH, -1))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.last_batch_id():
@@ -84,17 +77,16 @@ class OrderStreamApplier:
             log.warning("micro-batch %d has no acceptable rows", batch_id)
             self._mark(self.fact, batch_id)
             return
-        target = self.warehouse.read(self.fact)
-        # The counts move first and remember the batch they include, so a replay after a
-        # failure between the two switches neither skips nor repeats their update.
-        if self.counts and self.last_batch_id(self.counts) < batch_id:
-            self.warehouse.replace(self.counts, self._counts_after(target, final))
-            self._mark(self.counts, batch_id)
         wh, spec = self.warehouse, FACT_ORDERS_SPEC
         ranges = sorted(r[0] for r in final.select(wh.key_range(spec).alias("r")).distinct()
                         .collect())
-        plan = upsert(wh.read_ranges(spec, ranges), final, "order_id", None,
-                      stamp="etl_timestamp", batch_rows=rows)
+        target = wh.read_ranges(spec, ranges)
+        # The counts move first, in one step with the id of the batch they include, so a replay
+        # after a failure neither skips nor repeats their update.
+        if self.counts and self.last_batch_id(self.counts) < batch_id:
+            wh.replace(self.counts, self._counts_after(target, final),
+                       properties={LAST_BATCH: batch_id})
+        plan = upsert(target, final, "order_id", None, stamp="etl_timestamp")
         path, written, _ = wh.write_ranges(spec, plan.table, ranges)
         wh.switch_ranges(spec, path, written)
         self._mark(self.fact, batch_id)
@@ -117,15 +109,14 @@ class OrderStreamApplier:
          .parquet(f"{self.quarantine_path}/batch_id={batch_id}"))
 
     def _mark(self, table: str, batch_id: int) -> None:
-        self.warehouse.spark.sql(
-            f"ALTER TABLE {self.warehouse.qualified(table)} "
-            f"SET TBLPROPERTIES ('{LAST_BATCH}' = '{batch_id}')")
+        self.warehouse.set_properties(table, {LAST_BATCH: batch_id})
 
     def _counts_after(self, target: DataFrame, final: DataFrame) -> DataFrame:
         """Status counts after the upsert, from the stored counts and this batch's changes:
-        -1 for the stored status of every updated key, +1 for every new status."""
+        -1 for the stored status of every updated key, +1 for every new status. ``target`` holds
+        at least the stored rows of the changed keys."""
         current = (self.warehouse.read(self.counts) if self.warehouse.exists(self.counts)
-                   else status_counts(target))
+                   else status_counts(self.warehouse.read(self.fact)))
         before = (target.join(final.select("order_id"), "order_id", "left_semi")
                   .select("status", F.lit(-1).alias("d")))
         after = final.select("status", F.lit(1).alias("d"))

@@ -8,7 +8,8 @@ import pytest
 from starweave.plans import load_jobs
 from starweave.plans.loads import BatchRejected, load_customers, refresh_warehouse
 from starweave.plans.workspace import Workspace
-from starweave.schemas import DIM_CUSTOMERS, DIM_CUSTOMERS_SPEC, SOURCE_SCHEMAS
+from starweave.schemas import (DIM_CUSTOMERS, DIM_CUSTOMERS_SPEC, DIM_PRODUCTS_SPEC,
+                               FACT_ORDERS_SPEC, SOURCE_SCHEMAS)
 
 W = dt.datetime(2024, 1, 29, 6)
 OLD = dt.datetime(2024, 1, 10)
@@ -114,19 +115,61 @@ def test_load_rewrites_only_touched_ranges(spark, folder):
                         range_widths={"dim_customers": 2})
     ws.warehouse.load_ranged(DIM_CUSTOMERS_SPEC, spark.createDataFrame(
         DIM_C + [(9,) + DIM_C[0][1:]], DIM_CUSTOMERS))
-    q = ws.warehouse.qualified("dim_customers")
-
-    def locations():
-        rows = spark.sql(f"SHOW TABLE EXTENDED IN {ws.warehouse.database} "
-                         f"LIKE 'dim_customers' PARTITION (key_range=4)").collect()
-        return rows[0]["information"]
-
-    untouched = locations()
+    location = lambda: ws.warehouse.range_location("dim_customers", 4)
+    untouched = location()
     result = load_customers(ws, "2024-01-30", "2024-01-30 18:00:00")
-    assert locations() == untouched  # keys 1 and 4 changed; key 9's range was not rewritten
+    assert location() == untouched  # keys 1 and 4 changed; key 9's range was not rewritten
     assert sorted(ws.warehouse.ranges("dim_customers")) == [0, 2, 4]
     assert result.rows_after == ws.table("dim_customers").count() == 3
-    assert spark.table(q).where("key_range = 4").count() == 1
+
+
+def _files(df):
+    return sorted(df.inputFiles())
+
+
+def test_empty_batch_and_append_write_no_stored_row_again(spark, folder):
+    ws = Workspace.open(spark, folder, tables=("dim_customers",))
+    stored = _files(spark.read.parquet(f"{folder}/wh_dim_customers.parquet"))
+    load_customers(ws, "2030-01-01", "2030-01-01 06:00:00")
+    assert _files(ws.table("dim_customers")) == stored
+    for n in (2, 3):
+        ws.warehouse.append("dim_customers", spark.createDataFrame(
+            [(n,) + DIM_C[0][1:]], DIM_CUSTOMERS))
+        assert set(stored) < set(_files(ws.table("dim_customers")))
+    assert sorted(r.customer_id for r in ws.table("dim_customers").collect()) == [1, 2, 3]
+
+
+def test_next_run_loads_into_the_same_warehouse(spark, folder):
+    first = Workspace.open(spark, folder)
+    refresh_warehouse(first, "2024-01-30", "2024-01-30 18:00:00")
+    loaded = sorted(first.table("dim_customers").collect())
+    again = Workspace.open(spark, folder, warehouse=first.warehouse)
+    assert sorted(again.table("dim_customers").collect()) == loaded
+    assert [r.inserted for r in refresh_warehouse(again, "2024-01-30", "2024-01-31 00:00:00")] \
+        == [0, 0, 0]
+
+
+@pytest.mark.parametrize("failing", ["ADD PARTITION", "SET LOCATION"])
+def test_failed_switch_is_taken_back(spark, folder, monkeypatch, failing):
+    names = ("dim_customers", "dim_products", "fact_orders")
+    ws = Workspace.open(spark, folder, range_widths=dict.fromkeys(names, 1))
+    for name, spec in zip(names, (DIM_CUSTOMERS_SPEC, DIM_PRODUCTS_SPEC, FACT_ORDERS_SPEC)):
+        ws.warehouse.load_ranged(spec, ws.table(name))
+    if failing == "SET LOCATION":  # the second run finds all its key ranges stored
+        refresh_warehouse(ws, "2024-01-30", "2024-01-30 18:00:00")
+    before = {n: sorted(ws.table(n).collect()) for n in names}
+    real, failed = type(spark).sql, []
+
+    def sql(session, text, *args, **kw):
+        if "fact_orders" in text and failing in text and not failed:
+            failed.append(text)
+            raise RuntimeError("catalog is away")
+        return real(session, text, *args, **kw)
+
+    monkeypatch.setattr(type(spark), "sql", sql)
+    with pytest.raises(RuntimeError, match="catalog is away"):
+        refresh_warehouse(ws, "2024-01-30", "2024-01-31 00:00:00")
+    assert {n: sorted(ws.table(n).collect()) for n in names} == before
 
 
 def test_orders_load_lists_clamped_totals(spark, folder):

@@ -7,6 +7,7 @@ from starweave.operators.upsert import upsert
 from starweave.plans import extract_jobs, load_jobs, report_jobs
 from starweave.plans.loads import customer_batch
 from starweave.plans.workspace import Workspace
+from starweave.session import store
 
 
 def _plan(df) -> str:
@@ -38,9 +39,8 @@ def test_load_plan_is_native(spark, data_root):
 
 def test_small_batch_is_broadcast(spark, data_root):
     target = spark.read.parquet(f"{data_root}/sf0.01/wh_dim_customers.parquet")
-    batch = target.limit(10).drop("etl_timestamp")
-    small = _plan(upsert(target, batch, "customer_id", "2024-01-30 18:00:00",
-                         batch_rows=10).table)
+    batch = store(target.limit(10).drop("etl_timestamp"), "batch")
+    small = _plan(upsert(target, batch, "customer_id", "2024-01-30 18:00:00").table)
     assert "BroadcastHashJoin" in small and "LeftAnti" in small
 
 
@@ -48,6 +48,7 @@ def test_load_reads_only_touched_ranges(spark, data_root):
     from starweave.schemas import FACT_ORDERS_SPEC
     ws = Workspace.open(spark, f"{data_root}/sf0.001", tables=("fact_orders",),
                         range_widths={"fact_orders": 100})
+    ws.warehouse.load_ranged(FACT_ORDERS_SPEC, ws.table("fact_orders"))
     plan = _plan(ws.warehouse.read_ranges(FACT_ORDERS_SPEC, [3, 5]))
     assert "PartitionFilters: [key_range" in plan and "IN (3,5)]" in plan
     assert "key_range=3" in plan  # the catalog hands the scan only the two partitions

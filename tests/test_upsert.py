@@ -20,18 +20,23 @@ EXPECTED = {1: ("A", T1, T1, T1), 2: ("B", T1, T3, R), 3: (None, None, T3, R),
             4: ("B", T1, T2, R), 5: ("A", T1, T1, R), 6: ("B", T2, T2, R)}
 
 
-def _run(spark, target, batch, rows=None):
-    plan = upsert(target, batch, "k", R, batch_rows=rows)
+def _run(spark, target, batch):
+    plan = upsert(target, batch, "k", R)
     return plan, {r["k"]: tuple(r)[1:] for r in plan.table.collect()}
 
 
 def test_upsert_cases(spark):
     target = spark.createDataFrame(TARGET_ROWS, SCHEMA)
     batch = spark.createDataFrame(BATCH_ROWS, BATCH)
-    for rows in (None, 5):  # shuffled and broadcast plans
-        plan, got = _run(spark, target, batch, rows)
-        assert got == EXPECTED
-        assert plan.counts() == {"inserted": 1, "updated": 4, "affected": 9}
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for most in ("-1", "10m"):  # shuffled and broadcast plans
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+            plan, got = _run(spark, target, batch)
+            assert got == EXPECTED
+            assert plan.counts() == {"inserted": 1, "updated": 4, "affected": 9}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
 def test_upsert_twice_equals_once(spark):
