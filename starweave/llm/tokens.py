@@ -61,7 +61,9 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """All token ids of each UTF-8 text, four bytes each."""
-        split = [text.lower().split() for text in texts]
+        # Letters with combining marks (0xCC leads most of them) must be composed before they are
+        # lower-cased: only some small letters have a composed form.
+        split = [(text if b"\xcc" in text else text.lower()).split() for text in texts]
         asked = set().union(*split)
         new = asked.difference(self.known)
         if len(self.known) + len(new) > _MOST_WORDS:

@@ -25,7 +25,7 @@ def _texts() -> list:
     texts = [prose(draw.randint(1, 200)) for _ in range(60)]
     texts += [f"{prose(30)}\n{shared}\n{prose(25)}" for _ in range(5)]
     texts += [long, long, long + " end", "The X of", "the x  OF", "", None, None, " \n\t", "word"]
-    texts += ["same line here\n" * 40, "### $$$ | " * 30, "a b c d e f g h i j " * 12]
+    texts += ["T\u0308o H\u0331 J\u030cI\u0307", "same line here\n" * 40, "### $$$ | " * 30, "a b c d e f g h i j " * 12]
     return [(i, t, "kept") for i, t in enumerate(texts)] + [(None, "no id " * 9, None), (3, texts[3], "kept")]
 
 
