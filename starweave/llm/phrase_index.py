@@ -1,7 +1,7 @@
 """A positional inverted index over training texts, with exact phrase and proximity search.
 
-The index is dealt by documents: each row is a segment that lists, for every term of some
-thousand documents, the positions at which it stands. A search sends a bounded block of test
+The index is dealt by documents: each row is a segment that lists, for every term of its
+documents, the positions at which it stands. A search sends a bounded block of test
 texts to all segments. There it starts from the rarest term of each phrase, and intersects that
 short list with the lists of the phrase's other terms, each shifted by its place in the phrase.
 """
@@ -31,13 +31,15 @@ def split_words(text: bytes) -> list[bytes]:
     return text.translate(_FOLD).split()
 
 
-def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                segment_bytes: int = 8 << 20) -> DataFrame:
     """Store the index of all of ``docs`` and return it, one row per segment.
 
     ``ids`` and ``n_words`` describe the segment's documents in order. Their words are numbered
     through, with one number left out after each document so that no phrase spans two. The
     positions of ``terms[i]`` are entries ``starts[i]`` to ``starts[i + 1]`` of ``positions``
-    (ascending 32-bit integers). NULL texts have no words; repeated rows are indexed each.
+    (ascending 32-bit integers). NULL texts have no words; repeated rows are indexed each. A
+    segment takes about ``segment_bytes`` of text, which bounds the memory of a task.
     """
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), utf8(text_col).alias("text"))
     schema = StructType([
@@ -48,7 +50,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import uuid
 
-        for batch in batches:
+        for batch in (part for whole in batches for part in _segments(whole, segment_bytes)):
             split = [split_words(t.as_py()) for t in batch.column("text")]
             count = np.fromiter(map(len, split), np.int64, len(split))
             number: dict[bytes, int] = {}
@@ -100,9 +102,15 @@ class _Segment:
         return source, self.position[self.start[term[source]] + nth].astype(np.int64)
 
 
-def _pieces(weight: np.ndarray) -> list[np.ndarray]:
-    """Index ranges whose ``weight`` sums to about ``_CHUNK`` at most."""
-    cut = np.flatnonzero(np.diff((np.cumsum(weight) - 1) // _CHUNK)) + 1
+def _segments(batch: pa.RecordBatch, most: int) -> Iterator[pa.RecordBatch]:
+    size = pc.binary_length(batch.column("text")).to_numpy().astype(np.int64) + 1
+    for rows in _pieces(size, most) if len(size) else []:
+        yield batch.slice(rows[0], len(rows))
+
+
+def _pieces(weight: np.ndarray, most: int = _CHUNK) -> list[np.ndarray]:
+    """Index ranges whose ``weight`` sums to about ``most`` at most."""
+    cut = np.flatnonzero(np.diff((np.cumsum(weight) - 1) // most)) + 1
     return np.split(np.arange(len(weight)), cut)
 
 

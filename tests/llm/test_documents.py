@@ -131,7 +131,7 @@ def test_phrases_and_their_coverage(spark, docs, block_bytes):
                     hit.update(range(k, k + len(phrase)))
                     found.add(item)
         expected[i, len(words), len(hit), tuple(sorted(found))] += 1
-    index = phrase_index.build_index(docs)
+    index = phrase_index.build_index(docs, segment_bytes=block_bytes)
     asked = spark.createDataFrame(items, "item_id bigint, text string")
     matches = phrase_index.search(index, asked, window=5, block_bytes=block_bytes)
     rows = phrase_index.coverage(index, matches).collect()
