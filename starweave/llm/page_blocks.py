@@ -30,15 +30,18 @@ BESIDE = frozenset("""ad ads advert advertisement advertising advertorial alert
 LAYOUT = frozenset("has no with without".split())
 CONTENT = frozenset("article body content entry main post story text".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-CONTAINERS = frozenset("article body div main section td".split())
-BLOCKS = CONTAINERS | HEADINGS | frozenset("""address aside blockquote caption center dd details dialog dl
+CONTAINERS = frozenset("article body div main section".split())
+CELLS = frozenset(["td"])  # bound what stands in them, but are parts of a table, not of the page
+BLOCKS = CONTAINERS | CELLS | HEADINGS | frozenset("""address aside blockquote caption center dd details dialog dl
     dt fieldset figcaption figure footer form head header hgroup hr html legend li menu nav ol p pre
     summary table tbody tfoot thead tr ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEAD_ONLY = frozenset("base link meta noscript script style template title".split())
 INLINE = frozenset("a abbr b cite code em i mark q s small span strong sub sup time u".split())
+ARTICLE = 200  # what being marked as the article is worth, in characters of text
+PARAGRAPH = 80  # characters from which a block counts as prose
 LONGEST_PATH = 1000  # characters; elements nested deeper share their ancestor's path
-LIMITS = CONTAINERS | {"table", "li"}
+LIMITS = CONTAINERS | CELLS | {"table", "li"}
 # An element that opens while one of these is open ends it, up to the nearest enclosing limit.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
@@ -74,7 +77,7 @@ def _traits(tag: str, attributes: str) -> Traits:
         "hidden" in values or values.get("aria-hidden") == "true"
         or "display:none" in values.get("style", "").replace(" ", ""),
         tag == "header" or tag in CONTAINERS - {"body"} and any("header" in n for n in own),
-        200 if article else 50 if any(n & CONTENT for n in names) else 0)
+        ARTICLE if article else 50 if any(n & CONTENT for n in names) else 0)
 
 
 class Element(NamedTuple):
@@ -171,7 +174,7 @@ class Page:
                     self._end_block()
                 del self.open[depth:]
                 return
-            if element.tag in CONTAINERS and tag not in BLOCKS:
+            if element.tag in CONTAINERS | CELLS and tag not in BLOCKS:
                 return
 
     def _data(self, data: str) -> None:
@@ -182,21 +185,41 @@ class Page:
                 self.links += len(data)
 
     def scores(self) -> dict[int, int]:
-        """How much each container looks like the article: long text counts for it, link text and
-        stray lines against it, and so do all of them for what encloses it."""
+        """How much each container looks like the article: long text counts for it and link text
+        against it, and so do all of them for what encloses it. Short lines without links, such as
+        the cells of a table, never count against it; a paragraph's worth of them in one container
+        counts like a heading. An article scores above all its parts."""
         total = [0] * len(self.elements)
+        lines = [0] * len(self.elements)
+        inside = [-1 << 62] * len(self.elements)  # the best score within each element
         filled = [False] * len(self.elements)
         for block in self.blocks:
             size = len(block.text)
-            total[block.owner] += (size - 3 * block.links if size >= 80 else
-                                   20 if block.heading and not block.links else -20 - block.links)
+            if size >= PARAGRAPH:
+                total[block.owner] += size - 3 * block.links
+            elif block.links:
+                total[block.owner] -= 20 + block.links
+            elif block.heading:
+                total[block.owner] += 20
+            else:
+                lines[block.owner] += size
             filled[block.owner] = True
-        for i in range(len(total) - 1, 0, -1):
-            parent = self.elements[i].parent
-            total[parent] += total[i]
-            filled[parent] |= filled[i]
-        return {i: total[i] + e.bonus for i, e in enumerate(self.elements)
-                if filled[i] and (not i or e.tag in CONTAINERS)}
+        scores = {}
+        for i in range(len(total) - 1, -1, -1):
+            element = self.elements[i]
+            if filled[i] and (not i or element.tag in CONTAINERS):
+                total[i] += 20 * (lines[i] >= PARAGRAPH)
+                lines[i] = 0
+                scores[i] = total[i] + element.bonus
+                if element.bonus == ARTICLE and element.tag != "main":
+                    scores[i] = max(scores[i], inside[i] + 1)
+                inside[i] = max(inside[i], scores[i])
+            if i:
+                total[element.parent] += total[i]
+                lines[element.parent] += lines[i]
+                inside[element.parent] = max(inside[element.parent], inside[i])
+                filled[element.parent] |= filled[i]
+        return scores
 
     def best(self, path: str | None = None) -> int | None:
         """The best container, or the best of those at ``path``; the innermost of equals."""

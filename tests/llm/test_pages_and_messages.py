@@ -25,6 +25,18 @@ def test_article_without_its_surroundings():
     assert _text(html) == f"A & B\n\n{ARTICLE}more text\n\nUnclosed\n\none\n\ntwo"
 
 
+def test_short_lines_stay_with_their_article():
+    cells = "".join(f"<tr><td>city {i}<td>{i}" for i in range(25))
+    expected = "\n\n".join([ARTICLE.strip(), *[t for i in range(25) for t in (f"city {i}", str(i))]])
+    links = cells.replace("city", "<a href=/c>town</a> city")
+    for tag in ("article", "div"):
+        page = f"<div><a href=/>Home</a></div><{tag}><div><p>{ARTICLE}</div><table>{cells}</table></{tag}>"
+        assert _text(page) == expected
+        assert _text(page.replace("<table>", "<div><table>").replace("</table>", "</table></div>")) == expected
+    assert _text(f"<article><div>{ARTICLE}</div><table>{links}</table></article>") == expected.replace(
+        "city", "town city")
+
+
 def test_broken_pages_have_a_result():
     assert _text("") == "" and _text("plain") == "plain" and _text("<p") == ""
     assert _text("<div>" * 3000 + "deep") == "deep"
