@@ -46,8 +46,8 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
                  out_col: str = "text") -> DataFrame:
     """``pages`` without ``html_col``, with the main text of each page as ``out_col``.
 
-    Text comes from the best container at the winning path of the page's host, or from the page's
-    own best container where it has none there. Character references are decoded, white space in a
+    Text comes from the containers at the winning path of the page's host that hold the article, or
+    from the page's own best container where it has none there. Character references are decoded, white space in a
     block becomes one space, and blocks are joined by two line ends. NULL and textless pages give
     an empty string; pages without a valid URL form one host; repeated pages count as pages.
     """
@@ -63,8 +63,7 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
             texts = []
             for html, path in zip(batch.column("html"), batch.column("path")):
                 page = Page(html.as_py())
-                at = page.best(path.as_py()) if path.is_valid else None
-                text = page.text(at) if at is not None else ""
+                text = page.text_at(path.as_py()) if path.is_valid else ""
                 texts.append(text or page.text(page.best()))
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())],
                                              names=["row", "text"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
@@ -221,11 +222,51 @@ class Page:
                 filled[element.parent] |= filled[i]
         return scores
 
-    def best(self, path: str | None = None) -> int | None:
-        """The best container, or the best of those at ``path``; the innermost of equals."""
-        scores = {i: s for i, s in self.scores().items()
-                  if path is None or self.elements[i].path == path}
-        return max(scores, key=lambda i: (scores[i], i), default=None if path is not None else 0)
+    def best(self) -> int:
+        """The best container, the innermost of equals."""
+        scores = self.scores()
+        return max(scores, key=lambda i: (scores[i], i), default=0)
+
+    def _around(self, inner: Iterable[int]) -> set[int]:
+        """All elements that enclose any of ``inner``."""
+        around = set()
+        for at in inner:
+            while (at := self.elements[at].parent) >= 0 and at not in around:
+                around.add(at)
+        return around
+
+    def text_at(self, path: str) -> str:
+        """The text of an article whose containers have ``path``, or "" where none has.
+
+        Adverts or sections may split an article over several such containers. Those with more
+        links than text, or less marked as content than the best one, are no part of it. Headings
+        and paragraphs right beside a part belong to it too, and so does all that stands between
+        the first and the last of these, but for containers of links."""
+        elements, scores = self.elements, self.scores()
+        found = [i for i in scores if elements[i].path == path]
+        if not found:
+            return ""
+        prose = {i: score - elements[i].bonus for i, score in scores.items()}
+        best = max(found, key=lambda i: (scores[i], i))
+        # Where only its tag tells a container from others, a stray line does not make it a part.
+        least = 0 if "." in path.rpartition(">")[2] else 1
+        parts = {i for i in found
+                 if prose[i] >= least and elements[i].bonus >= elements[best].bonus} | {best}
+        around = self._around([best])
+        parts -= around  # containers nested very deeply share their path
+        around |= self._around(parts)
+        nearest = [0] * len(elements)  # container of each element
+        within, links = [False] * len(elements), [False] * len(elements)
+        for i, element in enumerate(elements):
+            above = max(element.parent, 0)
+            nearest[i] = i if i in scores else nearest[above]
+            within[i] = i in parts or within[above]
+            links[i] = not within[i] and (links[above] or i not in around and prose.get(i, 0) < 0)
+        beside = {nearest[max(elements[i].parent, 0)] for i in parts if i}
+        belongs = [k for k, b in enumerate(self.blocks) if within[b.owner]
+                   or nearest[b.owner] in beside and len(b.text) > 3 * b.links
+                   and (b.heading or len(b.text) >= PARAGRAPH)]
+        return "\n\n".join(b.text for b in self.blocks[belongs[0]:belongs[-1] + 1] if not links[b.owner])
 
     def text(self, container: int) -> str:
         """The container's blocks in page order, two line ends apart."""

@@ -55,6 +55,21 @@ def test_host_outvotes_an_odd_page(spark):
         *[(i, ARTICLE.strip()) for i in range(3)], (3, "News."), (4, ""), (4, "")]
 
 
+def test_article_in_several_containers():
+    part, links = f'<div class="part"><p>{ARTICLE}</p></div>', "<div><a href=/>Buy this now</a></div>"
+    usual = Page(f'<div class="item">{part}</div>{links}')
+    path, one = usual.elements[usual.best()].path, ARTICLE.strip()
+    assert path == ">div.item>div.part" and usual.text_at(path) == one
+    last = '<div class="part">The end.</div>'
+    split = f'<div class="item">{part}{links}<h2>Next</h2>{part}<ul><li>a</ul>{last}</div>{links}'
+    assert Page(split).text_at(path) == f"{one}\n\nNext\n\n{one}\n\na\n\nThe end."
+    loose = f'<div class="item">{part}<p>{ARTICLE}</div><div><p>{ARTICLE}</div>'
+    assert Page(loose).text_at(path) == f"{one}\n\n{one}"
+    assert Page(f'<div class="item">{part}<div class="part"><a href=/>Older</a></div></div>').text_at(path) == one
+    columns = f'<div id="top">Monday</div><div><p>{ARTICLE}</div><div id="low">Since 1990</div>'
+    assert Page(columns).text_at(">div") == one and Page(columns).text_at(">main") == ""
+
+
 def test_archives_round_trip(spark):
     html = ["<p>é</p>" * 50, "", None, "<p>same</p>", "<p>same</p>", "<p>same</p>"]
     html += [f"<html><body><p>page {i} of the archive</p></body></html>" * 9 for i in range(300)]
