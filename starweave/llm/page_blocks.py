@@ -18,8 +18,10 @@ _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)
 _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 
 # Elements whose text is never part of an article.
-DROPPED = frozenset("""aside button canvas dialog footer form iframe input math menu nav noscript object
+DROPPED = frozenset("""aside button canvas dialog footer iframe input math menu nav noscript object
     script select style svg template textarea title""".split())
+# What a form is filled in by, besides the controls above.
+FORM_PARTS = frozenset("datalist label legend".split())
 # Words in class, id or role attributes that mark something beside the article.
 BESIDE = frozenset("""ad ads advert advertisement advertising advertorial alert banner breadcrumb
     breadcrumbs comment commentlist comments consent cookie cookies copyright disclaimer discussion
@@ -105,6 +107,7 @@ class Page:
         self.elements = [Element("", -1, "", False)]
         self.blocks: list[Block] = []
         self.open = [0]
+        self.forms = 0
         self.inside: list[str] = []
         self.links = 0
         at = 0
@@ -122,6 +125,8 @@ class Page:
                     at = end.start() if end else len(html)
         self._data(html[at:])
         self._end_block()
+        if self.forms:
+            self._drop_forms()
 
     def _end_block(self) -> None:
         if self.inside:
@@ -159,8 +164,11 @@ class Page:
         own = _traits(tag, attributes)
         header = above.header or own.header
         title = tag in HEADINGS and "article" in above.path  # an article's header keeps its title
-        dropped = (above.dropped and not (title and above.header) or tag in DROPPED or own.beside
-                   or own.hidden or header and not title and tag not in INLINE)
+        self.forms += tag == "form"
+        in_form = tag in FORM_PARTS and self.forms and any(
+            self.elements[i].tag == "form" for i in self.open)
+        dropped = (above.dropped and not (title and above.header) or tag in DROPPED or in_form
+                   or own.beside or own.hidden or header and not title and tag not in INLINE)
         longer = tag in CONTAINERS and tag != "body" and len(above.path) < LONGEST_PATH
         path = f"{above.path}>{own.step}" if longer else above.path
         self.elements.append(Element(tag, self.open[-1], path, dropped, own.bonus, header,
@@ -185,6 +193,23 @@ class Page:
             if element.link:
                 self.links += len(data)
 
+    def _drop_forms(self) -> None:
+        """Drop the text of forms, but for those that wrap an article or most of the page's text."""
+        size = [0] * len(self.elements)
+        article = [False] * len(self.elements)
+        for block in self.blocks:
+            size[block.owner] += max(0, len(block.text) - block.links)
+        for i in range(len(size) - 1, 0, -1):
+            element = self.elements[i]
+            article[i] |= element.bonus == ARTICLE and size[i] > 0
+            size[element.parent] += size[i]
+            article[element.parent] |= article[i]
+        dropped = [False] * len(size)
+        for i, element in enumerate(self.elements[1:], 1):
+            dropped[i] = dropped[element.parent] or (
+                element.tag == "form" and not article[i] and 2 * size[i] < size[0])
+        self.blocks = [b for b in self.blocks if not dropped[b.owner]]
+
     def scores(self) -> dict[int, int]:
         """How much each container looks like the article: long text counts for it and link text
         against it, and so do all of them for what encloses it. Short lines without links, such as

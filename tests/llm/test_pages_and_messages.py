@@ -70,6 +70,17 @@ def test_article_in_several_containers():
     assert Page(columns).text_at(">div") == one and Page(columns).text_at(">main") == ""
 
 
+def test_form_around_the_page():
+    search = "<form><label>Find</label><input name=q>in all pages<button>Go</button></form>"
+    story = f"<h1>A</h1><p>{ARTICLE}</p>"
+    controls = "<label>Mail</label><select><option>x</select><textarea>y</textarea>"
+    for inner in (f"<div>{story}</div>", f"<article>{story}</article>", f"<main>{story}</main>"):
+        assert _text(f"<body><form id=aspnetForm>{search}{inner}{controls}</form>") == f"A\n\n{ARTICLE.strip()}"
+    assert _text(f"<body>{search}<div>{story}{search}</div>") == f"A\n\n{ARTICLE.strip()}"
+    beside = f"<section class=comments>{ARTICLE * 3}</section><div><p>{ARTICLE * 3}</div>"
+    assert "A\n\n" in _text(f"<body><form><article>{story}</article></form>{beside}")
+
+
 def test_archives_round_trip(spark):
     html = ["<p>é</p>" * 50, "", None, "<p>same</p>", "<p>same</p>", "<p>same</p>"]
     html += [f"<html><body><p>page {i} of the archive</p></body></html>" * 9 for i in range(300)]
