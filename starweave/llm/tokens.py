@@ -22,14 +22,19 @@ class WordEncoder:
     A corpus repeats its words, so the ids of each word are kept (as little-endian unsigned
     32-bit integers) and only new words go through the tokenizer, many per call. The memory is
     emptied when it would exceed ``_MOST_WORDS`` words.
+
+    The name of a special token in a text, as in "<|endoftext|>", stands for that token, as the
+    tokenizer has it, or is ordinary text with ``names_are_text``.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, names_are_text: bool = False):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.tokenizer.encode_special_tokens = True  # words never hold a special token
+        self.special = [] if names_are_text else [
+            t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values() if t.special]
         self.known: dict[bytes, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
@@ -59,8 +64,20 @@ class WordEncoder:
                 ids[word] += token.to_bytes(4, "little")
             self.known.update(zip(part, ids))
 
+    def _encode_special(self, text: bytes) -> bytes:
+        """The ids of a text that names special tokens, by the tokenizer alone."""
+        self.tokenizer.encode_special_tokens = False
+        ids = self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
+        self.tokenizer.encode_special_tokens = True
+        return np.array(ids, "<u4").tobytes()
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """All token ids of each UTF-8 text, four bytes each."""
+        special = {i: self._encode_special(text) for i, text in enumerate(texts)
+                   if any(name in text for name in self.special)}
+        if special:
+            others = iter(self.encode([t for i, t in enumerate(texts) if i not in special]))
+            return [special[i] if i in special else next(others) for i in range(len(texts))]
         # Letters with combining marks (0xCC leads most of them) must be composed before they are
         # lower-cased: only some small letters have a composed form.
         split = [(text if b"\xcc" in text else text.lower()).split() for text in texts]
@@ -79,9 +96,9 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def word_encoder(tokenizer_json: str) -> WordEncoder:
+def word_encoder(tokenizer_json: str, names_are_text: bool = False) -> WordEncoder:
     """The encoder of this Python process for a tokenizer, kept between tasks."""
-    return WordEncoder(tokenizer_json)
+    return WordEncoder(tokenizer_json, names_are_text)
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:

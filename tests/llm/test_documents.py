@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from starweave.llm import cascade, packing, phrase_index, repeats, segments, simhash
 from starweave.llm.tokens import WordEncoder, share_tokenizer
@@ -25,7 +26,8 @@ def _texts() -> list:
     texts = [prose(draw.randint(1, 200)) for _ in range(60)]
     texts += [f"{prose(30)}\n{shared}\n{prose(25)}" for _ in range(5)]
     texts += [long, long, long + " end", "The X of", "the x  OF", "", None, None, " \n\t", "word"]
-    texts += ["T\u0308o H\u0331 J\u030cI\u0307", "same line here\n" * 40, "### $$$ | " * 30, "a b c d e f g h i j " * 12]
+    texts += ["T\u0308o H\u0331 J\u030cI\u0307", "same line here\n" * 40, "### $$$ | " * 30, "a b c d e f g h i j " * 12,
+              "one<|endoftext|>Two <|startoftext|> <|ENDOFTEXT|>"]
     return [(i, t, "kept") for i, t in enumerate(texts)] + [(None, "no id " * 9, None), (3, texts[3], "kept")]
 
 
@@ -177,10 +179,10 @@ def test_rules_stop_at_the_first_rejection(spark):
 def test_packing_places_every_token_once(spark, docs, tokenizer_path):
     pieces = packing.token_pieces(docs, share_tokenizer(spark, tokenizer_path), capacity=256)
     rows = packing.pack(pieces, ["doc_id", "piece"], 256).collect()
-    encoder = WordEncoder(open(tokenizer_path, encoding="utf-8").read())
+    tokenizer = Tokenizer.from_file(tokenizer_path)
     expected = collections.Counter()
     for i, t, _ in _texts():
-        ids = [*encoder.tokenizer.encode(t or "", add_special_tokens=False).ids, 0]
+        ids = [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0]
         for k in range(0, len(ids), 256):
             expected[i, k // 256, k, zlib.crc32(np.array(ids[k:k + 256], "<u4").tobytes())] += 1
     assert expected == collections.Counter((r.doc_id, r.piece, r.start, zlib.crc32(r.ids))
@@ -193,6 +195,15 @@ def test_packing_places_every_token_once(spark, docs, tokenizer_path):
         assert [o for o, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= 256
 
 
+def test_names_of_special_tokens(tokenizer_path):
+    tokenizer = open(tokenizer_path, encoding="utf-8").read()
+    texts = [b"one", b"one<|endoftext|>", b"", b"<|endoftext|>"]
+    one, end = (Tokenizer.from_str(tokenizer).token_to_id(t).to_bytes(4, "little")
+                for t in ("one</w>", "<|endoftext|>"))
+    assert WordEncoder(tokenizer).encode(texts) == [one, one + end, b"", end]
+    assert not any(end in ids for ids in WordEncoder(tokenizer, names_are_text=True).encode(texts))
+
+
 def test_two_documents_replace_the_smallest():
     counts = np.zeros(11, int)
     counts[[6, 3, 2]] = 1, 1, 2
