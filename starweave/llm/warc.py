@@ -25,6 +25,7 @@ from .columns import utf8
 
 _DICTIONARY_FRAME = 0x184D2A5D  # the skippable frame that .warc.zst files keep their dictionary in
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_PIECE_BYTES = 16 << 10  # of a record, to learn from
 _RECORD_IDS = uuid.UUID("6b4a8c52-1f0e-4d55-9a5e-0d6f6f1f3a77")
 
 
@@ -58,14 +59,17 @@ def format_record(page_id: object, url: str | None, payload: bytes, digest: str,
 
 def compress_records(records: list[bytes], dictionary_bytes: int = 64 << 10,
                      sample_bytes: int = 2 << 20) -> bytes:
-    """A whole archive file. The dictionary is built from records spread evenly over the file, up
-    to ``sample_bytes`` of them; files too small for one have an ordinary frame per record."""
+    """A whole archive file. The dictionary is built from pieces of records spread evenly over the
+    file, about ``sample_bytes`` of them, so that large records have one too; files too small for
+    one have an ordinary frame per record."""
     step = max(1, sum(map(len, records)) // sample_bytes)
+    pieces = [(r, at) for r in records for at in range(0, len(r), _PIECE_BYTES)][::step]
+    samples = [r[at:at + _PIECE_BYTES] for r, at in pieces]
     trained = None
     try:
-        trained = zstandard.train_dictionary(dictionary_bytes, records[::step], k=256, d=8)
+        trained = zstandard.train_dictionary(dictionary_bytes, samples, k=256, d=8)
     except zstandard.ZstdError:
-        pass  # too few or too uniform records to learn from
+        pass  # too little or too uniform text to learn from
     head = b""
     if trained:
         packed = zstandard.ZstdCompressor().compress(trained.as_bytes())

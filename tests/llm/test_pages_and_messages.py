@@ -106,6 +106,17 @@ def test_archive_starts_with_its_dictionary():
     assert len(archive) < len(b"".join(records)) / 3
 
 
+def test_archive_of_large_pages_has_a_dictionary():
+    draw = np.random.default_rng(1)
+    words = np.array([draw.bytes(4).hex() for _ in range(5000)])
+    records = [warc.format_record(i, None, " ".join(draw.choice(words, 70_000)).encode(), "D", None, "now")
+               for i in range(56)]
+    archive = warc.compress_records(records)
+    assert archive[:4] == b"\x5d\x2a\x4d\x18"
+    assert [p for _, _, p in warc.read_records(archive)] == [
+        r.split(b"\r\n\r\n", 2)[2][:-4] for r in records]
+
+
 def test_replies_follow_what_they_quote(spark):
     mails = [  # invented mails
         (1, 10, "Shall we meet?\n\nAt noon."), (2, 20, "Yes.\n\n> shall we  MEET?\n> "),
