@@ -7,6 +7,8 @@ column expressions, so a batch is cleansed and judged in one pass inside whole-s
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,28 +68,40 @@ def prepare_products(batch: DataFrame) -> DataFrame:
     return out.select(*spec.batch_columns, _reasons(*checks).alias(REASONS))
 
 
-def prepare_orders(batch: DataFrame, customer_keys: DataFrame | None,
-                   product_keys: DataFrame | None, carry: tuple = ()) -> DataFrame:
-    """Cleanse orders and check both foreign keys against the given dimension keys.
+# Given distinct keys, a table in which each of them is found that exists.
+KeyLookup = Callable[[DataFrame], DataFrame]
+
+
+def known_keys(batch: DataFrame, key: str, dimension: DataFrame | KeyLookup) -> DataFrame:
+    """The distinct keys of ``batch`` that ``dimension`` has, as a written table.
+
+    Only the batch's own keys are looked up, and no more than them is written. An aggregation right
+    below a join would keep the orders of a frequent customer in one task; a written table lets
+    adaptive execution split them.
+    """
+    asked = batch.select(key).where(F.col(key).isNotNull()).distinct()
+    table = dimension if isinstance(dimension, DataFrame) else dimension(asked)
+    return store(table.select(key).join(asked, key, "left_semi").distinct(), f"known-{key}")
+
+
+def prepare_orders(batch: DataFrame, customers: DataFrame | KeyLookup | None,
+                   products: DataFrame | KeyLookup | None, carry: tuple = ()) -> DataFrame:
+    """Cleanse orders and check both foreign keys against the given dimensions.
 
-    A NULL key passes; a key absent from its dimension is rejected. The dimensions are read for
-    their key column only, and the distinct keys are written out before the join: an aggregation
-    right below it would keep the orders of a frequent customer in one task. ``carry`` columns of the batch are kept alongside.
+    A NULL key passes; a key absent from its dimension is rejected. ``batch`` is read several times,
+    so it must be a table that doesn't change meanwhile. ``carry`` columns are kept alongside.
     """
     spec = FACT_ORDERS_SPEC
     out = cleanse_orders(batch)
     checks = [F.when(F.col("total_amount").isNull(), F.lit("null_total_amount")),
               *too_long_checks(spec)]
-    if customer_keys is not None:
-        known = store(customer_keys.select("customer_id").distinct(), "customer-keys").withColumn("_known_c", F.lit(True))
-        out = out.join(known, "customer_id", "left")
-        checks.append(F.when(F.col("customer_id").isNotNull() & F.col("_known_c").isNull(),
-                             F.lit("unknown_customer")))
-    if product_keys is not None:
-        known = store(product_keys.select("product_id").distinct(), "product-keys").withColumn("_known_p", F.lit(True))
-        out = out.join(known, "product_id", "left")
-        checks.append(F.when(F.col("product_id").isNotNull() & F.col("_known_p").isNull(),
-                             F.lit("unknown_product")))
+    for key, dimension, reason in (("customer_id", customers, "unknown_customer"),
+                                   ("product_id", products, "unknown_product")):
+        if dimension is not None:
+            known = known_keys(batch, key, dimension).withColumn(f"_known_{key}", F.lit(True))
+            out = out.join(known, key, "left")
+            checks.append(F.when(F.col(key).isNotNull() & F.col(f"_known_{key}").isNull(),
+                                 F.lit(reason)))
     return out.select(*spec.batch_columns, *carry, _reasons(*checks).alias(REASONS))
 
 

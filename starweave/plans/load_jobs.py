@@ -21,9 +21,9 @@ from ..operators.validate import type_bounds_check as bounds_check
 from ..schemas import DIM_CUSTOMERS_SPEC, DIM_PRODUCTS_SPEC, FACT_ORDERS_SPEC
 from ..session import store
 from ..sources.files import read_table
-from .loads import (LoadResult, build_version, customer_batch, load_customers, load_orders,
-                    load_products, order_batch, product_batch, refresh_warehouse, stage_batch,
-                    switch, write_quarantine)
+from .loads import (LoadResult, build_version, change_window, customer_batch, load_customers,
+                    load_orders, load_products, order_batch, product_batch, refresh_warehouse,
+                    stage_batch, switch, write_quarantine)
 from .params import STANDARD_AS_OF, STANDARD_RUN_TS
 from .workspace import Workspace
 
@@ -95,9 +95,8 @@ def full_refresh(spark: SparkSession, base_dir: str, run_ts=STANDARD_RUN_TS) ->
     the old or the new table, never an empty one.
     """
     ws = Workspace.open(spark, base_dir, tables=("dim_products",))
-    staged = stage_batch(spark, product_batch(ws, None, None), DIM_PRODUCTS_SPEC, ws.folder,
-                         ws.warehouse.key_range(DIM_PRODUCTS_SPEC))
-    write_quarantine(spark, staged, ws.folder)
+    staged = stage_batch(ws, product_batch(ws, change_window(None, None)), DIM_PRODUCTS_SPEC)
+    write_quarantine(spark, staged)
     switch(ws, [build_version(ws, staged, run_ts, replace_all=True)])
     return ws.table("dim_products")
 
@@ -121,29 +120,30 @@ def supplier_name_refresh(spark: SparkSession, base_dir: str,
                      "supplier-name-quarantine")
     if held := too_long.count():
         log.warning("%d products keep their stored supplier name: the new one is too long", held)
-    touched = joined.where(stale & fits).select(wh.key_range(spec).alias("r")).distinct()
-    ranges = sorted(r[0] for r in touched.collect())
-    if ranges:
-        rows = wh.read_ranges(spec, ranges).join(names, "supplier_id", "left")
-        renewed = rows.withColumns({
+    ranges = wh.touched_ranges(spec, joined.where(stale & fits))
+
+    def renew(rows: DataFrame) -> DataFrame:
+        return rows.join(names, "supplier_id", "left").withColumns({
             "supplier_name": F.when(stale & fits, F.col("_name")).otherwise(F.col("supplier_name")),
             spec.stamp: F.when(stale & fits, ntz_literal(run_ts)).otherwise(F.col(spec.stamp))})
-        path, written, _ = wh.write_ranges(spec, renewed, ranges)
-        wh.switch_ranges(spec, path, written)
+
+    if ranges:
+        wh.switch_ranges(spec, wh.rewrite(spec, ranges, renew))
     return ws.table("dim_products")
 
 
 def _window_upsert(spark, base_dir, spec, batch: DataFrame, run_ts) -> DataFrame:
-    """Upsert ``batch`` as given into the stored table, rewriting touched ranges."""
+    """Upsert ``batch`` as given into the stored table, rewriting touched ranges.
+
+    The batch is written first, so it is computed once and cannot change between its uses.
+    """
     ws = Workspace.open(spark, base_dir, tables=(spec.name,))
     wh = ws.warehouse
-    batch = batch.select(*spec.batch_columns)
-    ranges = sorted(r[0] for r in batch.select(wh.key_range(spec).alias("r")).distinct()
-                    .collect())
-    plan = upsert(wh.read_ranges(spec, ranges), batch, spec.key, run_ts,
-                  keep_on_update=spec.keep_on_update, stamp=spec.stamp)
-    path, written, _ = wh.write_ranges(spec, plan.table, ranges)
-    wh.switch_ranges(spec, path, written)
+    batch = store(batch.select(*spec.batch_columns), f"{spec.name}-batch")
+    wh.switch_ranges(spec, wh.rewrite(
+        spec, wh.touched_ranges(spec, batch),
+        lambda stored: upsert(stored, batch, spec.key, run_ts, keep_on_update=spec.keep_on_update,
+                              stamp=spec.stamp).table))
     return ws.table(spec.name)
 
 
@@ -191,9 +191,10 @@ def _batches_as_given(spark, base_dir, as_of):
     ws = Workspace(spark, base_dir, None, None)
     dim_c = read_table(spark, base_dir, "wh_dim_customers")
     dim_p = read_table(spark, base_dir, "wh_dim_products")
-    return [(DIM_CUSTOMERS_SPEC, customer_batch(ws, as_of)),
-            (DIM_PRODUCTS_SPEC, product_batch(ws, as_of)),
-            (FACT_ORDERS_SPEC, order_batch(ws, as_of, dim_c, dim_p))]
+    changed = change_window(as_of)
+    return [(DIM_CUSTOMERS_SPEC, customer_batch(ws, changed)),
+            (DIM_PRODUCTS_SPEC, product_batch(ws, changed)),
+            (FACT_ORDERS_SPEC, order_batch(ws, changed, dim_c, dim_p))]
 
 
 def quarantine_report(spark: SparkSession, base_dir: str, as_of=STANDARD_AS_OF) -> DataFrame:

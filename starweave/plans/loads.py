@@ -11,16 +11,19 @@ from __future__ import annotations
 
 import logging
 import uuid
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.cleanse import (REASONS, accepted, conform_to_target, prepare_customers,
-                                 prepare_orders, prepare_products)
-from ..operators.extract import extract_customers, extract_orders, extract_products
+from ..operators.cleanse import (REASONS, KeyLookup, accepted, conform_to_target,
+                                 prepare_customers, prepare_orders, prepare_products, rejected)
+from ..operators.extract import incremental_filter, supplier_enrich
 from ..operators.upsert import upsert
 from ..schemas import DIM_CUSTOMERS_SPEC, DIM_PRODUCTS_SPEC, FACT_ORDERS_SPEC, TargetSpec
+from ..session import store
+from .tables import RangeWrite
 from .workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -32,11 +35,13 @@ class BatchRejected(RuntimeError):
 
 @dataclass
 class StagedBatch:
+    """A judged batch as written, and the key ranges that its accepted rows fall in."""
+
     spec: TargetSpec
     path: str
     extracted: int
     rejected: int
-    ranges: list | None = None
+    ranges: list[int]
 
     @property
     def accepted_rows(self) -> int:
@@ -52,39 +57,46 @@ class LoadResult:
     updated: int
     affected: int
     rows_after: int
-    version_path: str | None = None
+    written: RangeWrite | None = None
+    staged_path: str | None = None
     quarantine_path: str | None = None
-    written_ranges: list = field(default_factory=list)
-    replace_all: bool = False
     clamped_path: str | None = None
 
     def as_row(self) -> dict:
-        d = asdict(self)
-        for extra in ("version_path", "quarantine_path", "written_ranges", "replace_all",
-                      "clamped_path"):
-            d.pop(extra)
-        return d
+        return {c: getattr(self, c) for c in ("table_name", "extracted", "rejected", "inserted",
+                                              "updated", "affected", "rows_after")}
+
+
+# Selects the rows of a source table that a run loads into the warehouse table of the spec.
+Selection = Callable[[DataFrame, TargetSpec], DataFrame]
+
 
+def change_window(as_of, lookback_days: int | None = 1) -> Selection:
+    """What changed since midnight ``lookback_days`` before ``as_of``; None selects everything."""
+    return lambda source, spec: incremental_filter(source, as_of, lookback_days=lookback_days)
 
-def customer_batch(ws: Workspace, as_of, lookback_days: int | None = 1) -> DataFrame:
-    return prepare_customers(extract_customers(ws.source("src_customers"), as_of, lookback_days))
 
+def customer_batch(ws: Workspace, select: Selection) -> DataFrame:
+    return prepare_customers(select(ws.source("src_customers"), DIM_CUSTOMERS_SPEC))
 
-def product_batch(ws: Workspace, as_of, lookback_days: int | None = 1) -> DataFrame:
-    changed = extract_products(ws.source("src_products"), ws.source("src_suppliers"), as_of,
-                               lookback_days)
-    return prepare_products(changed)
+
+def product_batch(ws: Workspace, select: Selection) -> DataFrame:
+    changed = select(ws.source("src_products"), DIM_PRODUCTS_SPEC)
+    return prepare_products(supplier_enrich(changed, ws.source("src_suppliers")))
 
 
 ORIGINAL_TOTAL = "original_total_amount"
 
 
-def order_batch(ws: Workspace, as_of, customer_keys: DataFrame, product_keys: DataFrame,
-                lookback_days: int | None = 1) -> DataFrame:
-    """Changed orders, cleansed and judged; the total before clamping rides along."""
-    changed = extract_orders(ws.source("src_orders"), as_of, lookback_days)
+def order_batch(ws: Workspace, select: Selection, customers: DataFrame | KeyLookup,
+                products: DataFrame | KeyLookup) -> DataFrame:
+    """Selected orders, cleansed and judged; the total before clamping rides along.
+
+    They are written before their keys are looked up, so both see the same rows.
+    """
+    changed = store(select(ws.source("src_orders"), FACT_ORDERS_SPEC), "changed-orders")
     changed = changed.withColumn(ORIGINAL_TOTAL, F.col("total_amount"))
-    return prepare_orders(changed, customer_keys, product_keys, carry=(ORIGINAL_TOTAL,))
+    return prepare_orders(changed, customers, products, carry=(ORIGINAL_TOTAL,))
 
 
 def write_clamped(spark: SparkSession, staged: StagedBatch) -> str | None:
@@ -104,30 +116,27 @@ def write_clamped(spark: SparkSession, staged: StagedBatch) -> str | None:
     return path
 
 
-def stage_batch(spark: SparkSession, prepared: DataFrame, spec: TargetSpec,
-                folder: str, key_range=None) -> StagedBatch:
+def stage_batch(ws: Workspace, prepared: DataFrame, spec: TargetSpec) -> StagedBatch:
     """Write the judged batch once; count it, and collect the key ranges its accepted rows
     fall in (at most one value per storage partition), while writing."""
-    path = f"{folder}/{spec.name}_batch-{uuid.uuid4().hex[:12]}"
+    path = f"{ws.folder}/{spec.name}_batch-{uuid.uuid4().hex[:12]}"
+    good = F.size(REASONS) == 0
     obs = Observation()
-    metrics = [F.count(F.lit(1)).alias("extracted"),
-               F.count_if(F.size(REASONS) > 0).alias("rejected")]
-    if key_range is not None:
-        metrics.append(F.collect_set(F.when(F.size(REASONS) == 0, key_range)).alias("ranges"))
-    prepared.observe(obs, *metrics).write.mode("errorifexists").parquet(path)
+    prepared.observe(
+        obs, F.count(F.lit(1)).alias("extracted"), F.count_if(~good).alias("rejected"),
+        F.collect_set(F.when(good, ws.warehouse.key_range(spec))).alias("ranges"),
+    ).write.mode("errorifexists").parquet(path)
     m = obs.get
-    ranges = sorted(int(r) for r in m["ranges"]) if key_range is not None else None
     return StagedBatch(spec, path, int(m.get("extracted") or 0), int(m.get("rejected") or 0),
-                       ranges)
+                       sorted(m.get("ranges") or []))
 
 
-def write_quarantine(spark: SparkSession, staged: StagedBatch, folder: str) -> str | None:
+def write_quarantine(spark: SparkSession, staged: StagedBatch) -> str | None:
     """Keep the rejected rows, with their reasons, in the run folder."""
     if staged.rejected == 0:
         return None
     path = staged.path.replace("_batch-", "_quarantine-")
-    rows = spark.read.parquet(staged.path).where(F.size(REASONS) > 0)
-    rows.write.mode("errorifexists").parquet(path)
+    rejected(spark.read.parquet(staged.path)).write.mode("errorifexists").parquet(path)
     log.warning("%s: %d of %d changed rows quarantined at %s", staged.spec.name,
                 staged.rejected, staged.extracted, path)
     return path
@@ -142,55 +151,37 @@ def build_version(ws: Workspace, staged: StagedBatch, run_ts,
     """
     spec, wh, spark = staged.spec, ws.warehouse, ws.spark
     exists = wh.exists(spec.name)
+    result = LoadResult(spec.name, staged.extracted, staged.rejected, 0, 0, 0, 0,
+                        staged_path=staged.path)
     if staged.accepted_rows == 0 and not replace_all:
         log.warning("%s: the batch is empty; the table is left untouched", spec.name)
-        rows = wh.row_count(spec.name) if exists else 0
-        return LoadResult(spec.name, staged.extracted, staged.rejected, 0, 0, 0, rows)
+        result.rows_after = wh.row_count(spec.name) if exists else 0
+        return result
     batch = conform_to_target(accepted(spark.read.parquet(staged.path)), spec)
-    # One value per storage partition the batch touches: bounded by the table's partitions.
-    ranges = staged.ranges
-    if ranges is None:
-        ranges = sorted(r[0] for r in batch.select(wh.key_range(spec).alias("r")).distinct()
-                        .collect())
-    before = 0
+    plans = []
+
+    def change(stored: DataFrame) -> DataFrame:
+        plans.append(upsert(stored, batch, spec.key, run_ts, keep_on_update=spec.keep_on_update,
+                            stamp=spec.stamp))
+        return plans[0].table
+
     if exists and not replace_all:
-        obs = Observation()
-        target = wh.read_ranges(spec, ranges).observe(obs, F.count(F.lit(1)).alias("rows"))
-        before = wh.row_count(spec.name)
+        result.written = wh.rewrite(spec, staged.ranges, change)
     else:
-        obs = None
-        target = spark.createDataFrame([], spec.schema)
-    plan = upsert(target, batch, spec.key, run_ts, keep_on_update=spec.keep_on_update,
-                  stamp=spec.stamp)
-    path, written, rows = wh.write_ranges(spec, plan.table, ranges)
-    counts = plan.counts()
-    touched_before = int(obs.get.get("rows") or 0) if obs is not None else 0
-    result = LoadResult(spec.name, staged.extracted, staged.rejected, counts["inserted"],
-                        counts["updated"], counts["affected"], before - touched_before + rows,
-                        path)
-    result.written_ranges = written
-    result.replace_all = replace_all
+        result.written = wh.write_ranges(spec, change(spark.createDataFrame([], spec.schema)))
+    counts = plans[0].counts()
+    result.inserted, result.updated, result.affected = (
+        counts["inserted"], counts["updated"], counts["affected"])
+    result.rows_after = wh.rows_after(spec.name, result.written)
     return result
 
 
-def switch(ws: Workspace, results: list[LoadResult]) -> None:
-    """Point each table at its new version; no version, no change.
+SPECS = {s.name: s for s in (DIM_CUSTOMERS_SPEC, DIM_PRODUCTS_SPEC, FACT_ORDERS_SPEC)}
 
-    If one table cannot be switched, those before it go back to what they were.
-    """
-    specs = {s.name: s for s in (DIM_CUSTOMERS_SPEC, DIM_PRODUCTS_SPEC, FACT_ORDERS_SPEC)}
-    new = [r for r in results if r.version_path is not None]
-    undo = []
-    try:
-        for r in new:
-            undo.append(ws.warehouse.switch_ranges(specs[r.table_name], r.version_path,
-                                                   r.written_ranges, drop_others=r.replace_all))
-    except Exception:
-        for back in reversed(undo):
-            back()
-        raise
-    for r in new:
-        ws.warehouse.set_row_count(r.table_name, r.rows_after)
+
+def switch(ws: Workspace, results: list[LoadResult]) -> None:
+    """Point each table at its new version; no version, no change. All tables switch or none."""
+    ws.warehouse.switch_all([(SPECS[r.table_name], r.written) for r in results])
 
 
 def _check(staged: StagedBatch, on_error: str) -> None:
@@ -201,16 +192,21 @@ def _check(staged: StagedBatch, on_error: str) -> None:
         raise ValueError(f"on_error must be 'fail' or 'quarantine', not {on_error!r}")
 
 
+def build_load(ws: Workspace, prepared: DataFrame, spec: TargetSpec, run_ts,
+               on_error: str = "quarantine") -> LoadResult:
+    """Stage, judge and upsert one batch into a new version, not yet switched to."""
+    staged = stage_batch(ws, prepared, spec)
+    _check(staged, on_error)
+    result = build_version(ws, staged, run_ts)
+    result.quarantine_path = write_quarantine(ws.spark, staged)
+    result.clamped_path = write_clamped(ws.spark, staged)
+    return result
+
+
 def run_load(ws: Workspace, prepared: DataFrame, spec: TargetSpec, run_ts,
              on_error: str = "quarantine") -> LoadResult:
     """Stage, judge and upsert one batch, then switch the table to its new version."""
-    staged = stage_batch(ws.spark, prepared, spec, ws.folder, ws.warehouse.key_range(spec))
-    _check(staged, on_error)
-    quarantine = write_quarantine(ws.spark, staged, ws.folder)
-    clamped = write_clamped(ws.spark, staged)
-    result = build_version(ws, staged, run_ts)
-    result.quarantine_path = quarantine
-    result.clamped_path = clamped
+    result = build_load(ws, prepared, spec, run_ts, on_error)
     switch(ws, [result])
     _report(result)
     return result
@@ -225,16 +221,21 @@ def _report(result: LoadResult) -> None:
 def load_customers(ws: Workspace, as_of, run_ts, on_error: str = "quarantine",
                    lookback_days: int | None = 1) -> LoadResult:
     """Changed customers into ``dim_customers``: phone and state cleansed, lengths checked."""
-    return run_load(ws, customer_batch(ws, as_of, lookback_days), DIM_CUSTOMERS_SPEC, run_ts,
-                    on_error)
+    return run_load(ws, customer_batch(ws, change_window(as_of, lookback_days)),
+                    DIM_CUSTOMERS_SPEC, run_ts, on_error)
 
 
 def load_products(ws: Workspace, as_of, run_ts, on_error: str = "quarantine",
                   lookback_days: int | None = 1) -> LoadResult:
     """Changed products into ``dim_products`` with supplier name, title-cased category and
     margin; NULL price or cost, an unstorable margin and over-long text are rejected."""
-    return run_load(ws, product_batch(ws, as_of, lookback_days), DIM_PRODUCTS_SPEC, run_ts,
-                    on_error)
+    return run_load(ws, product_batch(ws, change_window(as_of, lookback_days)),
+                    DIM_PRODUCTS_SPEC, run_ts, on_error)
+
+
+def stored_keys(ws: Workspace, spec: TargetSpec) -> KeyLookup:
+    """Looks keys up in the warehouse's table of ``spec``."""
+    return lambda asked: ws.warehouse.holding(spec, asked)
 
 
 def load_orders(ws: Workspace, as_of, run_ts, on_error: str = "quarantine",
@@ -242,48 +243,41 @@ def load_orders(ws: Workspace, as_of, run_ts, on_error: str = "quarantine",
                 products: DataFrame | None = None) -> LoadResult:
     """Changed orders into ``fact_orders``: status lower-cased, negative totals clamped, both
     dimension keys checked against ``customers`` and ``products`` (the warehouse's by default)."""
-    customers = customers if customers is not None else ws.table("dim_customers")
-    products = products if products is not None else ws.table("dim_products")
-    prepared = order_batch(ws, as_of, customers, products, lookback_days)
+    prepared = order_batch(
+        ws, change_window(as_of, lookback_days),
+        customers if customers is not None else stored_keys(ws, DIM_CUSTOMERS_SPEC),
+        products if products is not None else stored_keys(ws, DIM_PRODUCTS_SPEC))
     return run_load(ws, prepared, FACT_ORDERS_SPEC, run_ts, on_error)
 
 
 def refresh_warehouse(ws: Workspace, as_of, run_ts, on_error: str = "quarantine",
                       lookback_days: int | None = 1) -> list[LoadResult]:
-    """One run of the whole star: both dimensions, then the fact against the new dimensions.
+    """One run of the whole star over the change window: all three tables switch, or none."""
+    results = build_star(ws, change_window(as_of, lookback_days), run_ts, on_error)
+    switch(ws, results)
+    for result in results:
+        _report(result)
+    return results
+
 
-    All three new versions are written before any table is switched, and a failed switch is taken
-    back, so a failure anywhere leaves every table readable and unchanged.
+def build_star(ws: Workspace, select: Selection, run_ts,
+               on_error: str = "quarantine") -> list[LoadResult]:
+    """New versions of both dimensions, then of the fact against the new dimensions.
+
+    No table is switched yet, so a failure anywhere leaves every table readable and unchanged.
     """
-    spark = ws.spark
-    wh = ws.warehouse
-    staged_c = stage_batch(spark, customer_batch(ws, as_of, lookback_days), DIM_CUSTOMERS_SPEC,
-                           ws.folder, wh.key_range(DIM_CUSTOMERS_SPEC))
-    staged_p = stage_batch(spark, product_batch(ws, as_of, lookback_days), DIM_PRODUCTS_SPEC,
-                           ws.folder, wh.key_range(DIM_PRODUCTS_SPEC))
-    _check(staged_c, on_error)
-    _check(staged_p, on_error)
-    res_c = build_version(ws, staged_c, run_ts)
-    res_p = build_version(ws, staged_p, run_ts)
+    dims = [build_load(ws, batch(ws, select), spec, run_ts, on_error)
+            for batch, spec in ((customer_batch, DIM_CUSTOMERS_SPEC),
+                                (product_batch, DIM_PRODUCTS_SPEC))]
 
     # The refreshed dimensions hold their stored keys plus the accepted batch keys; upserts
     # never remove a key, so the fact is checked against exactly those.
-    def keys(staged: StagedBatch) -> DataFrame:
-        new = accepted(spark.read.parquet(staged.path)).select(staged.spec.key)
-        if ws.warehouse.exists(staged.spec.name):
-            return ws.table(staged.spec.name).select(staged.spec.key).unionByName(new)
-        return new
-
-    dim_c, dim_p = keys(staged_c), keys(staged_p)
-    staged_o = stage_batch(spark, order_batch(ws, as_of, dim_c, dim_p, lookback_days),
-                           FACT_ORDERS_SPEC, ws.folder, wh.key_range(FACT_ORDERS_SPEC))
-    _check(staged_o, on_error)
-    res_o = build_version(ws, staged_o, run_ts)
-    results = [res_c, res_p, res_o]
-    for staged, res in zip((staged_c, staged_p, staged_o), results):
-        res.quarantine_path = write_quarantine(spark, staged, ws.folder)
-    res_o.clamped_path = write_clamped(spark, staged_o)
-    switch(ws, results)
-    for res in results:
-        _report(res)
-    return results
+    def keys(spec: TargetSpec, loaded: LoadResult) -> KeyLookup:
+        new = accepted(ws.spark.read.parquet(loaded.staged_path)).select(spec.key)
+        if not ws.warehouse.exists(spec.name):
+            return lambda asked: new
+        return lambda asked: ws.warehouse.holding(spec, asked).select(spec.key).unionByName(new)
+
+    prepared = order_batch(ws, select, keys(DIM_CUSTOMERS_SPEC, dims[0]),
+                           keys(DIM_PRODUCTS_SPEC, dims[1]))
+    return [*dims, build_load(ws, prepared, FACT_ORDERS_SPEC, run_ts, on_error)]

@@ -5,16 +5,17 @@ So new content is always written to a fresh folder first, and only then does the
 it. A failed write leaves the old content in place. One writer per table is assumed, as with any
 scheduled load.
 
-Each table name is a view over a stored table. Replacing a whole table registers the new folder as
-a new stored table and repoints the view in one catalog call, together with the table's properties,
-so readers see all of the old content or all of the new. A stored folder can be adopted as it is:
-nothing is copied until a load has rows to write.
+Each table name is a view over a stored table. A stored table is never changed: a load registers a
+new one and repoints the view in one catalog call, together with the table's properties, so readers
+see all of the old content or all of the new. Several tables are switched one after the other, and
+go back together if one of them fails. A stored folder can be adopted as it is: nothing is copied
+until a load has rows to write.
 
 Dimension and fact tables written here are partitioned by ``key_range = key div range_width``. A
-load reads and rewrites only the key ranges its batch touches and repoints just those partitions,
-so the cost of a six-hourly load follows the size of the change, not the size of the table. Each
-partition switches atomically; during a multi-partition switch a reader may see some ranges
-already new, but never a missing or half-written range. A switch that fails is taken back.
+load reads and rewrites only the key ranges its batch touches; the new stored table takes those from
+the new folder and every other range from where it lies. So the data read and written follow the
+size of the change, not the size of the table. The catalog is told every range anew, a thousand in a
+call. Which folder holds which range is kept in a small table of its own, the *layout*.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from __future__ import annotations
 import logging
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +38,23 @@ log = logging.getLogger(__name__)
 RANGE = "key_range"
 ROW_COUNT = "starweave.rows"
 STORED = "starweave.stored"  # the stored tables that a view reads, comma-separated
+LAYOUT = "starweave.layout"  # the folder that says where each key range lies
+RANGES_PER_CALL = 1000
+
+
+@dataclass
+class RangeWrite:
+    """Key ranges written to a new folder that the table does not read yet.
+
+    ``ranges`` are those with rows, ``rows`` their number. They stand in for the stored ranges
+    ``replaced``, which hold ``before`` rows; None means the whole table.
+    """
+
+    path: str
+    ranges: list[int]
+    rows: int
+    replaced: list[int] | None = None
+    before: int = 0
 
 
 def _ddl(schema: T.StructType) -> str:
@@ -51,6 +70,7 @@ class Warehouse:
         self.database = database
         self.root = root.rstrip("/")
         self.range_widths = dict(range_widths or {})
+        self._layouts: dict[str, tuple[str, dict[int, str]]] = {}  # by name, with its stored table
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
     @classmethod
@@ -138,6 +158,7 @@ class Warehouse:
         if added:
             rows.write.insertInto(self.qualified(added[0]))
             self.spark.catalog.refreshTable(self.qualified(added[0]))
+            self._point(name, {STORED: f"{first},{added[0]}"})
             return
         path = self.new_version_path(name)
         rows.write.mode("errorifexists").parquet(path)
@@ -157,88 +178,103 @@ class Warehouse:
         return self.exists(name) and RANGE in self.spark.table(self.qualified(name)).columns
 
     def write_ranges(self, spec: TargetSpec, df: DataFrame,
-                     ranges: list[int] | None = None) -> tuple[str, list[int], int]:
+                     ranges: Iterable[int] | None = None) -> RangeWrite:
         """Write ``df`` partitioned by key range to a new folder.
 
-        Returns the folder, the ranges written and the row count (observed while writing).
-        ``ranges`` are the ranges the rows are known to fall in; without them they are
-        collected during the write, as they are for the first write of an adopted table.
+        ``df`` is the new content of the stored key ranges ``ranges``, some of which may end up
+        without rows; without them, or while the table is not partitioned yet, it is the new
+        content of the whole table.
         """
-        if self.exists(spec.name) and not self.is_ranged(spec.name):
-            ranges = None
+        replaced = sorted(ranges) if ranges is not None and self.is_ranged(spec.name) else None
         path = self.new_version_path(spec.name)
         obs = Observation()
         ranged = df.select(*spec.columns).withColumn(RANGE, self.key_range(spec))
-        if ranges is None:
-            # A whole table: each task writes its rows range by range, and the ranges seen are
-            # collected while writing (at most one value per storage partition).
-            (ranged.observe(obs, F.count(F.lit(1)).alias("rows"),
-                            F.collect_set(RANGE).alias("ranges"))
-             .sortWithinPartitions(RANGE)
-             .write.mode("errorifexists").partitionBy(RANGE).parquet(path))
-            ranges = obs.get.get("ranges") or []
-        else:
-            # A few touched ranges: one writer per range keeps their files few and large.
-            (ranged.repartition(RANGE)
-             .observe(obs, F.count(F.lit(1)).alias("rows"))
-             .write.mode("errorifexists").partitionBy(RANGE).parquet(path))
-        rows = int(obs.get.get("rows") or 0)
-        return path, sorted(int(r) for r in ranges), rows
-
-    def ranges(self, name: str) -> list[int]:
-        rows = self.spark.sql(f"SHOW PARTITIONS {self.stored(name)[0]}").collect()
-        return sorted(int(r[0].split("=", 1)[1]) for r in rows)
-
-    def range_location(self, name: str, key_range: int) -> str:
-        """The folder that holds one key range of the table."""
-        rows = self.spark.sql(f"DESCRIBE FORMATTED {self.stored(name)[0]} "
-                              f"PARTITION ({RANGE}={key_range})").collect()
-        return next(r.data_type for r in rows if r.col_name == "Location")
-
-    def switch_ranges(self, spec: TargetSpec, path: str, written: list[int],
-                      drop_others: bool = False) -> Callable[[], None]:
-        """Point the table at the key ranges ``written`` under ``path``; returns how to undo that.
-
-        With ``drop_others``, or if the table is new or not partitioned by key range yet, what was
-        written is the whole table from then on, in one step. Otherwise the other ranges stay. If
-        a catalog call fails, those before it are taken back.
+        # A few touched ranges get one writer each, which keeps their files few and large. For a
+        # whole table each task writes its rows range by range.
+        ranged = ranged.repartition(RANGE) if replaced else ranged.sortWithinPartitions(RANGE)
+        (ranged.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set(RANGE).alias("ranges"))
+         .write.mode("errorifexists").partitionBy(RANGE).parquet(path))
+        return RangeWrite(path, sorted(obs.get.get("ranges") or []), int(obs.get.get("rows") or 0),
+                          replaced)
+
+    def rewrite(self, spec: TargetSpec, ranges: Iterable[int],
+                change: Callable[[DataFrame], DataFrame]) -> RangeWrite:
+        """Write what ``change`` makes of the stored rows of ``ranges``, without switching to it."""
+        ranges = sorted(ranges)
+        obs = Observation()
+        stored = self.read_ranges(spec, ranges).observe(obs, F.count(F.lit(1)).alias("rows"))
+        written = self.write_ranges(spec, change(stored), ranges)
+        written.before = int(obs.get.get("rows") or 0)
+        return written
+
+    def rows_after(self, name: str, written: RangeWrite) -> int:
+        """Rows of the table once it is switched to ``written``."""
+        if written.replaced is None:
+            return written.rows
+        return self.row_count(name) - written.before + written.rows
+
+    def touched_ranges(self, spec: TargetSpec, keys: DataFrame) -> list[int]:
+        """The key ranges that ``keys`` fall in: at most one value per storage partition."""
+        rows = keys.select(self.key_range(spec).alias("r")).where("r IS NOT NULL").distinct()
+        return sorted(row.r for row in rows.collect())
+
+    def layout(self, name: str) -> dict[int, str]:
+        """The folder of each key range."""
+        properties = self.properties(name)
+        table, layout = self._layouts.get(name, (None, None))
+        if table != properties[STORED]:
+            rows = (self.spark.read.schema("key_range bigint, folder string")
+                    .parquet(properties[LAYOUT]).collect())
+            layout = {r.key_range: r.folder for r in rows}
+            self._layouts[name] = properties[STORED], layout
+        return layout
+
+    def switch_ranges(self, spec: TargetSpec, written: RangeWrite) -> Callable[[], None]:
+        """Make the table read ``written``; returns how to take that back."""
+        layout = {} if written.replaced is None else dict(self.layout(spec.name))
+        for r in written.replaced or []:
+            layout.pop(r, None)
+        layout |= {r: f"{written.path}/{RANGE}={r}" for r in written.ranges}
+        table = f"{spec.name}_{uuid.uuid4().hex[:12]}"
+        schema = T.StructType(spec.schema.fields + [T.StructField(RANGE, T.LongType())])
+        self.spark.sql(f"CREATE TABLE {self.qualified(table)} ({_ddl(schema)}) USING parquet "
+                       f"PARTITIONED BY ({RANGE}) LOCATION '{written.path}'")
+        ranges = sorted(layout)
+        for i in range(0, len(ranges), RANGES_PER_CALL):
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD " + " ".join(
+                f"PARTITION ({RANGE}={r}) LOCATION '{layout[r]}'"
+                for r in ranges[i:i + RANGES_PER_CALL]))
+        kept = f"{written.path}_layout"
+        (self.spark.createDataFrame(sorted(layout.items()), "key_range bigint, folder string")
+         .coalesce(1).write.parquet(kept))
+        undo = self._repoint(spec.name, {
+            **self.properties(spec.name), STORED: table, LAYOUT: kept,
+            ROW_COUNT: self.rows_after(spec.name, written)})
+        self._layouts[spec.name] = table, layout
+        log.info("table %s: %d key ranges now under %s", self.qualified(spec.name),
+                 len(written.ranges), written.path)
+        return undo
+
+    def switch_all(self, writes: Iterable[tuple[TargetSpec, RangeWrite | None]]) -> Callable[[], None]:
+        """Switch several tables, in the order given; None leaves a table as it is.
+
+        If one cannot be switched, those before it go back to what they were. Returns how to take
+        all of it back.
         """
-        if drop_others or not self.is_ranged(spec.name):
-            table = f"{spec.name}_{uuid.uuid4().hex[:12]}"
-            schema = T.StructType(spec.schema.fields + [T.StructField(RANGE, T.LongType())])
-            self.spark.sql(f"CREATE TABLE {self.qualified(table)} ({_ddl(schema)}) USING parquet "
-                           f"PARTITIONED BY ({RANGE}) LOCATION '{path}'")
-            self.spark.sql(f"ALTER TABLE {self.qualified(table)} RECOVER PARTITIONS")
-            return self._repoint(spec.name, {**self.properties(spec.name), STORED: table})
-        q = self.stored(spec.name)[0]
-        known = set(self.ranges(spec.name))
-        old = {r: self.range_location(spec.name, r) for r in written if r in known}
-        new = [r for r in written if r not in known]
-
-        def locate(key_range: int, where: str) -> None:
-            self.spark.sql(f"ALTER TABLE {q} PARTITION ({RANGE}={key_range}) "
-                           f"SET LOCATION '{where}'")
-
-        def undo() -> None:
-            for r, where in old.items():
-                locate(r, where)
-            if new:
-                self.spark.sql(f"ALTER TABLE {q} DROP IF EXISTS " + ", ".join(
-                    f"PARTITION ({RANGE}={r})" for r in new))
-            self.spark.catalog.refreshTable(q)
+        undo: list[Callable[[], None]] = []
+
+        def back() -> None:
+            for step in reversed(undo):
+                step()
 
         try:
-            if new:
-                self.spark.sql(f"ALTER TABLE {q} ADD " + " ".join(
-                    f"PARTITION ({RANGE}={r}) LOCATION '{path}/{RANGE}={r}'" for r in new))
-            for r in old:
-                locate(r, f"{path}/{RANGE}={r}")
-            self.spark.catalog.refreshTable(q)
+            for spec, written in writes:
+                if written is not None:
+                    undo.append(self.switch_ranges(spec, written))
         except Exception:
-            undo()
+            back()
             raise
-        log.info("table %s: %d key ranges now under %s", q, len(written), path)
-        return undo
+        return back
 
     def read_ranges(self, spec: TargetSpec, ranges: list[int]) -> DataFrame:
         """The stored rows that a write of the given key ranges replaces: those ranges only
@@ -248,24 +284,23 @@ class Warehouse:
         table = self.spark.table(self.qualified(spec.name))
         return table.where(F.col(RANGE).isin(list(ranges))).drop(RANGE)
 
+    def holding(self, spec: TargetSpec, keys: DataFrame) -> DataFrame:
+        """The stored rows among which all of ``keys`` are found that the table has: only the key
+        ranges that they fall in are read."""
+        if not self.is_ranged(spec.name):
+            return self.read(spec.name)
+        return self.read_ranges(spec, self.touched_ranges(spec, keys))
+
     def load_ranged(self, spec: TargetSpec, df: DataFrame) -> int:
         """Replace the whole content of ``spec``'s table by ``df``; returns the rows written."""
-        path, written, rows = self.write_ranges(spec, df)
-        self.switch_ranges(spec, path, written, drop_others=True)
-        self.set_row_count(spec.name, rows)
-        return rows
+        written = self.write_ranges(spec, df)
+        self.switch_ranges(spec, written)
+        return written.rows
 
     def row_count(self, name: str) -> int:
-        """Rows of a table, kept as a table property by every load (counted if missing)."""
+        """Rows of a table. Every load keeps it as a property; it is counted where it is missing."""
         known = self.properties(name).get(ROW_COUNT)
-        if known is not None:
-            return int(known)
-        rows = self.read(name).count()
-        self.set_row_count(name, rows)
-        return rows
-
-    def set_row_count(self, name: str, rows: int) -> None:
-        self.set_properties(name, {ROW_COUNT: rows})
+        return int(known) if known is not None else self.read(name).count()
 
 
 def create_tables(warehouse: Warehouse, specs, sources: dict | None = None) -> list[str]:

@@ -17,6 +17,9 @@ Within a micro-batch, which may hold several extracts:
    its values, with ``etl_timestamp`` set to its ``extracted_at``; a key new to the table keeps
    the ``created_at`` of its first accepted extract.
 
+How many orders have each status is kept up to date extract by extract, also where a micro-batch
+holds several: the counts table gets, for every extract, the new count of each status it touched.
+
 No watermark is set: a late change must still apply, and no aggregation state is kept.
 """
 
@@ -25,13 +28,14 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.cleanse import accepted, conform_to_target, prepare_orders, rejected
 from ..operators.upsert import upsert
 from ..plans.tables import Warehouse
 from ..schemas import FACT_ORDERS_SPEC, ORDER_CHANGES
+from ..session import store
 
 log = logging.getLogger(__name__)
 
@@ -60,35 +64,30 @@ class OrderStreamApplier:
         if batch_id <= self.last_batch_id():
             log.info("micro-batch %d was applied before; skipped", batch_id)
             return
-        latest = (batch.select(*FEED_COLUMNS)
-                  .groupBy("extracted_at", "order_id")
-                  .agg(F.max_by(F.struct(*FEED_COLUMNS),
-                                F.struct("updated_at", F.struct(*FEED_COLUMNS))).alias("r"))
-                  .select("r.*"))
-        prepared = prepare_orders(latest, self.customers, self.products,
-                                  carry=("extracted_at",)).persist()
-        try:
-            self._quarantine(prepared, batch_id)
-            final = self._final_rows(accepted(prepared)).checkpoint(eager=True)
-        finally:
-            prepared.unpersist()
+        latest = store(batch.select(*FEED_COLUMNS)
+                       .groupBy("extracted_at", "order_id")
+                       .agg(F.max_by(F.struct(*FEED_COLUMNS),
+                                     F.struct("updated_at", F.struct(*FEED_COLUMNS))).alias("r"))
+                       .select("r.*"), "latest-versions")
+        prepared = store(prepare_orders(latest, self.customers, self.products,
+                                        carry=("extracted_at",)), "judged-versions")
+        self._quarantine(prepared, batch_id)
+        good = accepted(prepared)
+        final = store(self._final_rows(good), "applied-versions")
         rows = final.count()
         if rows == 0:
             log.warning("micro-batch %d has no acceptable rows", batch_id)
             self._mark(self.fact, batch_id)
             return
         wh, spec = self.warehouse, FACT_ORDERS_SPEC
-        ranges = sorted(r[0] for r in final.select(wh.key_range(spec).alias("r")).distinct()
-                        .collect())
-        target = wh.read_ranges(spec, ranges)
+        ranges = wh.touched_ranges(spec, final)
         # The counts move first, in one step with the id of the batch they include, so a replay
         # after a failure neither skips nor repeats their update.
         if self.counts and self.last_batch_id(self.counts) < batch_id:
-            wh.replace(self.counts, self._counts_after(target, final),
+            wh.replace(self.counts, self._counts_after(wh.read_ranges(spec, ranges), good, batch_id),
                        properties={LAST_BATCH: batch_id})
-        plan = upsert(target, final, "order_id", None, stamp="etl_timestamp")
-        path, written, _ = wh.write_ranges(spec, plan.table, ranges)
-        wh.switch_ranges(spec, path, written)
+        wh.switch_ranges(spec, wh.rewrite(spec, ranges, lambda stored: upsert(
+            stored, final, "order_id", None, stamp="etl_timestamp").table))
         self._mark(self.fact, batch_id)
         self.applied.append((batch_id, rows))
 
@@ -111,23 +110,40 @@ class OrderStreamApplier:
     def _mark(self, table: str, batch_id: int) -> None:
         self.warehouse.set_properties(table, {LAST_BATCH: batch_id})
 
-    def _counts_after(self, target: DataFrame, final: DataFrame) -> DataFrame:
-        """Status counts after the upsert, from the stored counts and this batch's changes:
-        -1 for the stored status of every updated key, +1 for every new status. ``target`` holds
-        at least the stored rows of the changed keys."""
-        current = (self.warehouse.read(self.counts) if self.warehouse.exists(self.counts)
-                   else status_counts(self.warehouse.read(self.fact)))
-        before = (target.join(final.select("order_id"), "order_id", "left_semi")
-                  .select("status", F.lit(-1).alias("d")))
-        after = final.select("status", F.lit(1).alias("d"))
-        delta = (before.unionByName(after).groupBy("status").agg(F.sum("d").alias("d"))
-                 .select(F.col("status").alias("_ds"), "d"))
-        now = current.select(F.col("status").alias("_cs"), "orders")
-        merged = now.join(delta, F.col("_cs").eqNullSafe(F.col("_ds")), "full_outer")
-        return merged.select(
-            F.coalesce("_cs", "_ds").alias("status"),
-            (F.coalesce("orders", F.lit(0)) + F.coalesce("d", F.lit(0)))
-            .cast("bigint").alias("orders")).where(F.col("orders") > 0)
+    def _counts_after(self, stored: DataFrame, good: DataFrame, batch_id: int) -> DataFrame:
+        """The counts table with the new counts after each extract of this micro-batch.
+
+        An accepted version takes its order out of the status it had, in the extract before or in
+        the table, and puts it into its own. ``stored`` holds at least the stored rows of its keys.
+        """
+        known = (self.warehouse.read(self.counts) if self.warehouse.exists(self.counts)
+                 else status_counts(self.warehouse.read(self.fact)).select(
+                     F.lit(-1).cast("bigint").alias("batch_id"),
+                     F.lit(None).cast("timestamp_ntz").alias("extracted_at"), "status", "orders"))
+        before = stored.select("order_id", F.struct("status").alias("_stored"))
+        turn = Window.partitionBy("order_id").orderBy("extracted_at")
+        moves = (good.select("order_id", "extracted_at", "status").join(before, "order_id", "left")
+                 .withColumn("_left", F.coalesce(F.lag(F.struct("status")).over(turn), "_stored")))
+        changes = moves.select("extracted_at", F.explode(F.array(
+            F.struct("status", F.lit(1).alias("d")),
+            F.struct(F.col("_left.status").alias("status"),
+                     F.when(F.col("_left").isNotNull(), -1).otherwise(0).alias("d")))).alias("m"))
+        delta = (changes.where("m.d != 0").groupBy("extracted_at", F.col("m.status").alias("_status"))
+                 .agg(F.sum("m.d").alias("d")))
+        now = current_status_counts(known)
+        so_far = Window.partitionBy("_status").orderBy("extracted_at")
+        new = delta.join(now, F.col("status").eqNullSafe(F.col("_status")), "left").select(
+            F.lit(batch_id).cast("bigint").alias("batch_id"), "extracted_at",
+            F.col("_status").alias("status"),
+            (F.coalesce("orders", F.lit(0)) + F.sum("d").over(so_far)).alias("orders"))
+        return known.unionByName(new)
+
+
+def current_status_counts(counts: DataFrame) -> DataFrame:
+    """Orders per status after the last extract in the counts table; statuses left empty are out."""
+    return (counts.groupBy("status")
+            .agg(F.max_by("orders", F.struct("batch_id", "extracted_at")).alias("orders"))
+            .where("orders > 0"))
 
 
 def status_counts(fact: DataFrame) -> DataFrame:

@@ -115,11 +115,11 @@ def test_load_rewrites_only_touched_ranges(spark, folder):
                         range_widths={"dim_customers": 2})
     ws.warehouse.load_ranged(DIM_CUSTOMERS_SPEC, spark.createDataFrame(
         DIM_C + [(9,) + DIM_C[0][1:]], DIM_CUSTOMERS))
-    location = lambda: ws.warehouse.range_location("dim_customers", 4)
+    location = lambda: ws.warehouse.layout("dim_customers")[4]
     untouched = location()
     result = load_customers(ws, "2024-01-30", "2024-01-30 18:00:00")
     assert location() == untouched  # keys 1 and 4 changed; key 9's range was not rewritten
-    assert sorted(ws.warehouse.ranges("dim_customers")) == [0, 2, 4]
+    assert sorted(ws.warehouse.layout("dim_customers")) == [0, 2, 4]
     assert result.rows_after == ws.table("dim_customers").count() == 3
 
 
@@ -149,14 +149,12 @@ def test_next_run_loads_into_the_same_warehouse(spark, folder):
         == [0, 0, 0]
 
 
-@pytest.mark.parametrize("failing", ["ADD PARTITION", "SET LOCATION"])
+@pytest.mark.parametrize("failing", ["ADD PARTITION", "CREATE OR REPLACE VIEW"])
 def test_failed_switch_is_taken_back(spark, folder, monkeypatch, failing):
     names = ("dim_customers", "dim_products", "fact_orders")
     ws = Workspace.open(spark, folder, range_widths=dict.fromkeys(names, 1))
     for name, spec in zip(names, (DIM_CUSTOMERS_SPEC, DIM_PRODUCTS_SPEC, FACT_ORDERS_SPEC)):
         ws.warehouse.load_ranged(spec, ws.table(name))
-    if failing == "SET LOCATION":  # the second run finds all its key ranges stored
-        refresh_warehouse(ws, "2024-01-30", "2024-01-30 18:00:00")
     before = {n: sorted(ws.table(n).collect()) for n in names}
     real, failed = type(spark).sql, []
 

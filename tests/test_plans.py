@@ -5,7 +5,7 @@ import io
 
 from starweave.operators.upsert import upsert
 from starweave.plans import extract_jobs, load_jobs, report_jobs
-from starweave.plans.loads import customer_batch
+from starweave.plans.loads import change_window, customer_batch
 from starweave.plans.workspace import Workspace
 from starweave.session import store
 
@@ -29,7 +29,7 @@ def test_projection_is_pruned(spark, data_root):
 
 def test_load_plan_is_native(spark, data_root):
     ws = Workspace.open(spark, f"{data_root}/sf0.01")
-    batch = customer_batch(ws, "2024-01-30")
+    batch = customer_batch(ws, change_window("2024-01-30"))
     for df in (batch, report_jobs.state_sales_summary(spark, f"{data_root}/sf0.01"),
                load_jobs.quarantine_report(spark, f"{data_root}/sf0.01")):
         plan = _plan(df)

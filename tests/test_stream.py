@@ -1,6 +1,7 @@
 """The order stream: several micro-batches, a restart and a replay equal one ordered apply."""
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from starweave.plans.tables import Warehouse
 from starweave.schemas import (DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS, FACT_ORDERS_SPEC,
                                ORDER_CHANGES)
-from starweave.streaming.order_stream import OrderStreamApplier, run_order_stream
+from starweave.streaming.order_stream import (OrderStreamApplier, current_status_counts,
+                                              run_order_stream)
 
 X1, X2, X3 = (dt.datetime(2024, 1, 23, h) for h in (0, 6, 12))
 U = [dt.datetime(2024, 1, 22, 10, m, 0, 700000) for m in range(6)]
@@ -71,11 +73,9 @@ def test_stream_restart_and_replay(spark, scratch):
     # order 2's X2 row has no total, so the key keeps its X1 state.
     assert state[2]["status"] == "pending" and state[2]["etl_timestamp"] == X1
     assert state[4]["created_at"] == OLD and state[9]["status"] is None
-    counts = {r["status"]: r["orders"] for r in wh.read("status_counts").collect()}
-    expected = {}
-    for r in state.values():
-        expected[r["status"]] = expected.get(r["status"], 0) + 1
-    assert counts == expected
+    counts = current_status_counts(wh.read("status_counts"))
+    assert {r["status"]: r["orders"] for r in counts.collect()} == Counter(
+        r["status"] for r in state.values())
     # Replaying the last micro-batch by hand is recognised and changes nothing.
     replay = OrderStreamApplier(wh, customers, products, q)
     last = replay.last_batch_id()
@@ -93,3 +93,10 @@ def test_one_micro_batch_equals_many(spark, scratch):
     assert state[1]["status"] == "delivered" and state[1]["etl_timestamp"] == X3
     assert state[2]["etl_timestamp"] == X1 and set(state) == {1, 2, 4, 9}
     assert wh.read("fact_orders").groupBy("order_id").count().where(F.col("count") > 1).count() == 0
+    assert wh.row_count("fact_orders") == 4
+    # One update per extract: order 1 and 2 are new or pending in X1, order 1 ships in X2, order 1
+    # is delivered and order 4 arrives in X3.
+    updates = {(r.extracted_at, r.status): r.orders for r in
+               wh.read("status_counts").where("batch_id >= 0").collect()}
+    assert updates == {(X1, "none"): 0, (X1, "pending"): 2, (X2, "pending"): 1, (X2, "shipped"): 1,
+                       (X3, "shipped"): 0, (X3, "delivered"): 1, (X3, "pending"): 2}
