@@ -241,7 +241,7 @@ _WINDOW_SQL = "updated_at >= TIMESTAMP '2024-01-29 00:00:00'"
 _RUN_TS_SQL = "TIMESTAMP '2024-01-30 18:00:00'"
 
 
-def _round_sql(c: str) -> str:
+def round_sql(c: str) -> str:
     return f"date_trunc('second', {c} + INTERVAL 500 MILLISECOND)"
 
 
@@ -255,9 +255,9 @@ def _upsert_sql(target: str, key: str, columns: list[str]) -> str:
     for c in columns:
         if c == "created_at":
             values.append(f"CASE WHEN t.{key} IS NOT NULL THEN t.created_at "
-                          f"ELSE {_round_sql('a.created_at')} END AS created_at")
+                          f"ELSE {round_sql('a.created_at')} END AS created_at")
         elif c == "updated_at":
-            values.append(f"{_round_sql('a.updated_at')} AS updated_at")
+            values.append(f"{round_sql('a.updated_at')} AS updated_at")
         elif c == "etl_timestamp":
             values.append(f"{_RUN_TS_SQL} AS etl_timestamp")
         else:
@@ -276,8 +276,8 @@ a AS (SELECT * FROM b WHERE {_fits(DIM_CUSTOMERS_SPEC.max_lengths)})
 {_upsert_sql("wh_dim_customers", "customer_id", DIM_CUSTOMERS_SPEC.columns)}
 """
 
-PRODUCTS_LOAD_SQL = f"""
-WITH b AS (
+# The changed products that can be loaded, as the common table expression ``a``.
+ACCEPTED_PRODUCTS_SQL = f"""b AS (
   SELECT p.product_id, p.product_name, p.supplier_id, s.supplier_name,
          {_CATEGORY_SQL} AS category, p.price, p.cost, {_MARGIN_SQL} AS margin,
          p.stock_quantity, p.created_at, p.updated_at
@@ -286,7 +286,10 @@ WITH b AS (
 a AS (SELECT product_id, product_name, supplier_id, supplier_name, category, price, cost,
              margin::DECIMAL(5,2) AS profit_margin, stock_quantity, created_at, updated_at
       FROM b WHERE price IS NOT NULL AND cost IS NOT NULL AND abs(margin) <= 999.99
-        AND {_fits(DIM_PRODUCTS_SPEC.max_lengths)})
+        AND {_fits(DIM_PRODUCTS_SPEC.max_lengths)})"""
+
+PRODUCTS_LOAD_SQL = f"""
+WITH {ACCEPTED_PRODUCTS_SQL}
 {_upsert_sql("wh_dim_products", "product_id", DIM_PRODUCTS_SPEC.columns)}
 """
 
@@ -360,7 +363,7 @@ WITH b AS (
          {_STATE_SQL} AS state, zip_code, created_at, updated_at
   FROM src_customers WHERE {_WINDOW_SQL})
 SELECT customer_id, first_name, last_name, email, phone, address, city, state, zip_code,
-       {_round_sql("created_at")} AS created_at, {_round_sql("updated_at")} AS updated_at,
+       {round_sql("created_at")} AS created_at, {round_sql("updated_at")} AS updated_at,
        {_RUN_TS_SQL} AS etl_timestamp
 FROM b WHERE {_fits(DIM_CUSTOMERS_SPEC.max_lengths)}
 """
@@ -389,7 +392,7 @@ WITH b AS (
   FROM src_products p LEFT JOIN src_suppliers s ON p.supplier_id = s.supplier_id)
 SELECT product_id, product_name, supplier_id, supplier_name, category, price, cost,
        margin::DECIMAL(5,2) AS profit_margin, stock_quantity,
-       {_round_sql("created_at")} AS created_at, {_round_sql("updated_at")} AS updated_at,
+       {round_sql("created_at")} AS created_at, {round_sql("updated_at")} AS updated_at,
        {_RUN_TS_SQL} AS etl_timestamp
 FROM b WHERE price IS NOT NULL AND cost IS NOT NULL AND abs(margin) <= 999.99
   AND {_fits(DIM_PRODUCTS_SPEC.max_lengths)}
@@ -450,20 +453,21 @@ UNION ALL SELECT 'fact_orders', (SELECT count(*) FROM oa),
        (SELECT count(*) FROM o) - (SELECT count(*) FROM oa)
 """
 
-WAREHOUSE_REFRESH_SQL = f"""
-WITH cb AS (
+def star_counts_sql(customers: str, products: str, orders: str) -> str:
+    """What one load of the given source rows counts per table: extracted, accepted, updated and
+    stored before, as the common table expression ``r``."""
+    return f"""cb AS (
   SELECT customer_id, first_name, last_name, email, {_PHONE_SQL} AS phone, address, city,
-         {_STATE_SQL} AS state, zip_code FROM src_customers WHERE {_WINDOW_SQL}),
+         {_STATE_SQL} AS state, zip_code FROM {customers}),
 ca AS (SELECT customer_id AS k FROM cb WHERE {_fits(DIM_CUSTOMERS_SPEC.max_lengths)}),
 pb AS (
   SELECT p.product_id, p.product_name, s.supplier_name, {_CATEGORY_SQL} AS category,
          p.price, p.cost, {_MARGIN_SQL} AS margin
-  FROM src_products p LEFT JOIN src_suppliers s ON p.supplier_id = s.supplier_id
-  WHERE p.{_WINDOW_SQL}),
+  FROM {products} p LEFT JOIN src_suppliers s ON p.supplier_id = s.supplier_id),
 pa AS (SELECT product_id AS k FROM pb WHERE price IS NOT NULL AND cost IS NOT NULL
          AND abs(margin) <= 999.99 AND {_fits(DIM_PRODUCTS_SPEC.max_lengths)}),
 ob AS (SELECT order_id, customer_id, product_id, total_amount, {_STATUS_SQL} AS status
-       FROM src_orders WHERE {_WINDOW_SQL}),
+       FROM {orders}),
 oa AS (SELECT order_id AS k FROM ob WHERE total_amount IS NOT NULL AND length(status) <= 20
          AND (customer_id IS NULL OR customer_id IN (SELECT customer_id FROM wh_dim_customers)
               OR customer_id IN (SELECT k FROM ca))
@@ -482,7 +486,24 @@ r AS (
   UNION ALL
   SELECT 'fact_orders', (SELECT count(*) FROM ob), (SELECT count(*) FROM oa),
          (SELECT count(*) FROM oa WHERE k IN (SELECT order_id FROM wh_fact_orders)),
-         (SELECT count(*) FROM wh_fact_orders))
+         (SELECT count(*) FROM wh_fact_orders))"""
+
+
+# The source rows in the change window, as relations.
+WINDOW_SOURCES = tuple(f"(SELECT * FROM src_{t} WHERE {_WINDOW_SQL})"
+                       for t in ("customers", "products", "orders"))
+
+# The order fact after a refresh of the star, as the common table expression ``refreshed_orders``.
+ORDERS_AFTER_REFRESH_SQL = f"""{star_counts_sql(*WINDOW_SOURCES)},
+refreshed_orders AS (
+  SELECT product_id, order_date, quantity, total_amount FROM wh_fact_orders
+  WHERE order_id NOT IN (SELECT k FROM oa)
+  UNION ALL
+  SELECT product_id, order_date, quantity, greatest(total_amount, 0) FROM src_orders
+  WHERE order_id IN (SELECT k FROM oa))"""
+
+WAREHOUSE_REFRESH_SQL = f"""
+WITH {star_counts_sql(*WINDOW_SOURCES)}
 SELECT table_name, extracted, extracted - accepted AS rejected, accepted - updated AS inserted,
        updated, accepted - updated + 2 * updated AS affected,
        stored + accepted - updated AS rows_after

@@ -43,6 +43,10 @@ SRC_ORDERS = _fields(
 
 ORDER_CHANGES = T.StructType(SRC_ORDERS.fields + [T.StructField("extracted_at", TS, True)])
 
+SRC_DELETES = _fields(
+    ("delete_id", ID), ("order_id", ID), ("customer_id", ID), ("product_id", ID),
+    ("deleted_at", TS))
+
 DIM_CUSTOMERS = T.StructType(SRC_CUSTOMERS.fields + [T.StructField("etl_timestamp", TS, True)])
 
 DIM_PRODUCTS = _fields(
@@ -100,12 +104,31 @@ FACT_ORDERS_SPEC = TargetSpec(
     max_lengths={"status": 20},
     required=("total_amount",))
 
+# The columns whose change gives a product a new version in its history.
+VERSIONED = ("product_name", "supplier_id", "supplier_name", "category", "price", "cost",
+             "profit_margin")
+
+PRODUCT_HISTORY = T.StructType(
+    [DIM_PRODUCTS["product_id"], T.StructField("is_current", T.BooleanType()),
+     T.StructField("valid_from", TS), T.StructField("valid_to", TS)]
+    + [DIM_PRODUCTS[c] for c in VERSIONED])
+
+PRODUCT_HISTORY_SPEC = TargetSpec(
+    name="product_history", entity="products", key="product_id", schema=PRODUCT_HISTORY)
+
+# Orders that could not be loaded, as last delivered, with every reason and the run that says so.
+ORDER_QUARANTINE_SPEC = TargetSpec(
+    name="order_quarantine", entity="orders", key="order_id", stamp="rejected_at",
+    schema=T.StructType(SRC_ORDERS.fields + [T.StructField("reasons", T.ArrayType(T.StringType())),
+                                             T.StructField("rejected_at", TS)]))
+
 SOURCE_SCHEMAS = {
     "src_suppliers": SRC_SUPPLIERS,
     "src_customers": SRC_CUSTOMERS,
     "src_products": SRC_PRODUCTS,
     "src_orders": SRC_ORDERS,
     "order_changes": ORDER_CHANGES,
+    "src_deletes": SRC_DELETES,
     "wh_dim_customers": DIM_CUSTOMERS,
     "wh_dim_products": DIM_PRODUCTS,
     "wh_fact_orders": FACT_ORDERS,

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("src_suppliers", "src_customers", "src_products", "src_orders", "order_changes",
+TABLES = ("src_suppliers", "src_customers", "src_products", "src_orders", "order_changes", "src_deletes",
           "wh_dim_customers", "wh_dim_products", "wh_fact_orders")
 
 
