@@ -429,8 +429,8 @@ o AS (SELECT order_id AS key, total_amount, {_STATUS_SQL} AS status FROM src_ord
        "SELECT 'orders', key, 'status', 'too_long' FROM o WHERE length(status) > 20",
        "SELECT 'orders', key, 'total_amount', 'required_null' FROM o WHERE total_amount IS NULL"])
 
-WAREHOUSE_INITIAL_LOAD_SQL = f"""
-WITH c AS (
+# What a first full load accepts, as the common table expressions ``ca``, ``pa`` and ``oa``.
+INITIAL_STAR_SQL = f"""c AS (
   SELECT customer_id, first_name, last_name, email, {_PHONE_SQL} AS phone, address, city,
          {_STATE_SQL} AS state, zip_code FROM src_customers),
 ca AS (SELECT customer_id FROM c WHERE {_fits(DIM_CUSTOMERS_SPEC.max_lengths)}),
@@ -444,7 +444,10 @@ o AS (SELECT order_id, customer_id, product_id, total_amount, {_STATUS_SQL} AS s
       FROM src_orders),
 oa AS (SELECT order_id FROM o WHERE total_amount IS NOT NULL AND length(status) <= 20
          AND (customer_id IS NULL OR customer_id IN (SELECT customer_id FROM ca))
-         AND (product_id IS NULL OR product_id IN (SELECT product_id FROM pa)))
+         AND (product_id IS NULL OR product_id IN (SELECT product_id FROM pa)))"""
+
+WAREHOUSE_INITIAL_LOAD_SQL = f"""
+WITH {INITIAL_STAR_SQL}
 SELECT 'dim_customers' AS table_name, (SELECT count(*) FROM ca) AS loaded,
        (SELECT count(*) FROM c) - (SELECT count(*) FROM ca) AS rejected
 UNION ALL SELECT 'dim_products', (SELECT count(*) FROM pa),

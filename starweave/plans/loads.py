@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from ..operators.cleanse import (REASONS, KeyLookup, accepted, conform_to_target,
                                  prepare_customers, prepare_orders, prepare_products, rejected)
 from ..operators.extract import incremental_filter, supplier_enrich
+from ..operators.merge import use_kept_ids
 from ..operators.upsert import upsert
 from ..schemas import DIM_CUSTOMERS_SPEC, DIM_PRODUCTS_SPEC, FACT_ORDERS_SPEC, TargetSpec
 from ..session import store
-from .tables import RangeWrite
+from .tables import RangeWrite, Warehouse
 from .workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -76,8 +77,22 @@ def change_window(as_of, lookback_days: int | None = 1) -> Selection:
     return lambda source, spec: incremental_filter(source, as_of, lookback_days=lookback_days)
 
 
+MERGED = "merged_customers"  # the warehouse's map from merged to kept customer ids
+
+
+def kept_customers(warehouse: Warehouse | None, orders: DataFrame) -> DataFrame:
+    """Orders with the kept id in place of a customer's that was merged away."""
+    if warehouse is None or not warehouse.exists(MERGED):
+        return orders
+    return use_kept_ids(orders, warehouse.read(MERGED))
+
+
 def customer_batch(ws: Workspace, select: Selection) -> DataFrame:
-    return prepare_customers(select(ws.source("src_customers"), DIM_CUSTOMERS_SPEC))
+    """Selected customers, cleansed and judged; those merged into another one are left out."""
+    changed = select(ws.source("src_customers"), DIM_CUSTOMERS_SPEC)
+    if ws.warehouse is not None and ws.warehouse.exists(MERGED):
+        changed = changed.join(ws.warehouse.read(MERGED), "customer_id", "left_anti")
+    return prepare_customers(changed)
 
 
 def product_batch(ws: Workspace, select: Selection) -> DataFrame:
@@ -94,7 +109,8 @@ def order_batch(ws: Workspace, select: Selection, customers: DataFrame | KeyLook
 
     They are written before their keys are looked up, so both see the same rows.
     """
-    changed = store(select(ws.source("src_orders"), FACT_ORDERS_SPEC), "changed-orders")
+    changed = store(kept_customers(ws.warehouse, select(ws.source("src_orders"), FACT_ORDERS_SPEC)),
+                    "changed-orders")
     changed = changed.withColumn(ORIGINAL_TOTAL, F.col("total_amount"))
     return prepare_orders(changed, customers, products, carry=(ORIGINAL_TOTAL,))
 

@@ -17,7 +17,7 @@ from ..schemas import (DIM_CUSTOMERS_SPEC, DIM_PRODUCTS_SPEC, FACT_ORDERS_SPEC,
                        ORDER_QUARANTINE_SPEC)
 from ..session import store
 from .load_jobs import QUARANTINE_REPORT_SQL, WINDOW_SOURCES, star_counts_sql
-from .loads import (LoadResult, build_load, change_window, load_customers, load_products,
+from .loads import (LoadResult, build_load, change_window, kept_customers, load_customers, load_products,
                     order_batch, stored_keys)
 from .params import STANDARD_AS_OF, STANDARD_RUN_TS
 from .tables import RangeWrite, create_tables
@@ -58,7 +58,7 @@ def release_orders(ws: Workspace, run_ts) -> DataFrame:
     order was held. Fact and quarantine change together or not at all.
     """
     wh = ws.warehouse
-    held = store(ws.table(HELD.name), "held-orders")
+    held = store(kept_customers(wh, ws.table(HELD.name)), "held-orders")
     judged = prepare_orders(held, stored_keys(ws, DIM_CUSTOMERS_SPEC),
                             stored_keys(ws, DIM_PRODUCTS_SPEC), carry=("reasons", HELD.stamp))
     loaded = (wh.holding(FACT_ORDERS_SPEC, held).join(held.select("order_id"), "order_id", "left_semi")

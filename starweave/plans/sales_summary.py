@@ -21,11 +21,7 @@ from .workspace import Workspace
 SUMMARY = "sales_summary"
 GROUP = ["order_date", "category"]
 SALE = ["order_id", "product_id", "order_date", "quantity", "total_amount"]
-# Sums over no value are NULL, so the values behind them are counted too.
-FIGURES = {"orders": F.sum("_sign"), "units": F.sum(F.col("quantity") * F.col("_sign")),
-           "revenue": F.sum(F.col("total_amount") * F.col("_sign")),
-           "n_units": F.sum(F.when(F.col("quantity").isNotNull(), F.col("_sign")).otherwise(0)),
-           "n_revenue": F.sum(F.when(F.col("total_amount").isNotNull(), F.col("_sign")).otherwise(0))}
+# The summary's figures. Sums over no value are NULL, so the values behind them are counted too.
 TYPES = {"orders": "bigint", "units": "bigint", "revenue": "decimal(20,2)", "n_units": "bigint",
          "n_revenue": "bigint"}
 
@@ -36,8 +32,12 @@ def summarise(sales: DataFrame, categories: DataFrame) -> DataFrame:
     ``categories`` gives the category of a product; orders without one form the NULL group. Sales
     are summed per product first, so a best-seller is a few rows when the category is joined.
     """
+    sign, units, revenue = F.col("_sign"), F.col("quantity"), F.col("total_amount")
     per_product = sales.groupBy("product_id", "order_date").agg(
-        *[f.alias(c) for c, f in FIGURES.items()])
+        F.sum(sign).alias("orders"), F.sum(units * sign).alias("units"),
+        F.sum(revenue * sign).alias("revenue"),
+        F.sum(F.when(units.isNotNull(), sign).otherwise(0)).alias("n_units"),
+        F.sum(F.when(revenue.isNotNull(), sign).otherwise(0)).alias("n_revenue"))
     return (per_product.join(categories.select("product_id", "category"), "product_id", "left")
             .groupBy(*GROUP).agg(*[F.sum(c).cast(t).alias(c) for c, t in TYPES.items()]))
 

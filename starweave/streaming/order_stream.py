@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from ..operators.cleanse import accepted, conform_to_target, prepare_orders, rejected
 from ..operators.upsert import upsert
+from ..plans.loads import kept_customers
 from ..plans.tables import Warehouse
 from ..schemas import FACT_ORDERS_SPEC, ORDER_CHANGES
 from ..session import store
@@ -64,7 +65,7 @@ class OrderStreamApplier:
         if batch_id <= self.last_batch_id():
             log.info("micro-batch %d was applied before; skipped", batch_id)
             return
-        latest = store(batch.select(*FEED_COLUMNS)
+        latest = store(kept_customers(self.warehouse, batch.select(*FEED_COLUMNS))
                        .groupBy("extracted_at", "order_id")
                        .agg(F.max_by(F.struct(*FEED_COLUMNS),
                                      F.struct("updated_at", F.struct(*FEED_COLUMNS))).alias("r"))
