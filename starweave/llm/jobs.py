@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import cascade, host_paths, packing, phrase_index, repeats, segments, simhash, warc
+from . import (cascade, host_paths, packing, phrase_index, repeats, segments, simhash, top_vectors,
+               warc)
 from .columns import row_key
 from .tokens import share_tokenizer
 
@@ -89,6 +90,13 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
                         F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five most similar embeddings of every fiftieth one, by exact integer inner product."""
+    vectors = top_vectors.quantised(_read(spark, base_dir, "embeddings"))
+    return top_vectors.nearest(vectors, vectors.where("id % 50 = 0")).select(
+        "query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document, how many words lie in passages that the corpus repeats, and a digest of the
     words that remain without them."""
