@@ -10,6 +10,7 @@
 * ``packing``      token sequences filled by best-two-fit
 * ``simhash``      near-duplicate documents by SimHash fingerprints and vantage-point shards
 * ``repeats``      removal of word windows that occur more than once in the corpus
+* ``periods``      stretches of text that repeat themselves, cut to their first period
 * ``top_vectors``  exact nearest vectors by inner product, with MaxScore pruning
 * ``turn_repair``  cheapest edits that give conversations a well-formed order of roles
 
