@@ -157,7 +157,7 @@ GROUP BY extracted_at, order_id HAVING sum(n) > 1 OR order_id IS NULL
 
 
 def _changed_attribute_counts_sql() -> str:
-    from .load_jobs import _PHONE_SQL, _STATE_SQL, _WINDOW_SQL, _round_sql
+    from .load_jobs import _PHONE_SQL, _STATE_SQL, _WINDOW_SQL, round_sql
     from ..operators.quality import COMPARED_COLUMNS
     diff = {c: f"b.{c} IS DISTINCT FROM s.{c}" for c in COMPARED_COLUMNS}
     joined = "FROM b JOIN wh_dim_customers s ON b.customer_id = s.customer_id"
@@ -168,7 +168,7 @@ def _changed_attribute_counts_sql() -> str:
     return f"""
 WITH b AS (
   SELECT customer_id, first_name, last_name, email, {_PHONE_SQL} AS phone, address, city,
-         {_STATE_SQL} AS state, zip_code, {_round_sql("updated_at")} AS updated_at
+         {_STATE_SQL} AS state, zip_code, {round_sql("updated_at")} AS updated_at
   FROM src_customers WHERE {_WINDOW_SQL})
 """ + " UNION ALL ".join(parts)
 
