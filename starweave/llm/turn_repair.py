@@ -54,7 +54,7 @@ def mark_faults(turns: DataFrame) -> DataFrame:
                         F.coalesce("text", space).alias("text"))
     rows = assign_serial_ids(rows, [F.col("conv_id"), F.col("turn").asc_nulls_first(), F.col("role"),
                                     F.col("text")], 0, "n")
-    rows = store(rows.withColumn("_words", F.sha2(F.col("text").cast("binary"), 256)), "turns")
+    rows = rows.withColumn("_words", F.sha2(F.col("text").cast("binary"), 256))
     # The first of equal turns is found by grouping, which Spark does in part before it shuffles, and
     # joined by its own number; so a turn repeated without end is no burden for one task.
     first = rows.groupBy("conv_id", "role", "_words").agg(F.min("n").alias("n")).select(
