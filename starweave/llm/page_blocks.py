@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import lru_cache
+from hashlib import sha1
 from html import unescape
 from typing import NamedTuple
 
@@ -24,11 +25,14 @@ DROPPED = frozenset("""aside button canvas dialog footer iframe input math menu
 FORM_PARTS = frozenset("datalist label legend".split())
 # Words in class, id or role attributes that mark something beside the article.
 BESIDE = frozenset("""ad ads advert advertisement advertising advertorial alert banner breadcrumb
-    breadcrumbs comment commentlist comments consent cookie cookies copyright disclaimer discussion
-    disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices
-    notification outbrain pager pagination paywall popup promo promotion related replies respond search
-    share sharing sidebar signup skyscraper social sponsor sponsored subscribe taboola toolbar
-    widget""".split())
+    breadcrumbs consent cookie cookies copyright disclaimer footer gdpr login masthead menu modal nav
+    navbar navigation newsletter notice notices notification outbrain pager pagination paywall popup
+    promo promotion related search share sharing sidebar signup skyscraper social sponsor sponsored
+    subscribe taboola toolbar widget""".split())
+# Words that mark what readers wrote, which may well be longer than the article.
+READERS = frozenset("comment commentlist comments discussion disqus replies respond".split())
+# Classes that name what an article is about, not what an element is for.
+TOPIC = re.compile(r"(?:cat|category|post_tag|tag|tax|term|topic)[-_]")
 # Words that turn one of these marks into a remark on the layout, as in "has-sidebar".
 LAYOUT = frozenset("has no with without".split())
 CONTENT = frozenset("article body content entry main post story text".split())
@@ -43,7 +47,7 @@ HEAD_ONLY = frozenset("base link meta noscript script style template title".spli
 INLINE = frozenset("a abbr b cite code em i mark q s small span strong sub sup time u".split())
 ARTICLE = 200  # what being marked as the article is worth, in characters of text
 PARAGRAPH = 80  # characters from which a block counts as prose
-LONGEST_PATH = 1000  # characters; elements nested deeper share their ancestor's path
+LONGEST_PATH = 1000  # characters from which a digest stands for the outer part of a path
 LIMITS = CONTAINERS | CELLS | {"table", "li"}
 # An element that opens while one of these is open ends it, up to the nearest enclosing limit.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -59,7 +63,8 @@ class Traits(NamedTuple):
     """What a start tag says about its element."""
 
     step: str
-    beside: bool
+    mark: str
+    anchor: bool
     hidden: bool
     header: bool
     bonus: int
@@ -70,17 +75,22 @@ def _traits(tag: str, attributes: str) -> Traits:
     values = {}
     for name, *value in _ATTRIBUTE.findall(attributes):
         values.setdefault(name.lower(), unescape("".join(value)).lower())
-    names = [set(_WORDS.findall(n)) for k in ("class", "id", "role", "itemprop")
-             for n in values.get(k, "").split()]
-    own = [n for n in names if not n & LAYOUT]
+    names = {k: [set(_WORDS.findall(n)) for n in values.get(k, "").split() if not TOPIC.match(n)]
+             for k in ("class", "id", "role", "itemprop")}
+    if tag in HEADINGS:  # its id names a section, such as "related-work", for links to lead there
+        names["id"] = []
+    own = [n for k in names for n in names[k] if not n & LAYOUT]
+    mark = "readers" if any(n & READERS for n in own) else \
+        "beside" if any(n & BESIDE for n in own) else "form" if tag == "form" else ""
+    by_id = mark == "beside" and not any(n & BESIDE for k in names if k != "id" for n in names[k])
     classes = sorted(_DIGITS.sub("", c) for c in values.get("class", "").split())
     article = tag in ("article", "main") or "articlebody" in values.get("itemprop", "")
     return Traits(
-        ".".join([tag, *classes]), any(n & BESIDE for n in own) and tag not in ("html", "body"),
+        ".".join([tag, *classes]), "" if tag in ("html", "body") else mark, by_id and tag == "section",
         "hidden" in values or values.get("aria-hidden") == "true"
         or "display:none" in values.get("style", "").replace(" ", ""),
         tag == "header" or tag in CONTAINERS - {"body"} and any("header" in n for n in own),
-        ARTICLE if article else 50 if any(n & CONTENT for n in names) else 0)
+        ARTICLE if article else 50 if any(n & CONTENT for k in names for n in names[k]) else 0)
 
 
 class Element(NamedTuple):
@@ -88,6 +98,7 @@ class Element(NamedTuple):
     parent: int
     path: str
     dropped: bool
+    mark: str = ""
     bonus: int = 0
     header: bool = False
     link: bool = False
@@ -125,8 +136,8 @@ class Page:
                     at = end.start() if end else len(html)
         self._data(html[at:])
         self._end_block()
-        if self.forms:
-            self._drop_forms()
+        if any(element.mark for element in self.elements):
+            self._drop_marked()
 
     def _end_block(self) -> None:
         if self.inside:
@@ -168,10 +179,14 @@ class Page:
         in_form = tag in FORM_PARTS and self.forms and any(
             self.elements[i].tag == "form" for i in self.open)
         dropped = (above.dropped and not (title and above.header) or tag in DROPPED or in_form
-                   or own.beside or own.hidden or header and not title and tag not in INLINE)
-        longer = tag in CONTAINERS and tag != "body" and len(above.path) < LONGEST_PATH
-        path = f"{above.path}>{own.step}" if longer else above.path
-        self.elements.append(Element(tag, self.open[-1], path, dropped, own.bonus, header,
+                   or own.hidden or header and not title and tag not in INLINE)
+        path = above.path
+        if tag in CONTAINERS and tag != "body":
+            if len(path) > LONGEST_PATH:
+                path = f"{'article ' * ('article' in path)}{sha1(path.encode()).hexdigest()}"
+            path = f"{path}>{own.step}"
+        mark = "" if own.anchor and "article" in above.path else own.mark
+        self.elements.append(Element(tag, self.open[-1], path, dropped, mark, own.bonus, header,
                                      above.link or tag == "a"))
         self.open.append(len(self.elements) - 1)
 
@@ -193,22 +208,31 @@ class Page:
             if element.link:
                 self.links += len(data)
 
-    def _drop_forms(self) -> None:
-        """Drop the text of forms, but for those that wrap an article or most of the page's text."""
-        size = [0] * len(self.elements)
-        article = [False] * len(self.elements)
-        for block in self.blocks:
-            size[block.owner] += max(0, len(block.text) - block.links)
-        for i in range(len(size) - 1, 0, -1):
-            element = self.elements[i]
-            article[i] |= element.bonus == ARTICLE and size[i] > 0
-            size[element.parent] += size[i]
-            article[element.parent] |= article[i]
-        dropped = [False] * len(size)
-        for i, element in enumerate(self.elements[1:], 1):
-            dropped[i] = dropped[element.parent] or (
-                element.tag == "form" and not article[i] and 2 * size[i] < size[0])
-        self.blocks = [b for b in self.blocks if not dropped[b.owner]]
+    def _drop_marked(self) -> None:
+        """Drop the text of elements that are marked as forms, as readers' words or as something else
+        beside the article, unless the mark can't mean that.
+
+        A mark on what readers wrote doesn't count if there is hardly a paragraph outside of it. Any other
+        mark doesn't count for an element with at least half of the page's remaining text, nor for a form
+        that holds an article: such an element wraps the page, or is the article."""
+        elements, n = self.elements, len(self.elements)
+
+        def drop(gone: Callable[[int, list[int], bool], bool]) -> None:
+            size, article = [0] * n, [False] * n
+            for block in self.blocks:
+                size[block.owner] += max(0, len(block.text) - block.links)
+            for i in range(n - 1, 0, -1):
+                article[i] |= elements[i].bonus == ARTICLE and size[i] > 0
+                size[elements[i].parent] += size[i]
+                article[elements[i].parent] |= article[i]
+            out = [False] * n
+            for i in range(1, n):
+                out[i] = out[elements[i].parent] or bool(elements[i].mark) and gone(i, size, article[i])
+            self.blocks = [b for b in self.blocks if not out[b.owner]]
+
+        drop(lambda i, size, _: elements[i].mark == "readers" and size[0] - size[i] >= PARAGRAPH)
+        drop(lambda i, size, article: elements[i].mark != "readers" and 2 * size[i] < size[0]
+             and not (elements[i].mark == "form" and article))
 
     def scores(self) -> dict[int, int]:
         """How much each container looks like the article: long text counts for it and link text

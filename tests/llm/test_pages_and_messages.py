@@ -70,6 +70,30 @@ def test_article_in_several_containers():
     assert Page(columns).text_at(">div") == one and Page(columns).text_at(">main") == ""
 
 
+def test_one_word_in_a_class_drops_no_article():
+    story = f'<h2 id="cookies">A</h2><p>{ARTICLE}</p><h2 id="related-work">B</h2><p>{ARTICLE}</p>'
+    expected = f"A\n\n{ARTICLE.strip()}\n\nB\n\n{ARTICLE.strip()}"
+    beside = f"""<div class="sidebar"><p>{ARTICLE}</p></div><div class="cookie-notice">{ARTICLE}</div>
+      <section id="comments"><article><p>{ARTICLE * 9}</p></article></section>
+      <div class="related"><article>{ARTICLE}</article></div>"""
+    for topic in ("news", "social", "advertising", "search"):
+        page = f'<body><article class="post category-{topic} tag-{topic}">{story}</article>{beside}'
+        assert _text(page) == expected
+    for wrapper in ('<div class="content-sidebar-wrap">', '<section id="search">', '<div class="discussion">',
+                    '<div class="widget social">'):
+        end = f"</{wrapper[1:].split()[0]}>"
+        assert _text(f"<body>{wrapper}<div>{story}</div><div class=sidebar>{ARTICLE}</div>{end}") == expected
+    part = f'<section id="notices"><h2>C</h2><p>{ARTICLE}</section>'
+    assert _text(f"<article>{story}{part}</article>") == f"{expected}\n\nC\n\n{ARTICLE.strip()}"
+
+
+def test_deep_containers_keep_paths_of_their_own():
+    page = Page('<div class="a-long-name-of-a-class">' * 200 + "<div>x</div><section>y</section>")
+    paths = {b.text: page.elements[b.owner].path for b in page.blocks}
+    assert paths["x"] != paths["y"] and max(map(len, paths.values())) < 1100
+    assert len({e.path for e in page.elements}) == len(page.elements)
+
+
 def test_form_around_the_page():
     search = "<form><label>Find</label><input name=q>in all pages<button>Go</button></form>"
     story = f"<h1>A</h1><p>{ARTICLE}</p>"
