@@ -22,14 +22,12 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
-    if isinstance(v, decimal.Decimal):
-        return ("n", float(v))
-    if isinstance(v, float):
-        return ("n", v)
     if isinstance(v, bool):
         return ("b", v)
-    if isinstance(v, int):
-        return ("n", float(v))
+    if isinstance(v, (int, decimal.Decimal)):
+        return ("n", decimal.Decimal(v))
+    if isinstance(v, float):
+        return ("n", v)
     if isinstance(v, dt.datetime):
         return ("t", v.replace(tzinfo=None).isoformat())
     if isinstance(v, dt.date):
@@ -38,7 +36,8 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((v is None, repr(v)) for v in row)
+    """An order in which equal rows of both engines come to the same place, whatever type a number has."""
+    return tuple((v is None, f"{float(v[1]):+.9e}" if v and v[0] == "n" else repr(v)) for v in row)
 
 
 def normalise(rows) -> list[tuple]:
@@ -46,12 +45,12 @@ def normalise(rows) -> list[tuple]:
 
 
 def same_value(a, b, rel=1e-9) -> bool:
+    """Whole numbers and decimals must agree exactly; only floating-point numbers have a tolerance."""
     if a is None or b is None:
         return a is None and b is None
-    if a[0] == "n" and b[0] == "n":
-        if math.isnan(a[1]) and math.isnan(b[1]):
-            return True
-        return math.isclose(a[1], b[1], rel_tol=rel, abs_tol=1e-9)
+    if a[0] == "n" == b[0] and (isinstance(a[1], float) or isinstance(b[1], float)):
+        x, y = float(a[1]), float(b[1])
+        return math.isnan(x) and math.isnan(y) or math.isclose(x, y, rel_tol=rel, abs_tol=1e-9)
     return a == b
 
 
