@@ -10,6 +10,7 @@ evidence that texts of any length share.
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,9 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, LongType, StructField, StructType)
 
+from ..session import store
 from .columns import utf8
 from .phrase_index import split_words
 
+log = logging.getLogger(__name__)
+
+FOLDS = 5
+SETTINGS = tuple((prior, least_z) for prior in (10.0, 100.0, 1000.0) for least_z in (2.5, 3.5, 4.5))
 DRIFT = 0.1  # what each word without a score of its own takes from a passage
 
 
@@ -82,83 +88,127 @@ class ToxicityModel:
                                               -700, 700))))
 
 
-def word_counts(docs: DataFrame, sample: DataFrame) -> DataFrame:
-    """``(word, texts, toxic, clean)``: in how many texts each word stands, of all of ``docs`` and
-    of either class of the labelled ``sample``."""
-    marked = docs.join(F.broadcast(sample), "id", "left").select("text", "toxic")
-
+def word_counts(texts: DataFrame, labelled: DataFrame) -> DataFrame:
+    """``(word, texts, toxic, clean)``: in how many of all ``texts`` each word stands, and in how many
+    of the ``labelled`` ones of either class, the latter as arrays with a number for each fold."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = {None: Counter(), 1: Counter(), 0: Counter()}
-            for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
-                words = set(split_words(text.as_py()))
-                held[None].update(words)
-                if toxic is not None:
-                    held[toxic].update(words)
-            words = list(held[None])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(words, pa.binary()),
-                 *[pa.array([held[k][w] for w in words], pa.int64()) for k in (None, 1, 0)]],
-                names=["word", "texts", "toxic", "clean"])
-
-    parts = marked.mapInArrow(count, "word binary, texts bigint, toxic bigint, clean bigint")
-    return parts.groupBy("word").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"),
-                                     F.sum("clean").alias("clean"))
-
-
-def log_odds(counts: DataFrame, texts: int, toxic: int, clean: int, prior: float,
-             least_z: float, most_words: int) -> dict[bytes, float]:
-    """Scores of the words whose log-odds lie ``least_z`` standard errors from zero or more."""
-    a = F.lit(prior / max(texts, 1)) * F.col("texts")
-    odds = lambda y, n: F.log((F.col(y) + a) / F.greatest(F.lit(n + prior) - F.col(y) - a,
-                                                          F.lit(0.5)))
-    delta = odds("toxic", toxic) - odds("clean", clean)
-    error = F.sqrt(1 / (F.col("toxic") + a) + 1 / (F.col("clean") + a))
-    clear = counts.where("toxic + clean > 0").select("word", delta.alias("score"),
-                                                     (delta / error).alias("z"))
-    rows = clear.where(F.abs("z") >= least_z).orderBy(F.desc(F.abs("z")), "word").limit(
-        most_words).collect()
-    return {bytes(r["word"]): r["score"] for r in rows}
-
-
-def _calibrate(words: dict[bytes, float], sample: list) -> ToxicityModel:
-    """Fit the extreme-value parameters on clean texts and the probability on both classes."""
-    draft = ToxicityModel(words, 1.0, 1.0, 0.0, 0.0)
-    found = [(r["toxic"], *draft.segments(bytes(r["text"]))) for r in sample]
-    clean_words = sum(n for toxic, n, _ in found if not toxic) + 1
-    score = np.array([s for toxic, _, segments in found if not toxic for _, _, s in segments])
-    # Segment scores of clean texts fall off exponentially; both estimates allow for few of them.
-    decay = (len(score) + 1) / (score.sum() + 1)
-    model = ToxicityModel(words, float(decay), (len(score) + 1) / clean_words, 0.0, 0.0)
-    x = np.array([[1.0, np.log1p(model.evidence(n, segments))] for _, n, segments in found])
-    y = np.array([float(toxic) for toxic, _, _ in found])
+            held: dict[int, Counter] = {}
+            keys = batch.column("key").to_pylist()
+            for text, key in zip(batch.column("text"), keys):
+                held.setdefault(key, Counter()).update(set(split_words(text.as_py())))
+            for key, words in held.items():
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([key] * len(words), pa.int32()), pa.array(list(words), pa.binary()),
+                     pa.array(list(words.values()), pa.int64())], names=["key", "word", "n"])
+
+    # Keys: -1 for all texts; 2 * fold, or one more if toxic, for labelled ones.
+    key = (2 * F.col("fold") + F.col("toxic")).cast("int")
+    rows = texts.select("text", F.lit(-1).alias("key")).unionByName(labelled.select("text", key.alias("key")))
+    parts = rows.mapInArrow(count, "key int, word binary, n bigint").groupBy("word")
+    held = lambda k: F.coalesce(F.sum(F.when(F.col("key") == k, F.col("n"))), F.lit(0))
+    return parts.agg(held(-1).alias("texts"), F.array(*[held(2 * f + 1) for f in range(FOLDS)]).alias("toxic"),
+                     F.array(*[held(2 * f) for f in range(FOLDS)]).alias("clean"))
+
+
+def log_odds(counts: DataFrame, texts: int, toxic: list[int], clean: list[int], settings) -> list[dict]:
+    """Word scores for every setting: a list with the scores learnt without each fold, then with all.
+
+    A word is scored if its log-odds lie ``least_z`` standard errors from zero or more; ``toxic`` and
+    ``clean`` are the numbers of labelled texts in each fold.
+    """
+    columns = []
+    for prior, least_z in settings:
+        a = F.lit(prior / max(texts, 1)) * F.col("texts")
+        for without in (*range(FOLDS), None):
+            used = [f for f in range(FOLDS) if f != without]
+            held = [sum((F.col(c)[f] for f in used), F.lit(0)) for c in ("toxic", "clean")]
+            odds = [F.log((y + a) / F.greatest(F.lit(sum(n[f] for f in used) + prior) - y - a, F.lit(0.5)))
+                    for y, n in zip(held, (toxic, clean))]
+            z = (odds[0] - odds[1]) / F.sqrt(1 / (held[0] + a) + 1 / (held[1] + a))
+            columns.append(F.when((held[0] + held[1] > 0) & (F.abs(z) >= least_z), odds[0] - odds[1]))
+    rows = (counts.where("exists(toxic, n -> n > 0) OR exists(clean, n -> n > 0)")
+            .select("word", F.array(*columns).alias("scores"))
+            .where("exists(scores, s -> s IS NOT NULL)").collect())
+    scores = [{bytes(r["word"]): r["scores"][i] for r in rows if r["scores"][i] is not None}
+              for i in range(len(columns))]
+    return [scores[i:i + FOLDS + 1] for i in range(0, len(scores), FOLDS + 1)]
+
+
+def _unseen_scores(labelled: DataFrame, scores: list[list[dict]]) -> DataFrame:
+    """``(setting, toxic, n, scores)``: the number of words and the segment scores of every labelled
+    text under every setting, by word scores that were learnt without the text's fold."""
+    sent = labelled.sparkSession.sparkContext.broadcast([s[:FOLDS] for s in scores])
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out: list[tuple] = []
+            for text, toxic, fold in zip(*(batch.column(c).to_pylist() for c in ("text", "toxic", "fold"))):
+                for k, folds in enumerate(sent.value):
+                    n, found = ToxicityModel(folds[fold], 1.0, 1.0, 0.0, 0.0).segments(text)
+                    out.append((k, toxic, n, [s for _, _, s in found]))
+            columns = list(zip(*out)) or [[]] * 4
+            kinds = (pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)],
+                                             names=["setting", "toxic", "n", "scores"])
+
+    return labelled.select("text", F.col("toxic").cast("int").alias("toxic"), "fold").mapInArrow(
+        scan, "setting int, toxic int, n bigint, scores array<double>")
+
+
+def _logistic(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
+    """Intercept, slope and mean loss of a lightly penalised logistic fit, by Newton steps."""
+    x = np.stack([np.ones(len(evidence)), np.log1p(evidence)], axis=1)
     beta = np.zeros(2)
-    for _ in range(50 if len(y) else 0):  # Newton steps of a lightly penalised logistic fit
+    for _ in range(50):
         p = 1 / (1 + np.exp(-x @ beta))
         hessian = (x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2)
-        beta += np.linalg.solve(hessian, x.T @ (y - p) - 0.1 * beta)
-    return ToxicityModel(words, model.decay, model.rate, float(beta[0]), float(max(beta[1], 0)))
+        beta += np.linalg.solve(hessian, x.T @ (toxic - p) - 0.1 * beta)
+    intercept, slope = float(beta[0]), float(max(beta[1], 0))
+    z = intercept + slope * x[:, 1]
+    return intercept, slope, float(np.sum(np.logaddexp(0, z) - toxic * z)) / max(len(z), 1)
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-        label_col: str = "toxic", most_labels: int = 10_000, prior: float = 100.0,
-        least_z: float = 3.5, most_words: int = 50_000) -> ToxicityModel:
+        label_col: str = "toxic", most_labels: int = 10_000, settings=SETTINGS) -> ToxicityModel:
     """Learn from ``labels`` (1: toxic, 0: not; NULL is no label) and the texts of all ``docs``.
 
     The prior counts every document. The classes are learnt from at most ``most_labels`` labelled
-    documents, chosen by a hash of their ids, and the model keeps at most ``most_words`` words.
-    Without labels of both classes every text scores alike.
+    documents, chosen by a hash of their ids. These are split into folds: each fold is scored by what the
+    others teach, under each of ``settings`` (weight of the prior, least standard errors of a word). The
+    setting with the least loss is taken, and its scores of texts unseen calibrate the model; its words
+    are learnt from all folds. Texts stay on the executors. Without labels of both classes every text
+    scores alike.
     """
     sample = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).groupBy(
         F.col(id_col).alias("id")).agg(F.max(label_col).alias("toxic")).orderBy(
-        F.xxhash64("id"), "id").limit(most_labels)
+        F.xxhash64("id"), "id").limit(most_labels).withColumn(
+        "fold", F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(FOLDS)).cast("int"))
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), utf8(text_col).alias("text"))
-    known = docs.sparkSession.createDataFrame(sample.collect(), sample.schema)
-    rows = texts.join(F.broadcast(known), "id").select("text", "toxic").collect()
-    toxic = sum(r["toxic"] for r in rows)
-    words = log_odds(word_counts(texts, known), docs.count(), toxic, len(rows) - toxic, prior,
-                     least_z, most_words) if 0 < toxic < len(rows) else {}
-    return _calibrate(words, rows)
+    labelled = store(texts.join(store(sample, "labels"), "id"), "labelled-texts")
+    sizes = {(r.fold, r.toxic): r.n for r in labelled.groupBy("fold", "toxic").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    toxic, clean = ([sizes.get((f, k), 0) for f in range(FOLDS)] for k in (1, 0))
+    if not sum(toxic) or not sum(clean):
+        one_class = np.full(sum(toxic) + sum(clean), float(sum(toxic) > 0))
+        return ToxicityModel({}, 1.0, 1.0, *_logistic(0 * one_class, one_class)[:2])
+
+    counts = store(word_counts(texts, labelled), "word-counts")
+    words = log_odds(counts, docs.count(), toxic, clean, settings)
+    unseen = store(_unseen_scores(labelled, words), "unseen-scores")
+    # Segment scores of clean texts fall off exponentially; both estimates allow for few of them.
+    tails = {r.setting: ((r.k + 1) / (r.total + 1), (r.k + 1) / (r.n + 1)) for r in unseen.where("toxic = 0")
+             .groupBy("setting").agg(F.sum("n").alias("n"), F.sum(F.size("scores")).alias("k"), F.sum(
+                 F.aggregate("scores", F.lit(0.0), lambda a, s: a + s)).alias("total")).collect()}
+    decay, rate = (F.array([F.lit(float(tails[k][i])) for k in range(len(settings))])[F.col("setting")]
+                   for i in (0, 1))
+    surprise = F.aggregate("scores", F.lit(0.0), lambda a, s: a + F.greatest(
+        F.lit(0.0), F.least(decay * s - F.log(rate * F.col("n")), F.lit(690.0))))
+    rows = np.array([tuple(r) for r in unseen.select("setting", "toxic", surprise).collect()], float)
+    fits = [_logistic(own[:, 2], own[:, 1]) for k in range(len(settings)) for own in [rows[rows[:, 0] == k]]]
+    best = min(range(len(settings)), key=lambda k: fits[k][2])
+    log.info("toxicity: prior %s and %s standard errors, loss %.4f", *settings[best], fits[best][2])
+    return ToxicityModel(words[best][-1], *map(float, tails[best]), *fits[best][:2])
 
 
 def find_toxic(docs: DataFrame, model: ToxicityModel, key: Column, text_col: str = "text",
