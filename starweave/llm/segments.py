@@ -117,21 +117,31 @@ def log_odds(counts: DataFrame, texts: int, toxic: list[int], clean: list[int],
     A word is scored if its log-odds lie ``least_z`` standard errors from zero or more; ``toxic`` and
     ``clean`` are the numbers of labelled texts in each fold.
     """
-    columns = []
-    for prior, least_z in settings:
-        a = F.lit(prior / max(texts, 1)) * F.col("texts")
-        for without in (*range(FOLDS), None):
-            used = [f for f in range(FOLDS) if f != without]
-            held = [sum((F.col(c)[f] for f in used), F.lit(0)) for c in ("toxic", "clean")]
-            odds = [F.log((y + a) / F.greatest(F.lit(sum(n[f] for f in used) + prior) - y - a, F.lit(0.5)))
-                    for y, n in zip(held, (toxic, clean))]
-            z = (odds[0] - odds[1]) / F.sqrt(1 / (held[0] + a) + 1 / (held[1] + a))
-            columns.append(F.when((held[0] + held[1] > 0) & (F.abs(z) >= least_z), odds[0] - odds[1]))
-    rows = (counts.where("exists(toxic, n -> n > 0) OR exists(clean, n -> n > 0)")
-            .select("word", F.array(*columns).alias("scores"))
-            .where("exists(scores, s -> s IS NOT NULL)").collect())
+    folds = [[f for f in range(FOLDS) if f != without] for without in (*range(FOLDS), None)]
+    ways = [(prior, least_z, used) for prior, least_z in settings for used in folds]
+    sizes = np.array([toxic, clean])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = np.stack([batch.column(c).flatten().to_numpy().reshape(-1, FOLDS) for c in ("toxic", "clean")])
+            share = batch.column("texts").to_numpy() / max(texts, 1)
+            out = np.full((batch.num_rows, len(ways)), np.nan)
+            for k, (prior, least_z, used) in enumerate(ways):
+                y, n = held[:, :, used].sum(axis=2), sizes[:, used].sum(axis=1)[:, None]
+                a = prior * share
+                odds = np.log((y + a) / np.maximum(n + prior - y - a, 0.5))
+                delta = odds[0] - odds[1]
+                clear = np.abs(delta) >= least_z * np.sqrt((1 / (y + a)).sum(axis=0))
+                out[:, k] = np.where(clear & (y.sum(axis=0) > 0), delta, np.nan)
+            some = np.flatnonzero(~np.isnan(out).all(axis=1))
+            values = pa.array(out[some].ravel(), from_pandas=True)  # not a number: no score
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("word").take(pa.array(some)), pa.ListArray.from_arrays(
+                    pa.array(np.arange(len(some) + 1) * len(ways), pa.int32()), values)], names=["word", "scores"])
+
+    rows = counts.mapInArrow(score, "word binary, scores array<double>").collect()
     scores = [{bytes(r["word"]): r["scores"][i] for r in rows if r["scores"][i] is not None}
-              for i in range(len(columns))]
+              for i in range(len(ways))]
     return [scores[i:i + FOLDS + 1] for i in range(0, len(scores), FOLDS + 1)]
 
 
