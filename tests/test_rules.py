@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starweave.functions import (category_title, clamp_negative_amount, iso_timestamp_text,
                                  order_total, phone_digits, phone_format, profit_margin,
                                  round_to_second, state_upper, status_lower)
+from starweave.plans import extract_jobs, rule_jobs
 
 
 def _one(spark, expr, value, ddl="s string"):
@@ -181,3 +182,20 @@ def test_case_rules_equal_python(spark, values):
     text = ["None" if v is None else v for v in values]
     assert _many(spark, state_upper(F.col("s")), values) == [t.upper() for t in text]
     assert _many(spark, status_lower(F.col("s")), values) == [t.lower() for t in text]
+
+
+def test_unpriced_orders_are_listed(spark, data_root, caplog):
+    folder = f"{data_root}/sf0.001"
+    with caplog.at_level("WARNING"):
+        priced = rule_jobs.price_lookup(spark, folder)
+    listed = re.search(r"(\d+) orders have no product to price them; listed at (\S+)", caplog.text)
+    errors = spark.read.parquet(listed[2])
+    orders = spark.read.parquet(f"{folder}/src_orders.parquet").select("order_id")
+    assert errors.count() == int(listed[1]) > 0
+    both = errors.select("order_id").unionByName(priced.select("order_id"))
+    assert sorted(both.collect()) == sorted(orders.collect())
+
+
+def test_customers_come_in_the_order_of_their_key(spark, data_root):
+    keys = [r.customer_id for r in extract_jobs.customers_by_key(spark, f"{data_root}/sf0.01").collect()]
+    assert len(keys) > 100 and keys == sorted(keys)
