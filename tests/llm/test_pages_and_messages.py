@@ -152,6 +152,51 @@ def test_replies_follow_what_they_quote(spark):
         (4, 4, 0, None, "Yes."), (5, 5, 0, None, "Hm"), (6, 1, 1, 1, "late"), (7, 7, 0, None, "")]
 
 
+def test_parts_of_paragraphs_find_their_source(spark):
+    first = "The first line of a paragraph.\nIts second line says more.\nIts third line ends it."
+    mails = [  # invented mails
+        (1, 10, first), (2, 20, "On Monday, A <a@b.example> wrote:\n> Its second line says more.\n\nIndeed."),
+        (3, 30, "Both.\r\n\r\nOn Tuesday, at noon, B\r\nwrote:\r\n\r\n > Indeed.\r\n > On Monday, A wrote:\r\n"
+                " > > its SECOND line\r\n > > says more.\r\n"),
+        (4, 40, "> Its second line says more.\n> Its third line ends it.\nShe wrote:\nnothing > this\n\n\n> x"),
+        (5, 50, "> Not from here.\n> Both.\nNo source")]
+    found = quotes.conversations(spark.createDataFrame(mails, "message_id long, sent long, text string"))
+    assert sorted((r.id, r.conversation_id, r.depth, r.reply_to, r.text) for r in found.collect()) == [
+        (1, 1, 0, None, first), (2, 1, 1, 1, "Indeed."), (3, 1, 2, 2, "Both."),
+        (4, 1, 1, 1, "She wrote:\nnothing > this"), (5, 5, 0, None, "No source")]
+
+
+def _links_by_hand(parts):
+    """Every quote with the last earlier writer of the same, by comparing all pairs."""
+    return sorted((i, sent, rank, h, max(((s, j) for j, s, r, g in parts if (r, g) == (0, h) and s < sent),
+                                         default=None)) for i, sent, rank, h in parts if rank)
+
+
+def test_common_passages_are_cut_into_spans(spark):
+    rng = np.random.default_rng(3)
+    parts = [(i, int(rng.integers(-40, 400)), int(rng.integers(0, 4)), int(rng.integers(0, 9)) // 4)
+             for i in range(700)]
+    parts += [(-1, -(1 << 63), 0, 0), (-2, (1 << 63) - 1, 2, 0), (-3, 5, 2, 77), (-4, 5, 0, 78)]
+    rows = spark.createDataFrame(parts, "id long, sent long, rank int, hash long")
+    for common in (7, 100_000):
+        got = [(r.id, r.sent, r.rank, r.hash, r.source and tuple(r.source))
+               for r in quotes.link_quotes(rows, common).collect()]
+        assert sorted(got, key=repr) == sorted(_links_by_hand(parts), key=repr)
+
+
+def test_long_chains_and_long_mails(spark):
+    mails = [(i, i, f"Mail number {i} of the chain." + (f"\n> Mail number {i - 1} of the chain." if i else ""))
+             for i in range(300)]
+    long = "\n".join(f"line {i} of a very long paragraph" for i in range(200_000))
+    mails += [(1000, 1000, long), (1001, 1001, "Yes.\n> line 150000 of a very long paragraph")]
+    found = {r.id: r for r in quotes.conversations(
+        spark.createDataFrame(mails, "message_id long, sent long, text string")).collect()}
+    assert len(found) == 302 and found[1000].text == long and found[1001].reply_to == 1000
+    assert all((found[i].conversation_id, found[i].depth) == (0, i) for i in range(300))
+    none = quotes.conversations(spark.createDataFrame([], "message_id long, sent long, text string, id string"))
+    assert none.collect() == []
+
+
 def test_boundaries_do_not_depend_on_blocks(spark, scratch):
     files = {"a": [5, 5, 0, 0, 7, 7, 7, 0, 9], "b": [], "c": [0], "d": [1] * 11 + [0]}
     for name, ids in files.items():
