@@ -101,22 +101,35 @@ def verdict(text_col: str, rules: tuple[Rule, ...]) -> Column:
 
 
 def order_rules(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES,
-                sample_rows: int = 2000) -> tuple[Rule, ...]:
-    """``rules`` by falling rejections per second on at most ``sample_rows`` rows.
+                sample_rows: int = 2000, sample_bytes: int = 64 << 20) -> tuple[Rule, ...]:
+    """``rules`` by falling rejections per cost on a sample; equal ones keep their order.
 
-    The sample is taken from as few partitions as hold enough rows. Each rule runs once to be
-    compiled and once to be timed.
+    The sample has at most ``sample_rows`` rows, taken from as few partitions as hold enough, without
+    texts of more than an equal share of ``sample_bytes``. A rule's cost is the time it adds to a job
+    that only splits the texts into words. What is too short to tell from chance counts as equal.
     """
-    texts = docs.select(F.col(f"`{text_col}`").alias("text"))
+    text = F.col(f"`{text_col}`")
+    texts = docs.select(F.when(F.octet_length(text) <= sample_bytes // sample_rows, text).alias("text"))
     rows = texts.sample(0.1, seed=1).take(sample_rows) or texts.take(sample_rows)
-    sample = docs.sparkSession.createDataFrame(rows, texts.schema)
-    gain = {}
-    for rule in rules:
+    sample = docs.sparkSession.createDataFrame([r for r in rows if r["text"] is not None], texts.schema)
+
+    def run(rule: Rule) -> tuple[float, int]:
         job = sample.agg(F.count(verdict("text", (rule,))))
-        job.first()
-        began = time.perf_counter()
-        gain[rule.name] = job.first()[0] / (time.perf_counter() - began)
-    return tuple(sorted(rules, key=lambda r: -gain[r.name]))
+        job.first()  # compiles it
+        seconds = []
+        for _ in range(2):
+            began = time.perf_counter()
+            rejected = job.first()[0]
+            seconds.append(time.perf_counter() - began)
+        return min(seconds), rejected
+
+    least, _ = run(Rule("none", lambda m: m("n_words") < 0))
+    rank = {}
+    for rule in rules:
+        seconds, rejected = run(rule)
+        cost = max(1, round(2 * (seconds - least) / least))
+        rank[rule.name] = -rejected / cost, cost
+    return tuple(sorted(rules, key=lambda r: rank[r.name]))
 
 
 def keep_good(docs: DataFrame, text_col: str = "text",
@@ -129,7 +142,8 @@ def judge(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """All measures of every text as columns, with ``base_failed`` and ``kept`` beside ``row``.
 
     ``base_failed`` is the verdict of the base rules; only texts that pass them go through the
-    other rules in sampled order, and ``rejected_by`` names the first of all rules that rejects.
+    other rules in sampled order. ``rejected_by`` names the first of ``RULES`` that rejects, whatever
+    order they ran in.
     """
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     split = docs.select(F.struct("*").alias("row"), text.alias("text"),
@@ -139,4 +153,5 @@ def judge(docs: DataFrame, text_col: str = "text") -> DataFrame:
     base = first_rejection(BASE_RULES, F.col)
     more = first_rejection(order_rules(docs, text_col, MORE_RULES), F.col)
     return measured.withColumn("base_failed", base.isNotNull()).withColumn(
-        "rejected_by", F.coalesce(base, more)).withColumn("kept", F.col("rejected_by").isNull())
+        "kept", F.coalesce(base, more).isNull()).withColumn(
+        "rejected_by", F.when(~F.col("kept"), first_rejection(RULES, F.col)))

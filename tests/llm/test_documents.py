@@ -176,6 +176,17 @@ def test_rules_stop_at_the_first_rejection(spark):
     assert df.first().v == "first"
 
 
+def test_rules_run_by_rejections_per_cost(spark):
+    texts = [(i, "word " * (i % 10 + 1)) for i in range(20_000)] + [(-1, "long " * 20_000), (-2, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(4)
+    steps = lambda m: F.aggregate(F.sequence(m("n_words"), F.lit(20_000)), F.lit(0), lambda a, _: a + 1)
+    rules = (cascade.Rule("slow", lambda m: steps(m) > 0), cascade.Rule("idle", lambda m: m("n_words") > 99),
+             cascade.Rule("some", lambda m: m("n_words") < 3), cascade.Rule("most", lambda m: m("n_words") < 10))
+    for _ in range(2):
+        names = [r.name for r in cascade.order_rules(docs, rules=rules)]
+        assert names[0] == "most" and names.index("slow") > 0 and names[-1] == "idle"
+
+
 def test_packing_places_every_token_once(spark, docs, tokenizer_path):
     pieces = packing.token_pieces(docs, share_tokenizer(spark, tokenizer_path), capacity=256)
     rows = packing.pack(pieces, ["doc_id", "piece"], 256).collect()
