@@ -8,7 +8,9 @@ short list with the lists of the phrase's other terms, each shifted by its place
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count as counter
 
 import numpy as np
 import pyarrow as pa
@@ -25,60 +27,80 @@ from .columns import utf8
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32
               for b in range(256))
 _CHUNK = 1 << 21  # candidate positions held at once
+_SPLIT_BYTES = 1 << 20  # text whose words exist as objects at once
 
 
 def split_words(text: bytes) -> list[bytes]:
     return text.translate(_FOLD).split()
 
 
+def _number_words(text: bytes, number: defaultdict[bytes, int]) -> np.ndarray:
+    """The ``number`` of each word of ``text``, which gives new words the next one.
+
+    A word takes about ten times as much memory as an object as in the text, so long texts are
+    split piece by piece, between words.
+    """
+    text, found, start = text.translate(_FOLD), [np.empty(0, np.int32)], 0
+    while start < len(text):
+        end = text.find(b" ", start + _SPLIT_BYTES)
+        end = len(text) if end < 0 else end
+        words = text[start:end].split()
+        found.append(np.fromiter(map(number.__getitem__, words), np.int32, len(words)))
+        start = end
+    return np.concatenate(found)
+
+
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 segment_bytes: int = 8 << 20) -> DataFrame:
     """Store the index of all of ``docs`` and return it, one row per segment.
 
     ``ids`` and ``n_words`` describe the segment's documents in order. Their words are numbered
-    through, with one number left out after each document so that no phrase spans two. The
-    positions of ``terms[i]`` are entries ``starts[i]`` to ``starts[i + 1]`` of ``positions``
-    (ascending 32-bit integers). NULL texts have no words; repeated rows are indexed each. A
+    through, with one number left out after each document so that no phrase spans two. ``terms``
+    holds the segment's different words, joined by spaces. The positions of word i are entries
+    ``starts[i]`` to ``starts[i + 1]`` of ``positions`` (both little-endian 32-bit integers, the
+    positions of a word ascending). NULL texts have no words; repeated rows are indexed each. A
     segment takes about ``segment_bytes`` of text, which bounds the memory of a task.
     """
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), utf8(text_col).alias("text"))
     schema = StructType([
         StructField("segment", StringType()), StructField("ids", ArrayType(rows.schema[0].dataType)),
-        StructField("n_words", ArrayType(IntegerType())), StructField("terms", ArrayType(BinaryType())),
-        StructField("starts", ArrayType(IntegerType())), StructField("positions", BinaryType())])
+        StructField("n_words", ArrayType(IntegerType())), StructField("terms", BinaryType()),
+        StructField("starts", BinaryType()), StructField("positions", BinaryType())])
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import uuid
 
         for batch in (part for whole in batches for part in _segments(whole, segment_bytes)):
-            split = [split_words(t.as_py()) for t in batch.column("text")]
-            count = np.fromiter(map(len, split), np.int64, len(split))
-            number: dict[bytes, int] = {}
-            term = np.array([number.setdefault(w, len(number)) for words in split for w in words],
-                            np.int32)
-            place = np.arange(len(term)) + np.repeat(np.arange(len(count)), count)
-            order = np.argsort(term, kind="stable")
+            number = defaultdict(counter().__next__)
+            split = [_number_words(t.as_py(), number) for t in batch.column("text")]
+            count = np.fromiter(map(len, split), np.int32, len(split))
+            term = np.concatenate(split)
+            place = np.arange(len(term), dtype="<i4")
+            place += np.repeat(np.arange(len(count), dtype="<i4"), count)
             starts = np.r_[0, np.cumsum(np.bincount(term, minlength=len(number)))]
             yield pa.RecordBatch.from_arrays([
                 pa.array([uuid.uuid4().hex]), pa.array([batch.column("id").to_pylist()],
                                                        pa.list_(batch.column("id").type)),
-                pa.array([count], pa.list_(pa.int32())), pa.array([list(number)], pa.list_(pa.binary())),
-                pa.array([starts], pa.list_(pa.int32())),
-                pa.array([place[order].astype("<i4").tobytes()])], names=schema.names)
+                pa.array([count], pa.list_(pa.int32())), pa.array([b" ".join(number)], pa.binary()),
+                pa.array([starts.astype("<i4").tobytes()]),
+                pa.array([place[np.argsort(term, kind="stable")].tobytes()])], names=schema.names)
 
-    return store(rows.mapInArrow(index, schema), "phrase-index")
+    # Readers load a row group at a time, so each segment gets its own.
+    return store(rows.mapInArrow(index, schema), "phrase-index", {"parquet.block.row.count.limit": 1})
 
 
 class _Segment:
     """One row of the index, ready to be searched for numbered test terms."""
 
-    def __init__(self, row: dict, terms: pa.Array):
-        self.row = row
-        found = pc.index_in(terms, value_set=pa.array(row["terms"], pa.binary()))
+    def __init__(self, row: dict[str, pa.Scalar], terms: pa.Array):
+        self.name, self.ids = row["segment"].as_py(), row["ids"].values
+        own = pa.array(row["terms"].as_py().split(), pa.binary())
+        found = pc.index_in(terms, value_set=own)
         self.term = found.fill_null(-1).to_numpy(zero_copy_only=False)  # of each test term
-        self.start = np.asarray(row["starts"], np.int64)
-        self.position = np.frombuffer(row["positions"], "<i4")
-        self.first = np.cumsum(np.asarray(row["n_words"], np.int64) + 1) - row["n_words"] - 1
+        self.start = np.frombuffer(row["starts"].as_buffer(), "<i4").astype(np.int64)
+        self.position = np.frombuffer(row["positions"].as_buffer(), "<i4")
+        n_words = row["n_words"].values.to_numpy().astype(np.int64)
+        self.first = np.cumsum(n_words + 1) - n_words - 1
         self.keys = None
 
     def count(self, term: np.ndarray) -> np.ndarray:
@@ -88,8 +110,8 @@ class _Segment:
     def holds(self, term: np.ndarray, position: np.ndarray) -> np.ndarray:
         """Whether ``term[i]`` stands at ``position[i]``."""
         if self.keys is None:  # the posting lists one after another, ascending as a whole
-            self.keys = np.repeat(np.arange(len(self.start) - 1) << 32,
-                                  np.diff(self.start)) + self.position
+            self.keys = np.repeat(np.arange(len(self.start) - 1) << 32, np.diff(self.start))
+            self.keys += self.position
         wanted = (term.astype(np.int64) << 32) + position
         at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
         return (self.keys[at] == wanted) & (position >= 0)
@@ -97,9 +119,9 @@ class _Segment:
     def postings(self, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``(i, position)`` for every position of every ``term[i]``."""
         n = self.count(term)
-        source = np.repeat(np.arange(len(term)), n)
-        nth = np.arange(len(source)) - np.repeat(np.cumsum(n) - n, n)
-        return source, self.position[self.start[term[source]] + nth].astype(np.int64)
+        entry = np.repeat(self.start[term] - (np.cumsum(n) - n), n)
+        entry += np.arange(len(entry))
+        return np.repeat(np.arange(len(term)), n), self.position[entry].astype(np.int64)
 
 
 def _segments(batch: pa.RecordBatch, most: int) -> Iterator[pa.RecordBatch]:
@@ -114,19 +136,27 @@ def _pieces(weight: np.ndarray, most: int = _CHUNK) -> list[np.ndarray]:
     return np.split(np.arange(len(weight)), cut)
 
 
-def _phrases(segment: _Segment, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``(phrase, position)`` of every exact occurrence; ``words`` has one phrase a row."""
+def _phrases(segment: _Segment, words: np.ndarray, begin: np.ndarray,
+             length: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(phrase, position)`` of every exact occurrence; phrase i is the ``length`` entries of
+    ``words`` from ``begin[i]``."""
     term = segment.term[words]
-    alive = np.flatnonzero((term >= 0).all(axis=1))
-    count = segment.count(term[alive])
-    rarest_first = np.argsort(count, axis=1, kind="stable")
+    absent = np.r_[0, np.cumsum(term < 0)]
+    alive = np.flatnonzero(absent[begin + length] == absent[begin])
+    frequency = segment.count(term)
+    fewest = np.full(len(alive), np.iinfo(np.int64).max)
+    for k in range(length):
+        np.minimum(fewest, frequency[begin[alive] + k], out=fewest)
     found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-    for part in _pieces(count.min(axis=1)) if len(alive) else []:
-        rows, order = alive[part], rarest_first[part]
-        i, at = segment.postings(term[rows, order[:, 0]])
-        at = at - order[i, 0]
-        for k in range(1, words.shape[1]):
-            hit = segment.holds(term[rows[i], order[i, k]], at + order[i, k])
+    for part in _pieces(fewest + length) if len(alive) else []:
+        rows = alive[part]
+        place = begin[rows, None] + np.arange(length)
+        order = np.argsort(frequency[place], axis=1, kind="stable")  # rarest first
+        place = term[place]
+        i, at = segment.postings(place[np.arange(len(rows)), order[:, 0]])
+        at -= order[i, 0]
+        for k in range(1, length):
+            hit = segment.holds(place[i, order[i, k]], at + order[i, k])
             i, at = i[hit], at[hit]
         found.append((rows[i], at))
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
@@ -192,37 +222,35 @@ def search(index: DataFrame, items: DataFrame, id_col: str = "item_id", text_col
 
     def one_block(number: int) -> DataFrame:
         rows = asked.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == number).collect()
-        known: dict[bytes, int] = {}
-        texts = [np.array([known.setdefault(w, len(known)) for w in split_words(r["text"])], int)
-                 for r in rows]
-        phrases: dict[int, list] = {}
-        for i, words in enumerate(texts):
-            length = min(window, len(words))
-            if length and not near:
-                phrases.setdefault(length, []).extend(
-                    (i, words[k:k + length]) for k in range(len(words) - length + 1))
-        grouped = [(np.array([i for i, _ in p]), np.stack([w for _, w in p]))
-                   for p in phrases.values()]
+        known = defaultdict(counter().__next__)
+        texts = [_number_words(r["text"], known) for r in rows]
+        size = np.fromiter(map(len, texts), np.int64, len(texts))
+        first = np.cumsum(size) - size
+        phrases = []  # per length: the texts they belong to, and where they begin in all words
+        for length in np.unique(np.minimum(size, window)) if not near else []:
+            owner = np.flatnonzero(np.minimum(size, window) == length)
+            n = size[owner] - length + 1
+            begin = np.repeat(first[owner] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+            if length:
+                phrases.append((int(length), np.repeat(owner, n), begin))
         sent = spark.sparkContext.broadcast(
-            ([r["id"] for r in rows], list(known), grouped, texts if near else []))
+            ([r["id"] for r in rows], list(known), np.concatenate([np.empty(0, np.int32), *texts]),
+             phrases, texts if near else []))
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            names, terms, by_length, whole = sent.value
+            names, terms, words, phrases, whole = sent.value
             terms = pa.array(terms, pa.binary())
             for batch in batches:
                 for row in range(batch.num_rows):
-                    segment = _Segment({c: batch.column(c)[row].as_py() if c in ("segment", "positions")
-                                        else batch.column(c)[row].values if c in ("ids", "terms")
-                                        else batch.column(c)[row].values.to_numpy()
-                                        for c in batch.schema.names}, terms)
+                    segment = _Segment({c: batch.column(c)[row] for c in batch.schema.names}, terms)
                     item, start, end = [], [], []
-                    for owner, words in by_length:
-                        phrase, at = _phrases(segment, words)
+                    for length, owner, begin in phrases:
+                        phrase, at = _phrases(segment, words, begin, length)
                         item.append(owner[phrase])
                         start.append(at)
-                        end.append(at + words.shape[1])
-                    for i, words in enumerate(whole):
-                        spans = _near(segment, words, near)
+                        end.append(at + length)
+                    for i, text in enumerate(whole):
+                        spans = _near(segment, text, near)
                         item.append(np.full(len(spans), i))
                         start.append(np.array([s for s, _ in spans], np.int64))
                         end.append(np.array([e for _, e in spans], np.int64))
@@ -231,8 +259,8 @@ def search(index: DataFrame, items: DataFrame, id_col: str = "item_id", text_col
                     item, start, end = _merge(*map(np.concatenate, (item, start, end)))
                     doc = np.searchsorted(segment.first, start, "right") - 1
                     yield pa.RecordBatch.from_arrays([
-                        pa.array([segment.row["segment"]] * len(item), pa.string()),
-                        pa.array(doc, pa.int64()), segment.row["ids"].take(pa.array(doc, pa.int64())),
+                        pa.array([segment.name] * len(item), pa.string()),
+                        pa.array(doc, pa.int64()), segment.ids.take(pa.array(doc, pa.int64())),
                         pa.array([names[i] for i in item], batch_type(schema, "item")),
                         pa.array(start - segment.first[doc], pa.int64()),
                         pa.array(end - segment.first[doc], pa.int64())], names=schema.names)

@@ -3,9 +3,11 @@
 import collections
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -141,6 +143,23 @@ def test_phrases_and_their_coverage(spark, docs, block_bytes):
         (r.id, r.n_words, r.n_hit, tuple(sorted(r["items"]))) for r in rows)
 
 
+def test_indexing_takes_little_more_memory_than_the_text(docs, monkeypatch):
+    task = []
+    monkeypatch.setattr(phrase_index, "store", lambda df, *_: df)
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda df, f, schema: task.append(f) or df)
+    phrase_index.build_index(docs)
+    text = " ".join(f"w{i * i % 5003}" for i in range(600_000)).encode()
+    batch = pa.RecordBatch.from_pydict({"id": [1, 2], "text": [text, b"w1"]})
+    tracemalloc.start()
+    segment, = task[0](iter([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert segment.column("n_words").to_pylist() == [[600_000, 1]]
+    positions = np.frombuffer(segment.column("positions")[0].as_py(), "<i4")
+    assert sorted(positions) == [*range(600_000), 600_001]
+    assert peak < 8 * len(text)
+
+
 def test_words_near_each_other(spark):
     docs = spark.createDataFrame([(1, "a b x x c"), (2, "a x x x x x b c"), (3, "c"), (4, "a b")],
                                  "doc_id bigint, text string")
