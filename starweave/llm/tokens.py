@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import os
-import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 # Between a letter and a symbol every word-splitting tokenizer starts a new piece, so a space may
 # stand there; apostrophes may open a contraction and are left alone.
-_SEAM = re.compile(rb"(?<=[a-z])(?=[!-&(-/:-@\[-`{-~])")
+_SEAM = r"([a-z])([!-&(-/:-@\[-`{-~])"
 _MOST_WORDS = 1_000_000
 
 
@@ -20,8 +21,10 @@ class WordEncoder:
     """Encodes texts with a tokenizer that ignores case and white space and never joins words.
 
     A corpus repeats its words, so the ids of each word are kept (as little-endian unsigned
-    32-bit integers) and only new words go through the tokenizer, many per call. The memory is
-    emptied when it would exceed ``_MOST_WORDS`` words.
+    32-bit integers) and only new words go through the tokenizer, many per call. Texts are split,
+    and their ids put together, as whole Arrow columns: Python handles each different word of a
+    call once, however often it occurs. The memory is emptied when it would exceed
+    ``_MOST_WORDS`` words.
 
     The name of a special token in a text, as in "<|endoftext|>", stands for that token, as the
     tokenizer has it, or is ordinary text with ``names_are_text``.
@@ -80,19 +83,22 @@ class WordEncoder:
             return [special[i] if i in special else next(others) for i in range(len(texts))]
         # Letters with combining marks (0xCC leads most of them) must be composed before they are
         # lower-cased: only some small letters have a composed form.
-        split = [(text if b"\xcc" in text else text.lower()).split() for text in texts]
-        asked = set().union(*split)
-        new = asked.difference(self.known)
+        column = pa.array([text if b"\xcc" in text else text.lower() for text in texts],
+                          pa.large_binary())
+        column = pc.replace_substring_regex(column, _SEAM, r"\1 \2")
+        split = pc.ascii_split_whitespace(column.view(pa.large_string()))
+        words = split.values.dictionary_encode()
+        asked = words.dictionary.view(pa.large_binary()).to_pylist()
+        new = [w for w in asked if w not in self.known]
         if len(self.known) + len(new) > _MOST_WORDS:
             self.known.clear()
             new = asked
-        parts = {word: _SEAM.sub(b" ", word).split() for word in new}
         if new:
-            self._learn(list(set().union(*parts.values()).difference(self.known)))
-        for word, pieces in parts.items():
-            if len(pieces) > 1:
-                self.known[word] = b"".join(map(self.known.__getitem__, pieces))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            self._learn(new)
+        ids = pa.array([self.known[w] for w in asked], pa.large_binary()).take(words.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[split.offsets.to_numpy()]
+        raw = ids.buffers()[2]
+        return [raw[a:b].to_pybytes() for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
 
 
 @lru_cache(maxsize=2)

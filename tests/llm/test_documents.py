@@ -225,6 +225,16 @@ def test_packing_places_every_token_once(spark, docs, tokenizer_path):
         assert [o for o, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= 256
 
 
+def test_words_are_learnt_without_their_punctuation(tokenizer_path):
+    encoder = WordEncoder(open(tokenizer_path, encoding="utf-8").read())
+    texts = ["End. end,\n\tEND!", "", " end; it's\x0bE\u0301nd.", " "]
+    whole = Tokenizer.from_file(tokenizer_path)
+    assert encoder.encode([t.encode() for t in texts]) == [
+        np.array(whole.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert b"end" in encoder.known
+    assert not {b"end.", b"end,", b"end!", b"end;"} & encoder.known.keys()
+
+
 def test_names_of_special_tokens(tokenizer_path):
     tokenizer = open(tokenizer_path, encoding="utf-8").read()
     texts = [b"one", b"one<|endoftext|>", b"", b"<|endoftext|>"]
