@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from starweave.operators.feed import late_changes
 from starweave.operators.generate import assign_serial_ids, generate_orders
 from starweave.operators.quality import connected_groups
 from starweave.plans import feed_jobs, generation_jobs, quality_jobs, sketch_jobs
@@ -197,3 +198,25 @@ def test_load_latency_by_day(spark, folder):
         for q, v in ((0.5, r["median_lag_hours"]), (0.95, r["p95_lag_hours"])):
             rank = sum(x <= v + 1e-9 for x in lags)
             assert abs(rank - q * len(lags)) <= 0.01 * len(lags) + 1
+
+
+def test_late_changes_with_missing_and_repeated_values(spark):
+    def at(hour):
+        return None if hour is None else dt.datetime(2024, 1, 1, hour)
+
+    # (order, extract, change); every third row comes twice.
+    rows = [(o, at(e), at(u)) for o in (None, 1, 2, 3) for e, u in
+            [(None, 5), (1, 3), (1, None), (2, 6), (2, 4), (3, 5), (3, 6), (4, None), (4, 7), (5, 2)]
+            if (o, e) not in ((2, None), (3, 2))]
+    rows += rows[::3]
+    expected = {}
+    for e in {r[1] for r in rows} - {None}:
+        mine = [r for r in rows if r[1] == e and r[0] is not None]
+        late = [r for r in mine if r[2] is not None and any(
+            o == r[0] and u is not None and u > r[2] and (x is None or x < e) for o, x, u in rows)]
+        expected[e] = (len(mine), len({r[0] for r in mine}), len(late), len({r[0] for r in late}))
+    feed = spark.createDataFrame(
+        rows, "order_id bigint, extracted_at timestamp_ntz, updated_at timestamp_ntz")
+    got = late_changes(feed).collect()
+    assert {r[0]: tuple(r)[1:] for r in got} == expected and len(got) == len(expected)
+    assert late_changes(feed.limit(0)).count() == 0

@@ -4,7 +4,7 @@ import contextlib
 import io
 
 from starweave.operators.upsert import upsert
-from starweave.plans import extract_jobs, load_jobs, report_jobs
+from starweave.plans import extract_jobs, feed_jobs, load_jobs, report_jobs
 from starweave.plans.loads import change_window, customer_batch
 from starweave.plans.workspace import Workspace
 from starweave.session import store
@@ -37,6 +37,13 @@ def test_load_plan_is_native(spark, data_root):
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_late_changes_read_and_deal_the_feed_once(spark, data_root):
+    report = feed_jobs.late_change_report(spark, f"{data_root}/sf0.01")
+    report.collect()
+    tree = _plan(report).split("== Final Plan ==")[1].split("== Initial Plan ==")[0]
+    assert tree.count("Scan parquet") == 1 and "ReusedExchange" in tree
+
+
 def test_small_batch_is_broadcast(spark, data_root):
     target = spark.read.parquet(f"{data_root}/sf0.01/wh_dim_customers.parquet")
     batch = store(target.limit(10).drop("etl_timestamp"), "batch")
